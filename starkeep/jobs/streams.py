@@ -1,17 +1,208 @@
-"""Streaming jobs (being built)."""
+"""Streaming jobs over the order feed and the product extracts.
 
+Each job reads its source tables as file streams, processes them with an
+``availableNow`` trigger (everything that has arrived, in micro-batches) and
+then starts the same query again from its checkpoint, as a restart would: the
+second run finds nothing new and writes nothing twice.
+"""
 
-def stream_order_lines_to_facts(spark, source_dir):
-    raise NotImplementedError
+from __future__ import annotations
 
+import os
 
-def stream_top_sellers(spark, source_dir):
-    raise NotImplementedError
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starkeep.constants import CALENDAR_END, CALENDAR_START
+from starkeep.jobs import common
+from starkeep.operators.changes import latest_versions
+from starkeep.operators.extract import cleanse_customers, one_row_per_key
+from starkeep.operators.joins import join_small
+from starkeep.plans.layout import Layout
+from starkeep.plans.loads import ensure_calendar
+from starkeep.plans.merge import MergedDimensionTable
+from starkeep.sources.storage import new_work_folder, write_table
+from starkeep.sources.tables import extract_rows, stream_source
+from starkeep.specs import CUSTOMER, PRODUCT
+from starkeep.streaming.orders import line_versions
+from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, SnapshotSink, read_batches
 
-def stream_product_history(spark, source_dir):
-    raise NotImplementedError
+RESTARTS = 2
 
 
-def stream_facts_with_late_dimension_members(spark, source_dir):
-    raise NotImplementedError
+def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
+    query = (
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def _order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return line_versions(stream_source(spark, source_dir, "order_header"),
+                         stream_source(spark, source_dir, "order_detail"))
+
+
+def stream_order_lines_to_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the order feed into facts keyed to the open versions of the latest dimensions.
+
+    Unkeyed lines are kept as ``reject`` rows of the same sink.
+    """
+    root = new_work_folder(spark, "stream-facts")
+    last = common.last_extract(spark, source_dir)
+    src = common.sources(spark, source_dir)
+    customers = common.dimension_after(spark, source_dir, CUSTOMER, last)
+    products = common.dimension_after(spark, source_dir, PRODUCT, last)
+    calendar = ensure_calendar(spark, Layout(root), CALENDAR_START, CALENDAR_END)
+    sink = FactUpsertSink(os.path.join(root, "versions"), customers, products, calendar,
+                          extract_rows(src.customer, last), extract_rows(src.product, last))
+    for _ in range(RESTARTS):
+        _run(_order_stream(spark, source_dir), sink, os.path.join(root, "checkpoint"))
+    latest = sink.latest(spark)
+    names = products.select(F.col(PRODUCT.key).alias("_pk"), F.col("name").alias("product_name"))
+    facts = latest.filter(F.col("status") == "fact")
+    return join_small(facts, names, F.col("product_key") == F.col("_pk"), "left").select(
+        "sales_order_detail_id", "customer_id", "product_id", "product_name", "date_id", "quantity", "line_total"
+    )
+
+
+def stream_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running count of online lines per product of the latest extract, as the feed streams in."""
+    root = new_work_folder(spark, "stream-top")
+    last = common.last_extract(spark, source_dir)
+    keys = extract_rows(common.sources(spark, source_dir).product, last).select("product_id").distinct()
+    sink = SnapshotSink(os.path.join(root, "counts"))
+    for _ in range(RESTARTS):
+        versions = _order_stream(spark, source_dir).join(keys, "product_id", "left_semi")
+        counts = versions.groupBy("product_id").agg(F.sum("delta").cast("long").alias("lines"))
+        _run(counts, sink, os.path.join(root, "checkpoint"), mode="complete")
+    return sink.current(spark).filter(F.col("lines") > 0)
+
+
+def stream_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Type-2 product dimension maintained from extracts arriving as a stream."""
+    root = new_work_folder(spark, "stream-products")
+    table = MergedDimensionTable(spark, os.path.join(root, PRODUCT.table), PRODUCT)
+    sink = ExtractMergeSink(table, os.path.join(root, "landing"))
+    for _ in range(RESTARTS):
+        _run(stream_source(spark, source_dir, "product_extract"), sink, os.path.join(root, "checkpoint"))
+    return table.read()
+
+
+class _HoldingFacts:
+    """Keys order lines as their customer and product members appear.
+
+    Lines whose members are not there yet are held; every later batch of
+    lines and every dimension merge re-tries the held lines.  A line resolves
+    to the latest version of each member.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, customers: MergedDimensionTable,
+                 products: MergedDimensionTable, calendar: DataFrame):
+        self.spark = spark
+        self.root = root
+        self.customers = customers
+        self.products = products
+        self.calendar = calendar
+        self.step = 0
+
+    def _held(self) -> DataFrame | None:
+        held = read_batches(self.spark, os.path.join(self.root, "held"))
+        if held is None:
+            return None
+        last = held.agg(F.max("step")).first()[0]
+        return held.filter(F.col("step") == F.lit(last)).drop("step")
+
+    def _next_step(self) -> int:
+        held = read_batches(self.spark, os.path.join(self.root, "held"))
+        return 0 if held is None else int(held.agg(F.max("step")).first()[0]) + 1
+
+    def resolve(self, lines: DataFrame, trigger: str) -> None:
+        step = self._next_step()
+        pending = self._held()
+        if pending is not None:
+            lines = lines.unionByName(pending)
+        lines = lines.dropDuplicates(["sales_order_detail_id"])
+        cust = latest_versions(self.customers.read(), CUSTOMER).select(
+            "customer_id", F.col(CUSTOMER.key).alias("customer_key"))
+        prod = latest_versions(self.products.read(), PRODUCT).select(
+            "product_id", F.col(PRODUCT.key).alias("product_key"))
+        keyed = lines.join(cust, "customer_id", "left")
+        keyed = join_small(keyed, prod, "product_id", "left")
+        cal = self.calendar.select(F.col("date").alias("_day"), F.col("dimension_date_id").alias("date_id"))
+        keyed = keyed.join(F.broadcast(cal), F.to_date("order_date") == F.col("_day"), "left").drop("_day")
+        ready = F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
+        write_table(keyed.filter(ready).withColumn("released_by", F.lit(trigger)),
+                    os.path.join(self.root, "facts", f"step={step}"))
+        write_table(lines.join(keyed.filter(ready).select("sales_order_detail_id"), "sales_order_detail_id",
+                               "left_anti"),
+                    os.path.join(self.root, "held", f"step={step}"))
+
+    def lines_sink(self, batch: DataFrame, batch_id: int) -> None:
+        online = batch.filter(F.col("online")).select(
+            "sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total")
+        self.resolve(online, "line")
+
+    def release(self) -> None:
+        pending = self._held()
+        if pending is not None:
+            self.resolve(pending.limit(0), "dimension")
+
+
+def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines stream in before their customers and products; each is loaded once both appear.
+
+    The order feed is consumed first, so every line is held; then the product
+    and customer extracts stream in, and each merge releases the lines whose
+    members now exist.  Output: every online line with its keys and status
+    ``loaded``, or ``held`` with NULL keys if a member never appears.
+    """
+    root = new_work_folder(spark, "stream-late")
+    src = common.sources(spark, source_dir)
+    products = MergedDimensionTable(spark, os.path.join(root, PRODUCT.table), PRODUCT)
+    customers = MergedDimensionTable(spark, os.path.join(root, CUSTOMER.table), CUSTOMER)
+    calendar = ensure_calendar(spark, Layout(root), CALENDAR_START, CALENDAR_END)
+    holding = _HoldingFacts(spark, root, customers, products, calendar)
+
+    _run(_order_stream(spark, source_dir), holding.lines_sink, os.path.join(root, "checkpoint-lines"))
+
+    product_sink = ExtractMergeSink(products, os.path.join(root, "landing-products"))
+
+    def on_products(batch: DataFrame, batch_id: int) -> None:
+        product_sink(batch, batch_id)
+        holding.release()
+
+    _run(stream_source(spark, source_dir, "product_extract"), on_products, os.path.join(root, "checkpoint-products"))
+
+    def customer_rows(rows: DataFrame) -> DataFrame:
+        k = rows.select("extract_no").first()[0]
+        people = extract_rows(src.person, k)
+        joined = rows.join(people, rows["person_id"] == people["business_entity_id"], "inner").select(
+            rows["customer_id"], *[people[c] for c in CUSTOMER.tracked])
+        return cleanse_customers(one_row_per_key(joined, "customer_id", "customer_extract"))
+
+    customer_sink = ExtractMergeSink(customers, os.path.join(root, "landing-customers"), customer_rows)
+
+    def on_customers(batch: DataFrame, batch_id: int) -> None:
+        customer_sink(batch, batch_id)
+        holding.release()
+
+    _run(stream_source(spark, source_dir, "customer_extract"), on_customers,
+         os.path.join(root, "checkpoint-customers"))
+
+    facts = read_batches(spark, os.path.join(root, "facts"))
+    # A line re-emitted under a later header revision is loaded again; the last load wins.
+    facts = facts.groupBy("sales_order_detail_id").agg(
+        F.max_by(F.struct(*[c for c in facts.columns if c != "sales_order_detail_id"]), "step").alias("_f")
+    ).select("sales_order_detail_id", "_f.*")
+    held = holding._held().join(facts.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
+    loaded = facts.select("sales_order_detail_id", "customer_id", "product_id", "customer_key", "product_key",
+                          "date_id", "quantity", "line_total", "released_by", F.lit("loaded").alias("status"))
+    waiting = held.select("sales_order_detail_id", "customer_id", "product_id",
+                          F.lit(None).cast("long").alias("customer_key"), F.lit(None).cast("long").alias("product_key"),
+                          F.lit(None).cast("int").alias("date_id"), "quantity", "line_total",
+                          F.lit(None).cast("string").alias("released_by"), F.lit("held").alias("status"))
+    return loaded.unionByName(waiting)

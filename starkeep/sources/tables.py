@@ -200,3 +200,14 @@ def lines_as_of(
 def online(df: DataFrame) -> Column:
     """Online orders only; a NULL flag is not online."""
     return F.coalesce(F.col("online_order_flag"), F.lit(False))
+
+
+def stream_source(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """A source table read as a stream: every new ``<name>*.parquet`` file in ``source_dir``
+    is picked up, oldest first, at most ``max_files_per_trigger`` per micro-batch."""
+    return (
+        spark.readStream.schema(SOURCE_SCHEMAS[name])
+        .option("pathGlobFilter", f"{name}*.parquet")
+        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .parquet(source_dir)
+    )
