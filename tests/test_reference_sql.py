@@ -1,0 +1,40 @@
+"""Each job that has reference SQL returns exactly what the SQL returns in DuckDB."""
+
+import pytest
+
+from starkeep.jobs import ESTIMATES, dimensions, quality, reports, reference_sql, sales
+from tests.compare import assert_same_rows, duck_rows
+from tests.conftest import data_dir
+
+JOBS = {
+    name: fn
+    for module in (dimensions, quality, reports, sales)
+    for name, fn in vars(module).items()
+    if name in reference_sql() and getattr(fn, "__module__", None) == module.__name__
+}
+
+
+def test_every_reference_sql_has_a_job():
+    assert sorted(JOBS) == sorted(reference_sql())
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_job_matches_reference_sql(spark, name):
+    source = data_dir("sf0.01")
+    df = JOBS[name](spark, source)
+    expected = duck_rows(reference_sql()[name], source, df.columns)
+    if name in ESTIMATES:
+        column, tolerance = ESTIMATES[name]
+        assert_close_estimates(df, expected, column, tolerance)
+    else:
+        assert_same_rows(df, expected)
+
+
+def assert_close_estimates(df, expected, column, tolerance):
+    cols = df.columns
+    at = cols.index(column)
+    want = {tuple(v for i, v in enumerate(r) if i != at): r[at] for r in expected}
+    got = {tuple(r[c] for c in cols if c != column): r[column] for r in df.collect()}
+    assert set(got) == set(want)
+    for key, exact in want.items():
+        assert abs(got[key] - exact) <= tolerance * exact, (key, got[key], exact)
