@@ -1,0 +1,95 @@
+-- Every customer's versions, oldest first.
+WITH p_src AS (
+  SELECT DISTINCT extract_no, product_id, coalesce(name, 'N/A') AS name, sell_start_date, sell_end_date
+  FROM product_extract),
+sched AS (SELECT extract_no AS k, max(extracted_at) AS t FROM product_extract GROUP BY 1),
+c_src AS (
+  SELECT c.extract_no, c.customer_id, coalesce(p.title, 'N/A') AS title, p.first_name,
+         coalesce(p.middle_name, 'N/A') AS middle_name, p.last_name
+  FROM customer_extract c
+  JOIN person_extract p ON c.person_id = p.business_entity_id AND p.extract_no = c.extract_no),
+c0 AS (
+  SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS dimension_customer_id, customer_id,
+         title, first_name, middle_name, last_name,
+         (SELECT t FROM sched WHERE k = 0) AS valid_from, TIMESTAMP '9999-12-31 00:00:00' AS valid_to
+  FROM c_src WHERE extract_no = 0),
+cc0 AS (
+  SELECT customer_id, 'new' AS change_class, title, first_name, middle_name, last_name FROM c_src WHERE extract_no = 0),
+cc1 AS (
+  SELECT coalesce(s.customer_id, l.customer_id) AS customer_id,
+         CASE WHEN l.customer_id IS NULL THEN 'new'
+              WHEN s.customer_id IS NOT NULL AND (s.title IS DISTINCT FROM l.title OR s.first_name IS DISTINCT FROM l.first_name
+                   OR s.middle_name IS DISTINCT FROM l.middle_name OR s.last_name IS DISTINCT FROM l.last_name) THEN 'changed'
+              WHEN s.customer_id IS NOT NULL AND l.valid_to <> TIMESTAMP '9999-12-31 00:00:00' THEN 'returned'
+              WHEN s.customer_id IS NULL AND l.valid_to = TIMESTAMP '9999-12-31 00:00:00'
+                   AND l.customer_id NOT IN (SELECT customer_id FROM customer_extract WHERE extract_no = 1) THEN 'deleted'
+         END AS change_class,
+         l.dimension_customer_id AS latest_key, l.valid_to = TIMESTAMP '9999-12-31 00:00:00' AS latest_open,
+         s.title, s.first_name, s.middle_name, s.last_name
+  FROM (SELECT * FROM c0
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC, dimension_customer_id DESC) = 1) l
+  FULL OUTER JOIN (SELECT * FROM c_src WHERE extract_no = 1) s USING (customer_id)),
+c1 AS (
+  SELECT d.dimension_customer_id, d.customer_id, d.title, d.first_name, d.middle_name, d.last_name, d.valid_from,
+         CASE WHEN d.dimension_customer_id IN (SELECT latest_key FROM cc1
+                                               WHERE change_class IN ('changed', 'deleted') AND latest_open)
+              THEN (SELECT t FROM sched WHERE k = 1) - INTERVAL 1 DAY ELSE d.valid_to END AS valid_to
+  FROM c0 d
+  UNION ALL
+  SELECT (SELECT max(dimension_customer_id) FROM c0)
+           + row_number() OVER (ORDER BY CASE change_class WHEN 'new' THEN 0 ELSE 1 END, customer_id),
+         customer_id, title, first_name, middle_name, last_name, (SELECT t FROM sched WHERE k = 1), TIMESTAMP '9999-12-31 00:00:00'
+  FROM cc1 WHERE change_class IN ('new', 'changed', 'returned')),
+cc2 AS (
+  SELECT coalesce(s.customer_id, l.customer_id) AS customer_id,
+         CASE WHEN l.customer_id IS NULL THEN 'new'
+              WHEN s.customer_id IS NOT NULL AND (s.title IS DISTINCT FROM l.title OR s.first_name IS DISTINCT FROM l.first_name
+                   OR s.middle_name IS DISTINCT FROM l.middle_name OR s.last_name IS DISTINCT FROM l.last_name) THEN 'changed'
+              WHEN s.customer_id IS NOT NULL AND l.valid_to <> TIMESTAMP '9999-12-31 00:00:00' THEN 'returned'
+              WHEN s.customer_id IS NULL AND l.valid_to = TIMESTAMP '9999-12-31 00:00:00'
+                   AND l.customer_id NOT IN (SELECT customer_id FROM customer_extract WHERE extract_no = 2) THEN 'deleted'
+         END AS change_class,
+         l.dimension_customer_id AS latest_key, l.valid_to = TIMESTAMP '9999-12-31 00:00:00' AS latest_open,
+         s.title, s.first_name, s.middle_name, s.last_name
+  FROM (SELECT * FROM c1
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC, dimension_customer_id DESC) = 1) l
+  FULL OUTER JOIN (SELECT * FROM c_src WHERE extract_no = 2) s USING (customer_id)),
+c2 AS (
+  SELECT d.dimension_customer_id, d.customer_id, d.title, d.first_name, d.middle_name, d.last_name, d.valid_from,
+         CASE WHEN d.dimension_customer_id IN (SELECT latest_key FROM cc2
+                                               WHERE change_class IN ('changed', 'deleted') AND latest_open)
+              THEN (SELECT t FROM sched WHERE k = 2) - INTERVAL 1 DAY ELSE d.valid_to END AS valid_to
+  FROM c1 d
+  UNION ALL
+  SELECT (SELECT max(dimension_customer_id) FROM c1)
+           + row_number() OVER (ORDER BY CASE change_class WHEN 'new' THEN 0 ELSE 1 END, customer_id),
+         customer_id, title, first_name, middle_name, last_name, (SELECT t FROM sched WHERE k = 2), TIMESTAMP '9999-12-31 00:00:00'
+  FROM cc2 WHERE change_class IN ('new', 'changed', 'returned')),
+cc3 AS (
+  SELECT coalesce(s.customer_id, l.customer_id) AS customer_id,
+         CASE WHEN l.customer_id IS NULL THEN 'new'
+              WHEN s.customer_id IS NOT NULL AND (s.title IS DISTINCT FROM l.title OR s.first_name IS DISTINCT FROM l.first_name
+                   OR s.middle_name IS DISTINCT FROM l.middle_name OR s.last_name IS DISTINCT FROM l.last_name) THEN 'changed'
+              WHEN s.customer_id IS NOT NULL AND l.valid_to <> TIMESTAMP '9999-12-31 00:00:00' THEN 'returned'
+              WHEN s.customer_id IS NULL AND l.valid_to = TIMESTAMP '9999-12-31 00:00:00'
+                   AND l.customer_id NOT IN (SELECT customer_id FROM customer_extract WHERE extract_no = 3) THEN 'deleted'
+         END AS change_class,
+         l.dimension_customer_id AS latest_key, l.valid_to = TIMESTAMP '9999-12-31 00:00:00' AS latest_open,
+         s.title, s.first_name, s.middle_name, s.last_name
+  FROM (SELECT * FROM c2
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC, dimension_customer_id DESC) = 1) l
+  FULL OUTER JOIN (SELECT * FROM c_src WHERE extract_no = 3) s USING (customer_id)),
+c3 AS (
+  SELECT d.dimension_customer_id, d.customer_id, d.title, d.first_name, d.middle_name, d.last_name, d.valid_from,
+         CASE WHEN d.dimension_customer_id IN (SELECT latest_key FROM cc3
+                                               WHERE change_class IN ('changed', 'deleted') AND latest_open)
+              THEN (SELECT t FROM sched WHERE k = 3) - INTERVAL 1 DAY ELSE d.valid_to END AS valid_to
+  FROM c2 d
+  UNION ALL
+  SELECT (SELECT max(dimension_customer_id) FROM c2)
+           + row_number() OVER (ORDER BY CASE change_class WHEN 'new' THEN 0 ELSE 1 END, customer_id),
+         customer_id, title, first_name, middle_name, last_name, (SELECT t FROM sched WHERE k = 3), TIMESTAMP '9999-12-31 00:00:00'
+  FROM cc3 WHERE change_class IN ('new', 'changed', 'returned'))
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY valid_from, dimension_customer_id) AS INTEGER) AS version_no,
+       title, first_name, middle_name, last_name, valid_from, valid_to, valid_to = TIMESTAMP '9999-12-31 00:00:00' AS is_open
+FROM c3

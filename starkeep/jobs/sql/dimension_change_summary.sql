@@ -1,0 +1,233 @@
+-- Per dimension and extract: members per change class, versions and open versions afterwards.
+WITH p_src AS (
+  SELECT DISTINCT extract_no, product_id, coalesce(name, 'N/A') AS name, sell_start_date, sell_end_date
+  FROM product_extract),
+sched AS (SELECT extract_no AS k, max(extracted_at) AS t FROM product_extract GROUP BY 1),
+p0 AS (
+  SELECT CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS dimension_product_id, product_id, name,
+         sell_start_date AS valid_from, coalesce(sell_end_date, TIMESTAMP '9999-12-31 00:00:00') AS valid_to
+  FROM p_src WHERE extract_no = 0),
+pc0 AS (
+  SELECT product_id, 'new' AS change_class, name, CAST(NULL AS VARCHAR) AS old_name FROM p_src WHERE extract_no = 0),
+pc1 AS (
+  SELECT coalesce(s.product_id, l.product_id) AS product_id,
+         CASE WHEN l.product_id IS NULL THEN 'new'
+              WHEN s.product_id IS NOT NULL AND s.name IS DISTINCT FROM l.name THEN 'changed'
+              WHEN s.product_id IS NOT NULL AND l.valid_to <> TIMESTAMP '9999-12-31 00:00:00' AND s.sell_end_date IS NULL THEN 'returned'
+              WHEN s.product_id IS NULL AND l.valid_to = TIMESTAMP '9999-12-31 00:00:00' THEN 'deleted' END AS change_class,
+         l.dimension_product_id AS latest_key, l.valid_to = TIMESTAMP '9999-12-31 00:00:00' AS latest_open,
+         s.name, l.name AS old_name, s.sell_start_date, s.sell_end_date
+  FROM (SELECT * FROM p0
+        QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY valid_from DESC, dimension_product_id DESC) = 1) l
+  FULL OUTER JOIN (SELECT * FROM p_src WHERE extract_no = 1) s USING (product_id)),
+p1 AS (
+  SELECT d.dimension_product_id, d.product_id, d.name, d.valid_from,
+         CASE WHEN d.dimension_product_id IN (SELECT latest_key FROM pc1
+                                              WHERE change_class IN ('changed', 'deleted') AND latest_open)
+              THEN (SELECT t FROM sched WHERE k = 1) - INTERVAL 1 DAY ELSE d.valid_to END AS valid_to
+  FROM p0 d
+  UNION ALL
+  SELECT (SELECT max(dimension_product_id) FROM p0)
+           + row_number() OVER (ORDER BY CASE change_class WHEN 'new' THEN 0 ELSE 1 END, product_id),
+         product_id, name,
+         CASE WHEN change_class = 'new' THEN sell_start_date ELSE (SELECT t FROM sched WHERE k = 1) END,
+         CASE WHEN change_class = 'new' THEN coalesce(sell_end_date, TIMESTAMP '9999-12-31 00:00:00') ELSE TIMESTAMP '9999-12-31 00:00:00' END
+  FROM pc1 WHERE change_class IN ('new', 'changed', 'returned')),
+pc2 AS (
+  SELECT coalesce(s.product_id, l.product_id) AS product_id,
+         CASE WHEN l.product_id IS NULL THEN 'new'
+              WHEN s.product_id IS NOT NULL AND s.name IS DISTINCT FROM l.name THEN 'changed'
+              WHEN s.product_id IS NOT NULL AND l.valid_to <> TIMESTAMP '9999-12-31 00:00:00' AND s.sell_end_date IS NULL THEN 'returned'
+              WHEN s.product_id IS NULL AND l.valid_to = TIMESTAMP '9999-12-31 00:00:00' THEN 'deleted' END AS change_class,
+         l.dimension_product_id AS latest_key, l.valid_to = TIMESTAMP '9999-12-31 00:00:00' AS latest_open,
+         s.name, l.name AS old_name, s.sell_start_date, s.sell_end_date
+  FROM (SELECT * FROM p1
+        QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY valid_from DESC, dimension_product_id DESC) = 1) l
+  FULL OUTER JOIN (SELECT * FROM p_src WHERE extract_no = 2) s USING (product_id)),
+p2 AS (
+  SELECT d.dimension_product_id, d.product_id, d.name, d.valid_from,
+         CASE WHEN d.dimension_product_id IN (SELECT latest_key FROM pc2
+                                              WHERE change_class IN ('changed', 'deleted') AND latest_open)
+              THEN (SELECT t FROM sched WHERE k = 2) - INTERVAL 1 DAY ELSE d.valid_to END AS valid_to
+  FROM p1 d
+  UNION ALL
+  SELECT (SELECT max(dimension_product_id) FROM p1)
+           + row_number() OVER (ORDER BY CASE change_class WHEN 'new' THEN 0 ELSE 1 END, product_id),
+         product_id, name,
+         CASE WHEN change_class = 'new' THEN sell_start_date ELSE (SELECT t FROM sched WHERE k = 2) END,
+         CASE WHEN change_class = 'new' THEN coalesce(sell_end_date, TIMESTAMP '9999-12-31 00:00:00') ELSE TIMESTAMP '9999-12-31 00:00:00' END
+  FROM pc2 WHERE change_class IN ('new', 'changed', 'returned')),
+pc3 AS (
+  SELECT coalesce(s.product_id, l.product_id) AS product_id,
+         CASE WHEN l.product_id IS NULL THEN 'new'
+              WHEN s.product_id IS NOT NULL AND s.name IS DISTINCT FROM l.name THEN 'changed'
+              WHEN s.product_id IS NOT NULL AND l.valid_to <> TIMESTAMP '9999-12-31 00:00:00' AND s.sell_end_date IS NULL THEN 'returned'
+              WHEN s.product_id IS NULL AND l.valid_to = TIMESTAMP '9999-12-31 00:00:00' THEN 'deleted' END AS change_class,
+         l.dimension_product_id AS latest_key, l.valid_to = TIMESTAMP '9999-12-31 00:00:00' AS latest_open,
+         s.name, l.name AS old_name, s.sell_start_date, s.sell_end_date
+  FROM (SELECT * FROM p2
+        QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY valid_from DESC, dimension_product_id DESC) = 1) l
+  FULL OUTER JOIN (SELECT * FROM p_src WHERE extract_no = 3) s USING (product_id)),
+p3 AS (
+  SELECT d.dimension_product_id, d.product_id, d.name, d.valid_from,
+         CASE WHEN d.dimension_product_id IN (SELECT latest_key FROM pc3
+                                              WHERE change_class IN ('changed', 'deleted') AND latest_open)
+              THEN (SELECT t FROM sched WHERE k = 3) - INTERVAL 1 DAY ELSE d.valid_to END AS valid_to
+  FROM p2 d
+  UNION ALL
+  SELECT (SELECT max(dimension_product_id) FROM p2)
+           + row_number() OVER (ORDER BY CASE change_class WHEN 'new' THEN 0 ELSE 1 END, product_id),
+         product_id, name,
+         CASE WHEN change_class = 'new' THEN sell_start_date ELSE (SELECT t FROM sched WHERE k = 3) END,
+         CASE WHEN change_class = 'new' THEN coalesce(sell_end_date, TIMESTAMP '9999-12-31 00:00:00') ELSE TIMESTAMP '9999-12-31 00:00:00' END
+  FROM pc3 WHERE change_class IN ('new', 'changed', 'returned')),
+c_src AS (
+  SELECT c.extract_no, c.customer_id, coalesce(p.title, 'N/A') AS title, p.first_name,
+         coalesce(p.middle_name, 'N/A') AS middle_name, p.last_name
+  FROM customer_extract c
+  JOIN person_extract p ON c.person_id = p.business_entity_id AND p.extract_no = c.extract_no),
+c0 AS (
+  SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS dimension_customer_id, customer_id,
+         title, first_name, middle_name, last_name,
+         (SELECT t FROM sched WHERE k = 0) AS valid_from, TIMESTAMP '9999-12-31 00:00:00' AS valid_to
+  FROM c_src WHERE extract_no = 0),
+cc0 AS (
+  SELECT customer_id, 'new' AS change_class, title, first_name, middle_name, last_name FROM c_src WHERE extract_no = 0),
+cc1 AS (
+  SELECT coalesce(s.customer_id, l.customer_id) AS customer_id,
+         CASE WHEN l.customer_id IS NULL THEN 'new'
+              WHEN s.customer_id IS NOT NULL AND (s.title IS DISTINCT FROM l.title OR s.first_name IS DISTINCT FROM l.first_name
+                   OR s.middle_name IS DISTINCT FROM l.middle_name OR s.last_name IS DISTINCT FROM l.last_name) THEN 'changed'
+              WHEN s.customer_id IS NOT NULL AND l.valid_to <> TIMESTAMP '9999-12-31 00:00:00' THEN 'returned'
+              WHEN s.customer_id IS NULL AND l.valid_to = TIMESTAMP '9999-12-31 00:00:00'
+                   AND l.customer_id NOT IN (SELECT customer_id FROM customer_extract WHERE extract_no = 1) THEN 'deleted'
+         END AS change_class,
+         l.dimension_customer_id AS latest_key, l.valid_to = TIMESTAMP '9999-12-31 00:00:00' AS latest_open,
+         s.title, s.first_name, s.middle_name, s.last_name
+  FROM (SELECT * FROM c0
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC, dimension_customer_id DESC) = 1) l
+  FULL OUTER JOIN (SELECT * FROM c_src WHERE extract_no = 1) s USING (customer_id)),
+c1 AS (
+  SELECT d.dimension_customer_id, d.customer_id, d.title, d.first_name, d.middle_name, d.last_name, d.valid_from,
+         CASE WHEN d.dimension_customer_id IN (SELECT latest_key FROM cc1
+                                               WHERE change_class IN ('changed', 'deleted') AND latest_open)
+              THEN (SELECT t FROM sched WHERE k = 1) - INTERVAL 1 DAY ELSE d.valid_to END AS valid_to
+  FROM c0 d
+  UNION ALL
+  SELECT (SELECT max(dimension_customer_id) FROM c0)
+           + row_number() OVER (ORDER BY CASE change_class WHEN 'new' THEN 0 ELSE 1 END, customer_id),
+         customer_id, title, first_name, middle_name, last_name, (SELECT t FROM sched WHERE k = 1), TIMESTAMP '9999-12-31 00:00:00'
+  FROM cc1 WHERE change_class IN ('new', 'changed', 'returned')),
+cc2 AS (
+  SELECT coalesce(s.customer_id, l.customer_id) AS customer_id,
+         CASE WHEN l.customer_id IS NULL THEN 'new'
+              WHEN s.customer_id IS NOT NULL AND (s.title IS DISTINCT FROM l.title OR s.first_name IS DISTINCT FROM l.first_name
+                   OR s.middle_name IS DISTINCT FROM l.middle_name OR s.last_name IS DISTINCT FROM l.last_name) THEN 'changed'
+              WHEN s.customer_id IS NOT NULL AND l.valid_to <> TIMESTAMP '9999-12-31 00:00:00' THEN 'returned'
+              WHEN s.customer_id IS NULL AND l.valid_to = TIMESTAMP '9999-12-31 00:00:00'
+                   AND l.customer_id NOT IN (SELECT customer_id FROM customer_extract WHERE extract_no = 2) THEN 'deleted'
+         END AS change_class,
+         l.dimension_customer_id AS latest_key, l.valid_to = TIMESTAMP '9999-12-31 00:00:00' AS latest_open,
+         s.title, s.first_name, s.middle_name, s.last_name
+  FROM (SELECT * FROM c1
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC, dimension_customer_id DESC) = 1) l
+  FULL OUTER JOIN (SELECT * FROM c_src WHERE extract_no = 2) s USING (customer_id)),
+c2 AS (
+  SELECT d.dimension_customer_id, d.customer_id, d.title, d.first_name, d.middle_name, d.last_name, d.valid_from,
+         CASE WHEN d.dimension_customer_id IN (SELECT latest_key FROM cc2
+                                               WHERE change_class IN ('changed', 'deleted') AND latest_open)
+              THEN (SELECT t FROM sched WHERE k = 2) - INTERVAL 1 DAY ELSE d.valid_to END AS valid_to
+  FROM c1 d
+  UNION ALL
+  SELECT (SELECT max(dimension_customer_id) FROM c1)
+           + row_number() OVER (ORDER BY CASE change_class WHEN 'new' THEN 0 ELSE 1 END, customer_id),
+         customer_id, title, first_name, middle_name, last_name, (SELECT t FROM sched WHERE k = 2), TIMESTAMP '9999-12-31 00:00:00'
+  FROM cc2 WHERE change_class IN ('new', 'changed', 'returned')),
+cc3 AS (
+  SELECT coalesce(s.customer_id, l.customer_id) AS customer_id,
+         CASE WHEN l.customer_id IS NULL THEN 'new'
+              WHEN s.customer_id IS NOT NULL AND (s.title IS DISTINCT FROM l.title OR s.first_name IS DISTINCT FROM l.first_name
+                   OR s.middle_name IS DISTINCT FROM l.middle_name OR s.last_name IS DISTINCT FROM l.last_name) THEN 'changed'
+              WHEN s.customer_id IS NOT NULL AND l.valid_to <> TIMESTAMP '9999-12-31 00:00:00' THEN 'returned'
+              WHEN s.customer_id IS NULL AND l.valid_to = TIMESTAMP '9999-12-31 00:00:00'
+                   AND l.customer_id NOT IN (SELECT customer_id FROM customer_extract WHERE extract_no = 3) THEN 'deleted'
+         END AS change_class,
+         l.dimension_customer_id AS latest_key, l.valid_to = TIMESTAMP '9999-12-31 00:00:00' AS latest_open,
+         s.title, s.first_name, s.middle_name, s.last_name
+  FROM (SELECT * FROM c2
+        QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY valid_from DESC, dimension_customer_id DESC) = 1) l
+  FULL OUTER JOIN (SELECT * FROM c_src WHERE extract_no = 3) s USING (customer_id)),
+c3 AS (
+  SELECT d.dimension_customer_id, d.customer_id, d.title, d.first_name, d.middle_name, d.last_name, d.valid_from,
+         CASE WHEN d.dimension_customer_id IN (SELECT latest_key FROM cc3
+                                               WHERE change_class IN ('changed', 'deleted') AND latest_open)
+              THEN (SELECT t FROM sched WHERE k = 3) - INTERVAL 1 DAY ELSE d.valid_to END AS valid_to
+  FROM c2 d
+  UNION ALL
+  SELECT (SELECT max(dimension_customer_id) FROM c2)
+           + row_number() OVER (ORDER BY CASE change_class WHEN 'new' THEN 0 ELSE 1 END, customer_id),
+         customer_id, title, first_name, middle_name, last_name, (SELECT t FROM sched WHERE k = 3), TIMESTAMP '9999-12-31 00:00:00'
+  FROM cc3 WHERE change_class IN ('new', 'changed', 'returned'))
+SELECT 'customer' AS dimension, 0 AS extract_no,
+  (SELECT count(*) FROM cc0 WHERE change_class = 'new') AS new_members,
+  (SELECT count(*) FROM cc0 WHERE change_class = 'deleted') AS deleted_members,
+  (SELECT count(*) FROM cc0 WHERE change_class = 'changed') AS changed_members,
+  (SELECT count(*) FROM cc0 WHERE change_class = 'returned') AS returned_members,
+  (SELECT count(*) FROM c0) AS rows_after,
+  (SELECT count(*) FROM c0 WHERE valid_to = TIMESTAMP '9999-12-31 00:00:00') AS open_rows_after
+UNION ALL
+SELECT 'customer' AS dimension, 1 AS extract_no,
+  (SELECT count(*) FROM cc1 WHERE change_class = 'new') AS new_members,
+  (SELECT count(*) FROM cc1 WHERE change_class = 'deleted') AS deleted_members,
+  (SELECT count(*) FROM cc1 WHERE change_class = 'changed') AS changed_members,
+  (SELECT count(*) FROM cc1 WHERE change_class = 'returned') AS returned_members,
+  (SELECT count(*) FROM c1) AS rows_after,
+  (SELECT count(*) FROM c1 WHERE valid_to = TIMESTAMP '9999-12-31 00:00:00') AS open_rows_after
+UNION ALL
+SELECT 'customer' AS dimension, 2 AS extract_no,
+  (SELECT count(*) FROM cc2 WHERE change_class = 'new') AS new_members,
+  (SELECT count(*) FROM cc2 WHERE change_class = 'deleted') AS deleted_members,
+  (SELECT count(*) FROM cc2 WHERE change_class = 'changed') AS changed_members,
+  (SELECT count(*) FROM cc2 WHERE change_class = 'returned') AS returned_members,
+  (SELECT count(*) FROM c2) AS rows_after,
+  (SELECT count(*) FROM c2 WHERE valid_to = TIMESTAMP '9999-12-31 00:00:00') AS open_rows_after
+UNION ALL
+SELECT 'customer' AS dimension, 3 AS extract_no,
+  (SELECT count(*) FROM cc3 WHERE change_class = 'new') AS new_members,
+  (SELECT count(*) FROM cc3 WHERE change_class = 'deleted') AS deleted_members,
+  (SELECT count(*) FROM cc3 WHERE change_class = 'changed') AS changed_members,
+  (SELECT count(*) FROM cc3 WHERE change_class = 'returned') AS returned_members,
+  (SELECT count(*) FROM c3) AS rows_after,
+  (SELECT count(*) FROM c3 WHERE valid_to = TIMESTAMP '9999-12-31 00:00:00') AS open_rows_after
+UNION ALL
+SELECT 'product' AS dimension, 0 AS extract_no,
+  (SELECT count(*) FROM pc0 WHERE change_class = 'new') AS new_members,
+  (SELECT count(*) FROM pc0 WHERE change_class = 'deleted') AS deleted_members,
+  (SELECT count(*) FROM pc0 WHERE change_class = 'changed') AS changed_members,
+  (SELECT count(*) FROM pc0 WHERE change_class = 'returned') AS returned_members,
+  (SELECT count(*) FROM p0) AS rows_after,
+  (SELECT count(*) FROM p0 WHERE valid_to = TIMESTAMP '9999-12-31 00:00:00') AS open_rows_after
+UNION ALL
+SELECT 'product' AS dimension, 1 AS extract_no,
+  (SELECT count(*) FROM pc1 WHERE change_class = 'new') AS new_members,
+  (SELECT count(*) FROM pc1 WHERE change_class = 'deleted') AS deleted_members,
+  (SELECT count(*) FROM pc1 WHERE change_class = 'changed') AS changed_members,
+  (SELECT count(*) FROM pc1 WHERE change_class = 'returned') AS returned_members,
+  (SELECT count(*) FROM p1) AS rows_after,
+  (SELECT count(*) FROM p1 WHERE valid_to = TIMESTAMP '9999-12-31 00:00:00') AS open_rows_after
+UNION ALL
+SELECT 'product' AS dimension, 2 AS extract_no,
+  (SELECT count(*) FROM pc2 WHERE change_class = 'new') AS new_members,
+  (SELECT count(*) FROM pc2 WHERE change_class = 'deleted') AS deleted_members,
+  (SELECT count(*) FROM pc2 WHERE change_class = 'changed') AS changed_members,
+  (SELECT count(*) FROM pc2 WHERE change_class = 'returned') AS returned_members,
+  (SELECT count(*) FROM p2) AS rows_after,
+  (SELECT count(*) FROM p2 WHERE valid_to = TIMESTAMP '9999-12-31 00:00:00') AS open_rows_after
+UNION ALL
+SELECT 'product' AS dimension, 3 AS extract_no,
+  (SELECT count(*) FROM pc3 WHERE change_class = 'new') AS new_members,
+  (SELECT count(*) FROM pc3 WHERE change_class = 'deleted') AS deleted_members,
+  (SELECT count(*) FROM pc3 WHERE change_class = 'changed') AS changed_members,
+  (SELECT count(*) FROM pc3 WHERE change_class = 'returned') AS returned_members,
+  (SELECT count(*) FROM p3) AS rows_after,
+  (SELECT count(*) FROM p3 WHERE valid_to = TIMESTAMP '9999-12-31 00:00:00') AS open_rows_after

@@ -2,13 +2,13 @@
 
 import pytest
 
-from starkeep.jobs import ESTIMATES, dimensions, quality, reports, reference_sql, sales
+from starkeep.jobs import ESTIMATES, dimensions, quality, reference_sql, reports, sales, streams
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_dir
 
 JOBS = {
     name: fn
-    for module in (dimensions, quality, reports, sales)
+    for module in (dimensions, quality, reports, sales, streams)
     for name, fn in vars(module).items()
     if name in reference_sql() and getattr(fn, "__module__", None) == module.__name__
 }
