@@ -18,9 +18,10 @@ def test_every_reference_sql_has_a_job():
     assert sorted(JOBS) == sorted(reference_sql())
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, name):
-    source = data_dir("sf0.01")
+def test_job_matches_reference_sql(spark, name, scale):
+    source = data_dir(scale)
     df = JOBS[name](spark, source)
     expected = duck_rows(reference_sql()[name], source, df.columns)
     if name in ESTIMATES:
