@@ -24,7 +24,7 @@ from starkeep.plans.merge import MergedDimensionTable
 from starkeep.sources.storage import new_work_folder, write_table
 from starkeep.sources.tables import extract_rows, stream_source
 from starkeep.specs import CUSTOMER, PRODUCT
-from starkeep.streaming.orders import line_versions
+from starkeep.streaming.orders import latest_line_versions, line_header_pairs, line_versions
 from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, SnapshotSink, read_batches
 
 RESTARTS = 2
@@ -42,10 +42,17 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None
 
 
 def _order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line versions with +1/-1 online deltas (per-order state)."""
     return line_versions(stream_source(spark, source_dir, "order_header"),
                          stream_source(spark, source_dir, "order_detail"))
 
 
+def _order_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every (line, header revision) pair, joined in the JVM."""
+    return line_header_pairs(stream_source(spark, source_dir, "order_header"),
+                             stream_source(spark, source_dir, "order_detail"))
+
+
 def stream_order_lines_to_facts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the order feed into facts keyed to the open versions of the latest dimensions.
 
@@ -60,7 +67,7 @@ def stream_order_lines_to_facts(spark: SparkSession, source_dir: str) -> DataFra
     sink = FactUpsertSink(os.path.join(root, "versions"), customers, products, calendar,
                           extract_rows(src.customer, last), extract_rows(src.product, last))
     for _ in range(RESTARTS):
-        _run(_order_stream(spark, source_dir), sink, os.path.join(root, "checkpoint"))
+        _run(_order_pairs(spark, source_dir), sink, os.path.join(root, "checkpoint"))
     latest = sink.latest(spark)
     names = products.select(F.col(PRODUCT.key).alias("_pk"), F.col("name").alias("product_name"))
     facts = latest.filter(F.col("status") == "fact")
@@ -142,8 +149,10 @@ class _HoldingFacts:
                     os.path.join(self.root, "held", f"step={step}"))
 
     def lines_sink(self, batch: DataFrame, batch_id: int) -> None:
-        online = batch.filter(F.col("online")).select(
-            "sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total")
+        latest = latest_line_versions(batch, ["revision_number"])
+        online = latest.filter(F.col("online")).select(
+            "sales_order_detail_id", "revision_number", "customer_id", "product_id", "order_date",
+            "quantity", "line_total")
         self.resolve(online, "line")
 
     def release(self) -> None:
@@ -167,7 +176,7 @@ def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: st
     calendar = ensure_calendar(spark, Layout(root), CALENDAR_START, CALENDAR_END)
     holding = _HoldingFacts(spark, root, customers, products, calendar)
 
-    _run(_order_stream(spark, source_dir), holding.lines_sink, os.path.join(root, "checkpoint-lines"))
+    _run(_order_pairs(spark, source_dir), holding.lines_sink, os.path.join(root, "checkpoint-lines"))
 
     product_sink = ExtractMergeSink(products, os.path.join(root, "landing-products"))
 
@@ -194,10 +203,8 @@ def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: st
          os.path.join(root, "checkpoint-customers"))
 
     facts = read_batches(spark, os.path.join(root, "facts"))
-    # A line re-emitted under a later header revision is loaded again; the last load wins.
-    facts = facts.groupBy("sales_order_detail_id").agg(
-        F.max_by(F.struct(*[c for c in facts.columns if c != "sales_order_detail_id"]), "step").alias("_f")
-    ).select("sales_order_detail_id", "_f.*")
+    # A line re-emitted under a later header revision is loaded again; the highest revision wins.
+    facts = latest_line_versions(facts, ["revision_number", "step"])
     held = holding._held().join(facts.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
     loaded = facts.select("sales_order_detail_id", "customer_id", "product_id", "customer_key", "product_key",
                           "date_id", "quantity", "line_total", "released_by", F.lit("loaded").alias("status"))

@@ -16,15 +16,22 @@ deltas.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The state function runs in Python workers; shipping this module's code with
+# it spares executors from having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EVENT_COLS = [
     "kind", "sales_order_id", "modified_date", "revision_number", "customer_id", "order_date",
     "online_order_flag", "sales_order_detail_id", "product_id", "quantity", "line_total",
@@ -83,7 +90,9 @@ def _none(v):
 
 def _ts(v):
     v = _none(v)
-    return None if v is None else pd.Timestamp(v).to_pydatetime()
+    if v is None or isinstance(v, dt.datetime):
+        return v
+    return pd.Timestamp(v).to_pydatetime()
 
 
 def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -93,40 +102,43 @@ def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) ->
         lines = json.loads(lines_json)
     else:
         has_header, rev, cust, odate, is_online, h_arrival, lines = False, None, None, None, False, None, {}
-    events = pd.concat(list(batches), ignore_index=True).sort_values("modified_date", kind="stable")
-    for ev in events.itertuples(index=False):
-        arrived = _ts(ev.modified_date)
-        if ev.kind == "h":
-            r = int(ev.revision_number)
+    frames = list(batches)
+    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    columns = [events[c].tolist() for c in EVENT_COLS]
+    for ev in sorted(zip(*columns), key=lambda e: (_ts(e[2]) is None, _ts(e[2]) or 0)):
+        kind, _, arrived, revision, customer, order_date, flag, line_id, product, quantity, total = ev
+        arrived = _ts(arrived)
+        if kind == "h":
+            r = int(revision)
             if h_arrival is None or (arrived is not None and arrived < h_arrival):
                 h_arrival = arrived
             if not has_header or r > rev:
                 has_header, rev = True, r
-                cust = None if _none(ev.customer_id) is None else int(ev.customer_id)
-                odate = _ts(ev.order_date)
-                is_online = bool(_none(ev.online_order_flag) or False)
+                cust = None if _none(customer) is None else int(customer)
+                odate = _ts(order_date)
+                is_online = bool(_none(flag) or False)
         else:
-            line_id = str(int(ev.sales_order_detail_id))
-            if line_id not in lines:
-                lines[line_id] = {
-                    "product_id": None if _none(ev.product_id) is None else int(ev.product_id),
-                    "quantity": None if _none(ev.quantity) is None else int(ev.quantity),
-                    "line_total": _none(ev.line_total),
-                    "arrived": None if arrived is None else arrived.isoformat(),
-                    "emitted_rev": None,
-                    "counted": False,
-                }
+            line_key = str(int(line_id))
+            if line_key not in lines:
+                lines[line_key] = [
+                    None if _none(product) is None else int(product),
+                    None if _none(quantity) is None else int(quantity),
+                    _none(total),
+                    None if arrived is None else arrived.isoformat(),
+                    None,
+                    False,
+                ]
     out = []
     if has_header:
-        for line_id, ln in lines.items():
-            if ln["emitted_rev"] == rev:
+        for line_key, ln in lines.items():
+            product, quantity, total, arrived_text, emitted_rev, counted = ln
+            if emitted_rev == rev:
                 continue
-            delta = int(is_online) - int(ln["counted"])
-            line_arrival = None if ln["arrived"] is None else pd.Timestamp(ln["arrived"]).to_pydatetime()
+            line_arrival = None if arrived_text is None else dt.datetime.fromisoformat(arrived_text)
             arrivals = [t for t in (line_arrival, h_arrival) if t is not None]
-            out.append((int(line_id), int(key[0]), rev, cust, odate, ln["product_id"], ln["quantity"],
-                        ln["line_total"], is_online, delta, max(arrivals) if arrivals else None))
-            ln["emitted_rev"], ln["counted"] = rev, is_online
+            out.append((int(line_key), int(key[0]), rev, cust, odate, product, quantity, total, is_online,
+                        int(is_online) - int(counted), max(arrivals) if arrivals else None))
+            ln[4], ln[5] = rev, is_online
     state.update((has_header, rev, cust, odate, is_online, h_arrival, json.dumps(lines)))
     if out:
         yield pd.DataFrame(out, columns=LINE_VERSION_SCHEMA.names)
@@ -140,6 +152,30 @@ def line_versions(header: DataFrame, detail: DataFrame) -> DataFrame:
     ).withColumn("line_total", F.col("line_total").cast("decimal(20,6)"))
 
 
+def line_header_pairs(header: DataFrame, detail: DataFrame) -> DataFrame:
+    """Every (line, header revision) pair of an order, each emitted once, without Python.
+
+    Repeated deliveries are dropped on both sides by the streaming
+    de-duplication state, and the stream-stream join emits a pair as soon as
+    both of its rows have arrived, so a line waits for its header.  A sink that
+    keeps the highest revision per line gets the line under its order's latest
+    header; a later revision adds a newer version, not a second fact.
+    """
+    lines = detail.select(
+        "sales_order_id", "sales_order_detail_id", "product_id", F.col("order_qty").alias("quantity"),
+        F.col("line_total").cast("decimal(20,6)").alias("line_total"), F.col("modified_date").alias("line_arrival"),
+    ).dropDuplicates(["sales_order_detail_id"])
+    headers = header.select(
+        "sales_order_id", "revision_number", "customer_id", "order_date",
+        F.coalesce(F.col("online_order_flag"), F.lit(False)).alias("online"),
+        F.col("modified_date").alias("header_arrival"),
+    ).dropDuplicates(["sales_order_id", "revision_number"])
+    return lines.join(headers, "sales_order_id").select(
+        "sales_order_detail_id", "sales_order_id", "revision_number", "customer_id", "order_date", "product_id",
+        "quantity", "line_total", "online", F.greatest("line_arrival", "header_arrival").alias("arrived_at"),
+    )
+
+
 def latest_line_versions(versions: DataFrame, order: list[str]) -> DataFrame:
     """The last written version of every line (highest ``order`` tuple)."""
     cols = [c for c in versions.columns if c != "sales_order_detail_id"]

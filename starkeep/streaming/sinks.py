@@ -41,6 +41,9 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
 class FactUpsertSink:
     """Turns line versions into facts, rejects or retractions, keyed to open dimension versions.
 
+    The version of a line with the highest header revision wins, whatever
+    order the versions arrive in.
+
     A version is a fact candidate when its order is online and its customer
     and product are among the given keys.  Candidates with all keys become
     ``fact`` rows, the others ``reject`` rows with a reason; versions that stop
@@ -73,7 +76,7 @@ class FactUpsertSink:
         versions = read_batches(spark, self.root)
         if versions is None:
             return None
-        return latest_line_versions(versions, ["batch_id", "revision_number"])
+        return latest_line_versions(versions, ["revision_number", "batch_id"])
 
 
 class SnapshotSink:
