@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import ts_lit
+from starkeep.operators.joins import join_small
 from starkeep.operators.keys import assign_surrogate_keys, max_key
 from starkeep.specs import DimensionSpec
 
@@ -40,8 +41,11 @@ def expire_members(
         .withColumn("_close", F.lit(True))
     )
     closed_to = ts_lit(as_of - spec.close_offset)
+    # Closes are one row per changed or deleted member, far fewer than the
+    # versions, so they are broadcast when their counted size allows and the
+    # dimension is not shuffled.
     return (
-        dim.join(closes, spec.key, "left")
+        join_small(dim, closes, spec.key, "left")
         .withColumn("valid_to", F.when(F.col("_close"), closed_to).otherwise(F.col("valid_to")))
         .select(*spec.columns)
     )
