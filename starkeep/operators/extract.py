@@ -96,7 +96,8 @@ def extract_sales(
         orders = orders.filter(F.col("order_date") > ts_lit(after))
     if until is not None:
         orders = orders.filter(F.col("order_date") <= ts_lit(until))
-    orders = join_small(orders, customer_keys.select("customer_id").distinct(), "customer_id", "left_semi")
+    orders = join_small(orders, customer_keys.select("customer_id").distinct(), "customer_id", "left_semi",
+                        bound=customer_keys)
     # Lines are clustered on the order id once: the de-duplication (a line
     # always belongs to the same order) and the join with the order-clustered
     # headers then need no further shuffle of the largest table.
@@ -107,7 +108,8 @@ def extract_sales(
         .dropDuplicates(["sales_order_id", "sales_order_detail_id"])
     )
     sales = lines.join(orders, "sales_order_id", "inner")
-    sales = join_small(sales, product_keys.select("product_id").distinct(), "product_id", "left_semi")
+    sales = join_small(sales, product_keys.select("product_id").distinct(), "product_id", "left_semi",
+                       bound=product_keys)
     return sales.select(
         "sales_order_detail_id",
         "customer_id",

@@ -19,13 +19,20 @@ def join_small(
     on: str | list[str] | Column,
     how: str = "inner",
     max_rows: int = BROADCAST_ROW_LIMIT,
+    bound: DataFrame | None = None,
+    small_enough: bool | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when its row count is proven small.
 
     Broadcasting keeps a hot key on the big side (one product on a tenth of all
     order lines, say) from landing in one shuffle partition.  Past the limit the
     join shuffles both sides and adaptive execution splits skewed partitions.
+    ``bound`` is a cheaper frame with at least as many rows as ``small`` (the
+    input of an aggregate, say); counting it proves the size without running
+    the aggregate twice.  A caller that already counted passes ``small_enough``.
     """
-    if fits_broadcast(small, max_rows):
+    if small_enough is None:
+        small_enough = fits_broadcast(small if bound is None else bound, max_rows)
+    if small_enough:
         small = F.broadcast(small)
     return big.join(small, on, how)

@@ -85,6 +85,7 @@ def lookup_key(
     attrs: Mapping[str, str] | None = None,
     current_only: bool = False,
     max_rows: int = BROADCAST_ROW_LIMIT,
+    small_enough: bool | None = None,
 ) -> DataFrame:
     """Swap a business key for a surrogate key.
 
@@ -93,7 +94,8 @@ def lookup_key(
     facts.  A fact whose ``out`` column is already filled keeps its value.
     With ``current_only`` only open versions (valid_to = END) are candidates,
     that is the version current at load time.  ``attrs`` maps output names to
-    dimension columns copied from the matched version.
+    dimension columns copied from the matched version.  ``small_enough``
+    passes a size check the caller already made on ``dim``.
     """
     fact_col, dim_col = on
     attrs = dict(attrs or {})
@@ -104,7 +106,8 @@ def lookup_key(
             F.struct(F.col(key).alias(out), *[F.col(src).alias(dst) for dst, src in attrs.items()])
         ).alias("_lk_v"),
     )
-    joined = join_small(facts, side, F.col(fact_col) == F.col("_lk_bk"), "left", max_rows)
+    joined = join_small(facts, side, F.col(fact_col) == F.col("_lk_bk"), "left", max_rows, bound=dim,
+                        small_enough=small_enough)
     guard = F.when(
         F.col("_lk_n") > 1,
         F.raise_error(F.concat(F.lit(f"ambiguous {dim_col} "), F.col("_lk_bk").cast("string"))),

@@ -13,13 +13,12 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkeep.constants import CALENDAR_END, CALENDAR_START
 from starkeep.operators.calendar import date_dimension
 from starkeep.operators.changes import classify_members
-from starkeep.operators.checks import check_foreign_key, check_not_null, check_primary_key
 from starkeep.operators.extract import (
     cleanse_customers,
     cleanse_products,
@@ -28,6 +27,7 @@ from starkeep.operators.extract import (
     one_row_per_key,
 )
 from starkeep.operators.history import apply_changes
+from starkeep.operators.joins import fits_broadcast, join_small
 from starkeep.operators.keys import assign_surrogate_keys, lookup_date_key, lookup_key
 from starkeep.plans.layout import Layout, completed_loads, read_partitions, write_control_row
 from starkeep.sources.storage import empty_frame, materialize, read_table, try_read_table, write_table
@@ -149,12 +149,17 @@ def resolve_sales_keys(
     products: DataFrame,
     calendar: DataFrame,
     current_only: bool,
+    small: dict[str, bool] | None = None,
 ) -> DataFrame:
-    """Add customer, product and date keys and the first reason a line cannot be keyed."""
+    """Add customer, product and date keys and the first reason a line cannot be keyed.
+
+    ``small`` holds size checks already made: dimension name -> fits a broadcast.
+    """
+    small = small or {}
     keyed = lookup_key(candidates, customers, ("customer_id", "customer_id"), CUSTOMER.key,
-                       "customer_key", current_only=current_only)
+                       "customer_key", current_only=current_only, small_enough=small.get("customer"))
     keyed = lookup_key(keyed, products, ("product_id", "product_id"), PRODUCT.key,
-                       "product_key", current_only=current_only)
+                       "product_key", current_only=current_only, small_enough=small.get("product"))
     keyed = lookup_date_key(keyed, calendar)
     reason = (
         F.when(F.col("customer_key").isNull(), F.lit("customer"))
@@ -165,28 +170,34 @@ def resolve_sales_keys(
 
 
 def fact_violations(facts: DataFrame, customers: DataFrame, products: DataFrame,
-                    calendar: DataFrame, existing_max_id: int = 0) -> DataFrame:
-    """Batch rows that break the fact table's rules, one row per breaking row.
+                    calendar: DataFrame, existing_max_id: int = 0,
+                    small: dict[str, bool] | None = None) -> DataFrame:
+    """Batch rows that break the fact table's rules, each once.
 
     Rules: no NULL key or measure, every key names a dimension row, sales_id
-    unique and above the ids already published.
+    unique and above the ids already published.  All rules are evaluated in
+    one pass: the dimension key sets are joined by counted broadcast where
+    they fit, and repeated ids are counted over a window on sales_id.
     """
-    nulls = check_not_null(facts, list(FACT_REQUIRED), ["sales_order_detail_id"]).select(
-        "sales_order_detail_id"
-    )
-    orphans = [
-        check_foreign_key(facts, "customer_key", customers, CUSTOMER.key),
-        check_foreign_key(facts, "product_key", products, PRODUCT.key),
-        check_foreign_key(facts, "date_id", calendar, "dimension_date_id"),
-    ]
-    repeated = check_primary_key(facts, ["sales_id"])
-    repeated_rows = facts.join(repeated.select("sales_id"), "sales_id", "left_semi")
-    stale = facts.filter(F.col("sales_id") <= F.lit(existing_max_id))
-    bad = nulls
-    for part in [*[o.select("sales_order_detail_id") for o in orphans],
-                 repeated_rows.select("sales_order_detail_id"), stale.select("sales_order_detail_id")]:
-        bad = bad.unionByName(part)
-    return bad.distinct()
+    small = small or {}
+    flagged = facts
+    for fk, dim, key, name in (
+        ("customer_key", customers, CUSTOMER.key, "customer"),
+        ("product_key", products, PRODUCT.key, "product"),
+        ("date_id", calendar, "dimension_date_id", "date"),
+    ):
+        present = dim.select(F.col(key).alias(f"_has_{fk}")).distinct()
+        flagged = join_small(flagged, present, F.col(fk) == F.col(f"_has_{fk}"), "left", bound=dim,
+                             small_enough=small.get(name))
+    flagged = flagged.withColumn("_repeats", F.count(F.lit(1)).over(Window.partitionBy("sales_id")))
+    repeats = F.col("_repeats")
+    broken = F.lit(False)
+    for c in FACT_REQUIRED:
+        broken = broken | F.col(c).isNull()
+    for fk in ("customer_key", "product_key", "date_id"):
+        broken = broken | F.col(f"_has_{fk}").isNull()
+    broken = broken | (repeats > 1) | (F.col("sales_id") <= F.lit(existing_max_id))
+    return flagged.filter(broken).select(*facts.columns)
 
 
 @dataclass
@@ -217,10 +228,10 @@ def load_sales(
     table; with ``"error"`` any such line fails the load before anything is
     written to the fact table.
     """
-    staged = materialize(candidates, layout.stage)
+    # The staging table holds the batch with business and surrogate keys side by side.
+    small = {"customer": fits_broadcast(customers), "product": fits_broadcast(products), "date": True}
     resolved = materialize(
-        resolve_sales_keys(staged, customers, products, calendar, current_only),
-        layout.work(f"resolved-{load_no}"),
+        resolve_sales_keys(candidates, customers, products, calendar, current_only, small), layout.stage
     )
     rejects = resolved.filter(F.col("reason").isNotNull()).select(*REJECT_COLS)
     good = resolved.filter(F.col("reason").isNull())
@@ -232,7 +243,7 @@ def load_sales(
     keyed = assign_surrogate_keys(
         good, "sales_id", ["sales_order_detail_id"], layout.work(f"facts-{load_no}"), start_after=start_after
     ).select(*FACT_SCHEMA.names)
-    violations = fact_violations(keyed, customers, products, calendar, start_after).count()
+    violations = fact_violations(keyed, customers, products, calendar, start_after, small).count()
     if violations:
         raise UnresolvedSalesError(f"load {load_no}: {violations} fact rows break the table rules")
     write_table(keyed, layout.facts(load_no))
