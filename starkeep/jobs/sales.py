@@ -342,8 +342,8 @@ def _in_extract(sales: DataFrame, src) -> DataFrame:
     """Lines whose customer and product are in the extract of their load."""
     cust = src.customer.select(F.col("extract_no").alias("load_no"), "customer_id").distinct()
     prod = src.product.select(F.col("extract_no").alias("load_no"), "product_id").distinct()
-    sales = sales.join(cust, ["load_no", "customer_id"], "left_semi")
-    return join_small(sales, prod, ["load_no", "product_id"], "left_semi")
+    sales = join_small(sales, cust, ["load_no", "customer_id"], "left_semi", bound=src.customer)
+    return join_small(sales, prod, ["load_no", "product_id"], "left_semi", bound=src.product)
 
 
 def late_arriving_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starkeep.functions.columns import fill_text_defaults, ts_lit
 from starkeep.operators.joins import join_small
-from starkeep.sources.tables import arrived_by, extract_rows, online, orders_as_of
+from starkeep.sources.tables import extract_rows, lines_as_of, online, orders_as_of
 
 CUSTOMER_NAME_COLS = ("title", "first_name", "middle_name", "last_name")
 SALES_COLS = ("sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total")
@@ -98,15 +98,11 @@ def extract_sales(
         orders = orders.filter(F.col("order_date") <= ts_lit(until))
     orders = join_small(orders, customer_keys.select("customer_id").distinct(), "customer_id", "left_semi",
                         bound=customer_keys)
-    # Lines are clustered on the order id once: the de-duplication (a line
-    # always belongs to the same order) and the join with the order-clustered
-    # headers then need no further shuffle of the largest table.
-    lines = (
-        arrived_by(detail, as_of)
-        .select("sales_order_detail_id", "sales_order_id", "product_id", "order_qty", "line_total")
-        .repartition("sales_order_id")
-        .dropDuplicates(["sales_order_id", "sales_order_detail_id"])
-    )
+    # Repeated deliveries collapse map-side before the lines are shuffled (a
+    # line may be delivered any number of times); the de-duplicated lines are
+    # then shuffled by order for the join, where adaptive execution can split
+    # an order that holds a large share of all lines.
+    lines = lines_as_of(detail, as_of, cols=("sales_order_id", "product_id", "order_qty", "line_total"))
     sales = lines.join(orders, "sales_order_id", "inner")
     sales = join_small(sales, product_keys.select("product_id").distinct(), "product_id", "left_semi",
                        bound=product_keys)
