@@ -1,6 +1,6 @@
 """Jobs: one function per warehouse query, each taking (spark, source_dir).
 
-``reference_sql()`` returns, for the queries whose result plain SQL can state,
+``expected_sql()`` returns, for the queries whose result plain SQL can state,
 an independent DuckDB formulation over the source tables (registered as views
 under their table names).  The tests compare each job with it.
 """
@@ -16,10 +16,10 @@ _SQL_DIR = Path(__file__).with_name("sql")
 ESTIMATES = {"approx_distinct_buyers_per_month": ("buyers_estimate", 0.02)}
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
 
 
-def exact_reference_sql() -> dict[str, str]:
+def exact_expected_sql() -> dict[str, str]:
     """Reference SQL of the jobs whose result it states exactly."""
-    return {k: v for k, v in reference_sql().items() if k not in ESTIMATES}
+    return {k: v for k, v in expected_sql().items() if k not in ESTIMATES}

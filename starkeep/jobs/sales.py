@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starkeep.functions.columns import end_lit, narrow_types, ts_lit
+from starkeep.constants import CALENDAR_END, CALENDAR_START
+from starkeep.functions.columns import narrow_types, ts_lit
 from starkeep.jobs import common
 from starkeep.operators.extract import extract_sales
 from starkeep.operators.extract import filter_online_orders as online_orders
@@ -29,8 +30,8 @@ from starkeep.plans.loads import (
     sales_candidates,
 )
 from starkeep.plans.plain import load_plain_star as plain_star
-from starkeep.sources.storage import append_table, new_work_folder, read_table, stage_rows
-from starkeep.sources.tables import extract_rows, lines_as_of, online, orders_as_of
+from starkeep.sources.storage import append_table, new_work_folder, stage_rows
+from starkeep.sources.tables import extract_rows, online, orders_as_of
 from starkeep.specs import CUSTOMER, PRODUCT
 
 SALES_LINE = ["sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total"]
@@ -116,18 +117,12 @@ def stage_sales_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 def lookup_date_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar key of each online line's order day."""
     root = new_work_folder(spark, "calendar")
-    calendar = ensure_calendar(spark, Layout(root), *_calendar_range())
+    calendar = ensure_calendar(spark, Layout(root), CALENDAR_START, CALENDAR_END)
     return date_key_of(_online_sales(spark, source_dir), calendar).select(
         "sales_order_detail_id", "order_date", "date_id"
     )
 
 
-def _calendar_range():
-    from starkeep.constants import CALENDAR_END, CALENDAR_START
-
-    return CALENDAR_START, CALENDAR_END
-
-
 def lookup_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product key of each online line in the initial product dimension, ignoring validity."""
     dim = common.dimension_after(spark, source_dir, PRODUCT, 0)

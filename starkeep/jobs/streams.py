@@ -114,7 +114,6 @@ class _HoldingFacts:
         self.customers = customers
         self.products = products
         self.calendar = calendar
-        self.step = 0
 
     def _held(self) -> DataFrame | None:
         held = read_batches(self.spark, os.path.join(self.root, "held"))

@@ -12,7 +12,6 @@ from starkeep.operators.joins import join_small
 from starkeep.sources.tables import extract_rows, lines_as_of, online, orders_as_of
 
 CUSTOMER_NAME_COLS = ("title", "first_name", "middle_name", "last_name")
-SALES_COLS = ("sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total")
 
 
 def extract_products(product: DataFrame, extract_no: int | None = None) -> DataFrame:

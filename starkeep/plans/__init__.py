@@ -1 +1,8 @@
-"""plans"""
+"""End-to-end loads that read sources and write warehouse tables.
+
+- ``loads``: the versioned star: initial load, dimension refreshes, incremental sales loads and the
+  restartable cycle
+- ``plain``: the star without history
+- ``merge``: a stored type-2 dimension table updated in place, one merge per extract
+- ``layout``: folder layout and the load-control table
+"""

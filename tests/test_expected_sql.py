@@ -1,8 +1,8 @@
-"""Each job that has reference SQL returns exactly what the SQL returns in DuckDB."""
+"""Each job that has expected-result SQL returns exactly what the SQL returns in DuckDB."""
 
 import pytest
 
-from starkeep.jobs import ESTIMATES, dimensions, quality, reference_sql, reports, sales, streams
+from starkeep.jobs import ESTIMATES, dimensions, quality, expected_sql, reports, sales, streams
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_dir
 
@@ -10,20 +10,20 @@ JOBS = {
     name: fn
     for module in (dimensions, quality, reports, sales, streams)
     for name, fn in vars(module).items()
-    if name in reference_sql() and getattr(fn, "__module__", None) == module.__name__
+    if name in expected_sql() and getattr(fn, "__module__", None) == module.__name__
 }
 
 
-def test_every_reference_sql_has_a_job():
-    assert sorted(JOBS) == sorted(reference_sql())
+def test_every_expected_sql_has_a_job():
+    assert sorted(JOBS) == sorted(expected_sql())
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_job_matches_reference_sql(spark, name, scale):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_job_matches_expected_sql(spark, name, scale):
     source = data_dir(scale)
     df = JOBS[name](spark, source)
-    expected = duck_rows(reference_sql()[name], source, df.columns)
+    expected = duck_rows(expected_sql()[name], source, df.columns)
     if name in ESTIMATES:
         column, tolerance = ESTIMATES[name]
         assert_close_estimates(df, expected, column, tolerance)

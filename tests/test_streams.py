@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from starkeep.jobs import reference_sql, streams
+from starkeep.jobs import expected_sql, streams
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_dir
 
@@ -33,13 +33,13 @@ def split_feed(tmp_path_factory):
 
 def test_facts_stream_over_two_deliveries_equals_the_batch_result(spark, split_feed):
     df = streams.stream_order_lines_to_facts(spark, split_feed)
-    expected = duck_rows(reference_sql()["stream_order_lines_to_facts"], data_dir("sf0.01"), df.columns)
+    expected = duck_rows(expected_sql()["stream_order_lines_to_facts"], data_dir("sf0.01"), df.columns)
     assert_same_rows(df, expected)
 
 
 def test_top_sellers_stream_over_two_deliveries_equals_the_batch_result(spark, split_feed):
     df = streams.stream_top_sellers(spark, split_feed)
-    expected = duck_rows(reference_sql()["stream_top_sellers"], data_dir("sf0.01"), df.columns)
+    expected = duck_rows(expected_sql()["stream_top_sellers"], data_dir("sf0.01"), df.columns)
     assert_same_rows(df, expected)
 
 
