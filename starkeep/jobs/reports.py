@@ -14,6 +14,7 @@ from starkeep.functions.columns import end_lit
 from starkeep.jobs import common
 from starkeep.jobs.sales import _plain
 from starkeep.operators.joins import join_small
+from starkeep.operators.keys import rows_with_keys
 from starkeep.operators.reports import count_by_group, rank_by_count, top_sellers as rank_versions
 from starkeep.sources.tables import lines_as_of, online, orders_as_of
 from starkeep.specs import PRODUCT
@@ -89,8 +90,7 @@ def sales_of_changed_products(spark: SparkSession, source_dir: str) -> DataFrame
         F.col(PRODUCT.key).alias("product_key"), F.col("product_id").alias("_version_product"),
         F.col("name").alias("product_name"))
     facts = join_small(wh.facts(), versions, "product_key", "inner")
-    facts = join_small(facts, changed.withColumnRenamed("product_id", "_version_product"),
-                       "_version_product", "left_semi")
+    facts = rows_with_keys(facts, changed.withColumnRenamed("product_id", "_version_product"), "_version_product")
     return facts.select("sales_order_detail_id", "load_no",
                         F.col("_version_product").alias("product_id"), "product_name")
 

@@ -19,20 +19,21 @@ from starkeep.jobs import common
 from starkeep.operators.extract import extract_sales
 from starkeep.operators.extract import filter_online_orders as online_orders
 from starkeep.operators.joins import join_small
-from starkeep.operators.keys import assign_surrogate_keys, lookup_date_key as date_key_of, lookup_key
+from starkeep.operators.keys import assign_surrogate_keys, lookup_date_key as date_key_of, lookup_key, star_join
 from starkeep.plans.layout import Layout
 from starkeep.plans.loads import (
     customer_accounts,
     ensure_calendar,
     fact_violations,
+    load_versioned_star as initial_load,
     resolve_sales_keys,
     run_warehouse_cycle as run_cycle,
     sales_candidates,
 )
 from starkeep.plans.plain import load_plain_star as plain_star
-from starkeep.sources.storage import append_table, new_work_folder, stage_rows
+from starkeep.sources.storage import conform_schema, new_work_folder, publish_rows, stage_rows
 from starkeep.sources.tables import extract_rows, online, orders_as_of
-from starkeep.specs import CUSTOMER, PRODUCT
+from starkeep.specs import CUSTOMER, FACT_SCHEMA, PRODUCT
 
 SALES_LINE = ["sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total"]
 
@@ -201,8 +202,7 @@ def _facts_view(wh_facts: DataFrame, customers: DataFrame, products: DataFrame,
 
 def load_versioned_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Initial load from extract 0: dimensions, calendar, facts, rejects, then the mark."""
-    wh = run_cycle(spark, common.sources(spark, source_dir), common.warehouse_root(spark, source_dir),
-                   last_load=0)
+    wh = initial_load(spark, common.sources(spark, source_dir), common.warehouse_root(spark, source_dir))
     return wh.facts().filter(F.col("load_no") == 0).select(
         "sales_order_detail_id", "sales_id", "customer_key", "product_key", "date_id",
         "customer_id", "product_id", "quantity", "line_total",
@@ -269,8 +269,8 @@ def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     d = star.calendar.select(F.col("dimension_date_id").alias("_dk"), F.col("date").alias("calendar_date"),
                              "month_name")
     out = join_small(star.facts, p, F.col("product_key") == F.col("_pk"), "inner")
-    out = out.join(c, F.col("customer_key") == F.col("_ck"), "inner")
-    out = out.join(F.broadcast(d), F.col("date_id") == F.col("_dk"), "inner")
+    out = star_join(out, c, "customer_key", "_ck")
+    out = star_join(out, F.broadcast(d), "date_id", "_dk")
     return out.select("sales_order_detail_id", "first_name", "last_name", "product_name", "calendar_date",
                       "month_name", "quantity", "line_total")
 
@@ -411,13 +411,13 @@ def publish_checked_rows(spark: SparkSession, source_dir: str) -> DataFrame:
                                       current_only=True)
         batch = assign_surrogate_keys(resolved, "sales_id", ["sales_order_detail_id"],
                                       new_work_folder(spark, f"publish-keys-{k}"), start_after=start_after)
-        failing = fact_violations(batch, customers, products, calendar, start_after).count()
-        appended = 0
-        if failing == 0:
-            append_table(batch.drop("reason"), target)
-            appended = batch.count()
-            start_after += appended
-        rows.append((k, failing == 0, appended, failing))
+        published, failing = publish_rows(
+            conform_schema(batch, FACT_SCHEMA), target,
+            fact_violations(batch, customers, products, calendar, start_after), mode="append",
+        )
+        appended = batch.count() if published else 0
+        start_after += appended
+        rows.append((k, published, appended, failing))
     schema = T.StructType([
         T.StructField("load_no", T.IntegerType()), T.StructField("published", T.BooleanType()),
         T.StructField("rows_appended", T.LongType()), T.StructField("failing_rows", T.LongType()),

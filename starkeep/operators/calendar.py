@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starkeep.constants import BROADCAST_ROW_LIMIT
 from starkeep.functions.columns import date_lit, date_names
 
 CALENDAR_SCHEMA = T.StructType(
@@ -25,9 +26,12 @@ def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFra
 
     The key is the day's serial number counted from ``start`` (``start`` = 1),
     so extending ``end`` later keeps every existing key.  A start after the end
-    gives no rows.
+    gives no rows.  The row count is the number of days, which is kept below
+    the broadcast limit, so joins may broadcast a calendar without counting it.
     """
     days = (end - start).days + 1
+    if days > BROADCAST_ROW_LIMIT:
+        raise ValueError(f"a calendar of {days} days is longer than {BROADCAST_ROW_LIMIT} days")
     if days <= 0:
         return spark.createDataFrame([], CALENDAR_SCHEMA)
     serial = spark.range(0, days)

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.columns import ts_lit
+from starkeep.functions.columns import ts_lit, update_where
 from starkeep.operators.joins import join_small
 from starkeep.operators.keys import assign_surrogate_keys, max_key
 from starkeep.specs import DimensionSpec
@@ -44,11 +44,8 @@ def expire_members(
     # Closes are one row per changed or deleted member, far fewer than the
     # versions, so they are broadcast when their counted size allows and the
     # dimension is not shuffled.
-    return (
-        join_small(dim, closes, spec.key, "left")
-        .withColumn("valid_to", F.when(F.col("_close"), closed_to).otherwise(F.col("valid_to")))
-        .select(*spec.columns)
-    )
+    joined = join_small(dim, closes, spec.key, "left")
+    return update_where(joined, F.col("_close"), {"valid_to": closed_to}).select(*spec.columns)
 
 
 def new_version_rows(classified: DataFrame, spec: DimensionSpec,

@@ -143,5 +143,8 @@ def star_join(facts: DataFrame, dim: DataFrame, fk: str, key: str, how: str = "i
 
 
 def rows_with_keys(df: DataFrame, keys: DataFrame, on: str | list[str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys``, never multiplied (a semi join)."""
-    return df.join(keys, on, "left_semi")
+    """Rows of ``df`` whose key occurs in ``keys``, never multiplied (a semi join).
+
+    ``keys`` is broadcast when its counted size allows.
+    """
+    return join_small(df, keys, on, "left_semi")

@@ -30,7 +30,15 @@ from starkeep.operators.history import apply_changes
 from starkeep.operators.joins import fits_broadcast, join_small
 from starkeep.operators.keys import assign_surrogate_keys, lookup_date_key, lookup_key
 from starkeep.plans.layout import Layout, completed_loads, read_partitions, write_control_row
-from starkeep.sources.storage import empty_frame, materialize, read_table, try_read_table, write_table
+from starkeep.sources.storage import (
+    conform_schema,
+    empty_frame,
+    materialize,
+    publish_rows,
+    read_table,
+    try_read_table,
+    write_table,
+)
 from starkeep.sources.tables import Sources, extract_rows
 from starkeep.specs import CUSTOMER, FACT_REQUIRED, FACT_SCHEMA, PRODUCT, DimensionSpec
 
@@ -108,7 +116,7 @@ def refresh_dimension(
     classified = materialize(classified, layout.changes(spec, extract_no))
     work = layout.work(f"{spec.table}-{extract_no}")
     nxt = apply_changes(previous, classified, spec, as_of, work)
-    write_table(nxt, layout.dimension(spec, extract_no))
+    write_table(conform_schema(nxt, spec.schema), layout.dimension(spec, extract_no))
     return read_table(spark, layout.dimension(spec, extract_no))
 
 
@@ -243,10 +251,10 @@ def load_sales(
     keyed = assign_surrogate_keys(
         good, "sales_id", ["sales_order_detail_id"], layout.work(f"facts-{load_no}"), start_after=start_after
     ).select(*FACT_SCHEMA.names)
-    violations = fact_violations(keyed, customers, products, calendar, start_after, small).count()
-    if violations:
-        raise UnresolvedSalesError(f"load {load_no}: {violations} fact rows break the table rules")
-    write_table(keyed, layout.facts(load_no))
+    violations = fact_violations(keyed, customers, products, calendar, start_after, small)
+    published, failing = publish_rows(conform_schema(keyed, FACT_SCHEMA), layout.facts(load_no), violations)
+    if not published:
+        raise UnresolvedSalesError(f"load {load_no}: {failing} fact rows break the table rules")
     written = read_table(spark, layout.facts(load_no))
     stats = written.agg(F.count(F.lit(1)).alias("n"), F.max("sales_id").alias("m")).first()
     n_loaded = int(stats["n"])
@@ -292,6 +300,69 @@ class Warehouse:
 StepHook = Callable[[int, str], None]
 
 
+def refresh_product_dimension(spark: SparkSession, sources: Sources, root: str, extract_no: int,
+                              as_of: dt.datetime) -> DataFrame:
+    """Apply product extract ``extract_no`` to the previous snapshot and write the next one."""
+    source, present = dimension_inputs(sources, PRODUCT, extract_no)
+    return refresh_dimension(spark, Layout(root), PRODUCT, extract_no, source, present, as_of)
+
+
+def refresh_customer_dimension(spark: SparkSession, sources: Sources, root: str, extract_no: int,
+                               as_of: dt.datetime) -> DataFrame:
+    """Apply customer extract ``extract_no`` to the previous snapshot and write the next one.
+
+    A customer whose account is still in the extract but whose person row is
+    missing keeps its versions; only a missing account closes it.
+    """
+    source, present = dimension_inputs(sources, CUSTOMER, extract_no)
+    return refresh_dimension(spark, Layout(root), CUSTOMER, extract_no, source, present, as_of)
+
+
+def load_sales_increment(
+    spark: SparkSession,
+    sources: Sources,
+    root: str,
+    load_no: int,
+    as_of: dt.datetime,
+    calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+    on_unresolved: str = "reject",
+    on_step: StepHook | None = None,
+) -> LoadResult:
+    """Load ``load_no``: sales after the previous load's mark up to ``as_of``, then its control row.
+
+    Load 0 is the initial load (everything up to ``as_of``, keys by business
+    key); later loads key to the open versions of the dimension snapshots of
+    the same extract, which must already be written.  A load that already has
+    its control row is not redone.
+    """
+    layout = Layout(root)
+    done = completed_loads(spark, layout)
+    if load_no in done:
+        row = done[load_no]
+        return LoadResult(load_no, int(row["loaded_lines"]), int(row["rejected_lines"]), int(row["max_sales_id"]))
+    previous = done.get(load_no - 1)
+    if load_no > 0 and previous is None:
+        raise RuntimeError(f"load {load_no} needs load {load_no - 1} to be complete")
+    result = load_sales(
+        spark,
+        layout,
+        load_no,
+        sales_candidates(sources, load_no, as_of, previous["mark"] if previous else None),
+        read_table(spark, layout.dimension(CUSTOMER, load_no)),
+        read_table(spark, layout.dimension(PRODUCT, load_no)),
+        ensure_calendar(spark, layout, *calendar_range),
+        current_only=load_no > 0,
+        start_after=int(previous["max_sales_id"]) if previous else 0,
+        on_unresolved=on_unresolved,
+    )
+    if on_step:
+        on_step(load_no, "facts")
+    write_control_row(spark, layout, load_no, as_of, result.loaded, result.rejected, result.max_sales_id)
+    if on_step:
+        on_step(load_no, "control")
+    return result
+
+
 def run_warehouse_cycle(
     spark: SparkSession,
     sources: Sources,
@@ -306,43 +377,27 @@ def run_warehouse_cycle(
     Loads that already have a control row are skipped; an interrupted load
     is redone whole.  ``on_step(load_no, step)`` is called after each step.
     """
-    layout = Layout(root)
     schedule = sources.schedule()
     last = max(schedule) if last_load is None else last_load
-    done = completed_loads(spark, layout)
-    calendar = ensure_calendar(spark, layout, *calendar_range)
+    done = completed_loads(spark, Layout(root))
     for k in range(0, last + 1):
         if k in done:
             continue
-        as_of = schedule[k]
-        dims = {}
-        for spec in (PRODUCT, CUSTOMER):
-            source, present = dimension_inputs(sources, spec, k)
-            dims[spec.name] = refresh_dimension(spark, layout, spec, k, source, present, as_of)
-            if on_step:
-                on_step(k, spec.name)
-        previous = done.get(k - 1)
-        mark = previous["mark"] if previous else None
-        start_after = int(previous["max_sales_id"]) if previous else 0
-        result = load_sales(
-            spark,
-            layout,
-            k,
-            sales_candidates(sources, k, as_of, mark),
-            dims["customer"],
-            dims["product"],
-            calendar,
-            current_only=k > 0,
-            start_after=start_after,
-            on_unresolved=on_unresolved,
-        )
+        refresh_product_dimension(spark, sources, root, k, schedule[k])
         if on_step:
-            on_step(k, "facts")
-        write_control_row(spark, layout, k, as_of, result.loaded, result.rejected, result.max_sales_id)
-        done = completed_loads(spark, layout)
+            on_step(k, "product")
+        refresh_customer_dimension(spark, sources, root, k, schedule[k])
         if on_step:
-            on_step(k, "control")
-    return Warehouse(spark, layout, done)
+            on_step(k, "customer")
+        load_sales_increment(spark, sources, root, k, schedule[k], calendar_range, on_unresolved, on_step)
+    return open_warehouse(spark, root)
+
+
+def load_versioned_star(spark: SparkSession, sources: Sources, root: str,
+                        calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
+                        on_unresolved: str = "reject") -> Warehouse:
+    """Initial load from extract 0: both dimensions, the calendar, facts, rejects, then the mark."""
+    return run_warehouse_cycle(spark, sources, root, calendar_range, last_load=0, on_unresolved=on_unresolved)
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:

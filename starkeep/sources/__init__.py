@@ -3,9 +3,11 @@ as it stood at a given time, and the Parquet tables the warehouse writes."""
 
 from starkeep.sources.storage import (
     append_table,
+    conform_schema,
     empty_frame,
     materialize,
     new_work_folder,
+    publish_rows,
     read_table,
     shared_folder,
     stage_rows,
@@ -27,6 +29,7 @@ __all__ = [
     "SOURCE_SCHEMAS",
     "Sources",
     "append_table",
+    "conform_schema",
     "arrived_by",
     "empty_frame",
     "extract_rows",
@@ -34,6 +37,7 @@ __all__ = [
     "materialize",
     "new_work_folder",
     "online",
+    "publish_rows",
     "orders_as_of",
     "read_source",
     "read_table",

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -93,3 +94,29 @@ def stage_rows(df: DataFrame, path: str) -> DataFrame:
 
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
+
+
+def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Shape rows to a declared table: its columns, by name and in its order, cast to its types.
+
+    Declared columns the frame lacks become NULL; extra columns are dropped.
+    """
+    cols = [
+        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
+
+
+def publish_rows(df: DataFrame, path: str, violations: DataFrame, mode: str = "overwrite") -> tuple[bool, int]:
+    """Write ``df`` to ``path`` only if ``violations`` (its rule-breaking rows) is empty.
+
+    Returns (published, number of rule-breaking rows).  With ``mode="overwrite"``
+    the path is the batch's own partition, so a retry replaces a failed attempt;
+    ``mode="append"`` adds to a shared table folder.
+    """
+    failing = violations.count()
+    if failing:
+        return False, failing
+    df.write.mode(mode).parquet(path)
+    return True, 0
