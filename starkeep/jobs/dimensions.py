@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import end_lit, ts_lit
+from starkeep.functions.text import nfc
 from starkeep.jobs import common
 from starkeep.operators.changes import key_difference as keys_only_in
 from starkeep.operators.changes import row_difference as rows_only_in
@@ -274,3 +275,43 @@ def merge_product_dimension_table(spark: SparkSession, source_dir: str) -> DataF
         for _attempt in range(2):
             table.merge(k, product_source(src, k), sched[k])
     return table.read()
+
+
+CHANGE_KINDS = ("case_only", "trailing_space_only", "unicode_form_only", "other")
+
+
+def name_change_kinds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members re-versioned by each refresh, by kind of change.
+
+    A change is ``case_only`` when every changed column differs only in
+    letter case, ``trailing_space_only`` when only in trailing spaces,
+    ``unicode_form_only`` when the values are equal after Unicode NFC
+    normalization, else ``other``.  Shows how many versions come from cosmetic
+    edits in the source.  Only changed members are normalized, and the
+    normalization runs Arrow-batched.
+    """
+    last = _last(spark, source_dir)
+    parts = []
+    for spec in (CUSTOMER, PRODUCT):
+        for k in range(1, last + 1):
+            changed = _changes(spark, source_dir, spec, k).filter(F.col("change_class") == "changed")
+            tests = {
+                "case_only": lambda c: F.lower(c),
+                "trailing_space_only": lambda c: F.rtrim(c),
+                "unicode_form_only": lambda c: nfc(c),
+            }
+            kind = F.lit("other")
+            for name in reversed(list(tests)):
+                same = F.lit(True)
+                for col in spec.tracked:
+                    old, new = F.col(f"old_{col}"), F.col(col)
+                    same = same & (old.eqNullSafe(new) | tests[name](old).eqNullSafe(tests[name](new)))
+                kind = F.when(same, F.lit(name)).otherwise(kind)
+            parts.append(changed.select(
+                F.lit(spec.name).alias("dimension"), F.lit(k).cast("int").alias("extract_no"),
+                kind.alias("change_kind")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.groupBy("dimension", "extract_no", "change_kind").agg(
+        F.count(F.lit(1)).cast("long").alias("members"))
