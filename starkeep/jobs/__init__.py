@@ -17,6 +17,7 @@ ESTIMATES = {"approx_distinct_buyers_per_month": ("buyers_estimate", 0.02)}
 
 
 def expected_sql() -> dict[str, str]:
+    """Query name -> DuckDB SQL stating its expected result."""
     return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
 
 

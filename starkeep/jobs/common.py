@@ -11,19 +11,23 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.plans.layout import Layout
-from starkeep.plans.loads import Warehouse, build_dimension_history, run_warehouse_cycle
+from starkeep.plans.loads import Warehouse, build_dimension_history, load_versioned_star, run_warehouse_cycle
 from starkeep.sources.storage import shared_folder
 from starkeep.sources.tables import Sources
 from starkeep.specs import DimensionSpec
 
 _SCHEDULES: dict[tuple[str, str], dict[int, dt.datetime]] = {}
+# Jobs of one application share a warehouse folder; one builder at a time.
+_BUILD = threading.RLock()
 
 
 def sources(spark: SparkSession, source_dir: str) -> Sources:
+    """The source tables of ``source_dir`` with their declared schemas."""
     return Sources(spark, source_dir)
 
 
@@ -36,18 +40,31 @@ def schedule(spark: SparkSession, source_dir: str) -> dict[int, dt.datetime]:
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
+    """The warehouse folder of this application and source, below the shared folder."""
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
     app = spark.sparkContext.applicationId
     return os.path.join(shared_folder(spark), "starkeep", f"warehouse-{app}-{digest}")
 
 
+def initial_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse after the initial load only (or more, if later loads already ran)."""
+    with _BUILD:
+        return load_versioned_star(spark, sources(spark, source_dir), warehouse_root(spark, source_dir))
+
+
 def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     """The warehouse after the full cycle (initial load plus every extract)."""
-    return run_warehouse_cycle(spark, sources(spark, source_dir), warehouse_root(spark, source_dir))
+    with _BUILD:
+        return run_warehouse_cycle(spark, sources(spark, source_dir), warehouse_root(spark, source_dir))
 
 
 def dimension_after(spark: SparkSession, source_dir: str, spec: DimensionSpec, extract_no: int) -> DataFrame:
     """The dimension snapshot after applying extracts 0..extract_no."""
+    with _BUILD:
+        return _history(spark, source_dir, spec, extract_no)
+
+
+def _history(spark: SparkSession, source_dir: str, spec: DimensionSpec, extract_no: int) -> DataFrame:
     return build_dimension_history(
         spark,
         sources(spark, source_dir),
@@ -59,4 +76,5 @@ def dimension_after(spark: SparkSession, source_dir: str, spec: DimensionSpec, e
 
 
 def last_extract(spark: SparkSession, source_dir: str) -> int:
+    """Number of the latest extract."""
     return max(schedule(spark, source_dir))

@@ -96,6 +96,7 @@ def row_difference(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def detect_new_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products of the latest extract that no earlier extract had, with their first validity."""
     c = _changes(spark, source_dir, PRODUCT, _last(spark, source_dir))
     return c.filter(F.col("change_class") == "new").select(
         "product_id", "name", F.col("new_valid_from").alias("valid_from"), F.col("new_valid_to").alias("valid_to")
@@ -103,11 +104,13 @@ def detect_new_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def detect_deleted_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose open latest version has no row in the latest extract."""
     c = _changes(spark, source_dir, PRODUCT, _last(spark, source_dir))
     return c.filter(F.col("change_class") == "deleted").select("product_id", F.col("old_name").alias("name"))
 
 
 def detect_changed_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known products whose cleansed name differs exactly from their latest version's."""
     c = _changes(spark, source_dir, PRODUCT, _last(spark, source_dir))
     return c.filter(F.col("change_class") == "changed").select(
         "product_id", "old_name", F.col("name").alias("new_name")
@@ -115,16 +118,19 @@ def detect_changed_products(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def detect_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers with a person in the latest extract that the dimension has never seen."""
     c = _changes(spark, source_dir, CUSTOMER, _last(spark, source_dir))
     return c.filter(F.col("change_class") == "new").select(*CUSTOMER_NAMES)
 
 
 def detect_deleted_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose open latest version has no account in the latest extract."""
     c = _changes(spark, source_dir, CUSTOMER, _last(spark, source_dir))
     return c.filter(F.col("change_class") == "deleted").select("customer_id")
 
 
 def detect_changed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Known customers whose cleansed name parts differ exactly from their latest version's."""
     c = _changes(spark, source_dir, CUSTOMER, _last(spark, source_dir))
     return c.filter(F.col("change_class") == "changed").select(*CUSTOMER_NAMES)
 

@@ -25,7 +25,6 @@ from starkeep.plans.loads import (
     customer_accounts,
     ensure_calendar,
     fact_violations,
-    load_versioned_star as initial_load,
     resolve_sales_keys,
     run_warehouse_cycle as run_cycle,
     sales_candidates,
@@ -202,7 +201,7 @@ def _facts_view(wh_facts: DataFrame, customers: DataFrame, products: DataFrame,
 
 def load_versioned_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Initial load from extract 0: dimensions, calendar, facts, rejects, then the mark."""
-    wh = initial_load(spark, common.sources(spark, source_dir), common.warehouse_root(spark, source_dir))
+    wh = common.initial_warehouse(spark, source_dir)
     return wh.facts().filter(F.col("load_no") == 0).select(
         "sales_order_detail_id", "sales_id", "customer_key", "product_key", "date_id",
         "customer_id", "product_id", "quantity", "line_total",
