@@ -104,3 +104,13 @@ def test_error_mode_writes_no_facts(spark, scratch):
     with pytest.raises(UnresolvedSalesError):
         run_warehouse_cycle(spark, sources, scratch, on_unresolved="error")
     assert not os.path.exists(os.path.join(scratch.replace("file:", ""), "load_control", "load_no=0"))
+
+
+def test_results_do_not_depend_on_the_partition_count(spark, scratch, uninterrupted):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        other = cycle_view(run_warehouse_cycle(spark, Sources(spark, data_dir("sf0.001")), scratch))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert other == uninterrupted
