@@ -126,10 +126,13 @@ class _HoldingFacts:
         held = read_batches(self.spark, os.path.join(self.root, "held"))
         return 0 if held is None else int(held.agg(F.max("step")).first()[0]) + 1
 
-    def resolve(self, lines: DataFrame, trigger: str) -> None:
+    def resolve(self, lines: DataFrame | None, trigger: str) -> None:
+        """Key ``lines`` together with the held ones; write what resolves, hold the rest."""
         step = self._next_step()
         pending = self._held()
-        if pending is not None:
+        if lines is None:
+            lines = pending
+        elif pending is not None:
             lines = lines.unionByName(pending)
         lines = lines.dropDuplicates(["sales_order_detail_id"])
         cust = latest_versions(self.customers.read(), CUSTOMER).select(
@@ -155,9 +158,9 @@ class _HoldingFacts:
         self.resolve(online, "line")
 
     def release(self) -> None:
-        pending = self._held()
-        if pending is not None:
-            self.resolve(pending.limit(0), "dimension")
+        """Re-try the held lines after a dimension changed."""
+        if self._held() is not None:
+            self.resolve(None, "dimension")
 
 
 def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: str) -> DataFrame:
