@@ -19,7 +19,13 @@ from starkeep.jobs import common
 from starkeep.operators.extract import extract_sales
 from starkeep.operators.extract import filter_online_orders as online_orders
 from starkeep.operators.joins import join_small
-from starkeep.operators.keys import assign_surrogate_keys, lookup_date_key as date_key_of, lookup_key, star_join
+from starkeep.operators.keys import (
+    assign_surrogate_keys,
+    lookup_date_key as date_key_of,
+    lookup_key,
+    rows_with_keys,
+    star_join,
+)
 from starkeep.plans.layout import Layout
 from starkeep.plans.loads import (
     customer_accounts,
@@ -31,7 +37,7 @@ from starkeep.plans.loads import (
 )
 from starkeep.plans.plain import load_plain_star as plain_star
 from starkeep.sources.storage import conform_schema, new_work_folder, publish_rows, stage_rows
-from starkeep.sources.tables import extract_rows, online, orders_as_of
+from starkeep.sources.tables import extract_rows, lines_as_of, online, orders_as_of
 from starkeep.specs import CUSTOMER, FACT_SCHEMA, PRODUCT
 
 SALES_LINE = ["sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total"]
@@ -422,3 +428,43 @@ def publish_checked_rows(spark: SparkSession, source_dir: str) -> DataFrame:
         T.StructField("rows_appended", T.LongType()), T.StructField("failing_rows", T.LongType()),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+def backfill_late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the late-arriving online lines that no regular load picked up, as one correction batch.
+
+    The lines of ``late_arriving_sales`` are keyed like an incremental load
+    after the last refresh (open versions, calendar day), get sales ids above
+    every id of the warehouse, and are written with their rejects to a
+    correction table of their own; the warehouse's loads stay as they are.
+    Output: every late line once, ``loaded`` with its keys or ``rejected``
+    with the missing key.
+    """
+    wh = common.warehouse(spark, source_dir)
+    src = common.sources(spark, source_dir)
+    late = late_arriving_sales(spark, source_dir).select("sales_order_detail_id", "load_no")
+    lines = lines_as_of(src.detail, cols=("sales_order_id", "order_qty", "line_total", "product_id"))
+    orders = orders_as_of(src.header)
+    batch = rows_with_keys(lines, late.select("sales_order_detail_id"), "sales_order_detail_id")
+    batch = batch.join(orders, "sales_order_id").join(late, "sales_order_detail_id").select(
+        "sales_order_detail_id", "load_no", "customer_id", "product_id", "order_date",
+        F.col("order_qty").alias("quantity"), F.col("line_total").cast("decimal(20,6)").alias("line_total"),
+    )
+    customers, products = wh.dimension(CUSTOMER), wh.dimension(PRODUCT)
+    root = new_work_folder(spark, "backfill")
+    resolved = stage_rows(resolve_sales_keys(batch, customers, products, wh.calendar(), current_only=True),
+                          os.path.join(root, "stage_f_sales"))
+    start_after = max(int(row["max_sales_id"]) for row in wh.loads.values())
+    keyed = assign_surrogate_keys(resolved.filter(F.col("reason").isNull()), "sales_id",
+                                  ["sales_order_detail_id"], os.path.join(root, "keys"), start_after=start_after)
+    published, failing = publish_rows(
+        conform_schema(keyed, FACT_SCHEMA), os.path.join(root, "f_sales_corrections"),
+        fact_violations(keyed, customers, products, wh.calendar(), start_after),
+    )
+    if not published:
+        raise RuntimeError(f"backfill: {failing} rows break the fact table's rules")
+    rejected = resolved.filter(F.col("reason").isNotNull()).withColumn("sales_id", F.lit(None).cast("long"))
+    cols = ["sales_order_detail_id", "load_no", "sales_id", "customer_key", "product_key", "date_id",
+            "customer_id", "product_id", "quantity", "line_total"]
+    return keyed.select(*cols, F.lit("loaded").alias("status"), F.lit(None).cast("string").alias("reason")) \
+        .unionByName(rejected.select(*cols, F.lit("rejected").alias("status"), "reason"))
