@@ -24,7 +24,7 @@ from starkeep.plans.merge import MergedDimensionTable
 from starkeep.sources.storage import new_work_folder, write_table
 from starkeep.sources.tables import extract_rows, stream_source
 from starkeep.specs import CUSTOMER, PRODUCT
-from starkeep.streaming.orders import latest_line_versions, line_header_pairs, line_versions
+from starkeep.streaming.orders import latest_line_versions, line_header_pairs, product_line_deltas
 from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, SnapshotSink, read_batches
 
 RESTARTS = 2
@@ -41,10 +41,10 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None
     query.awaitTermination()
 
 
-def _order_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Line versions with +1/-1 online deltas (per-order state)."""
-    return line_versions(stream_source(spark, source_dir, "order_header"),
-                         stream_source(spark, source_dir, "order_detail"))
+def _product_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Changes of each product's count of online lines (per-order state)."""
+    return product_line_deltas(stream_source(spark, source_dir, "order_header"),
+                               stream_source(spark, source_dir, "order_detail"))
 
 
 def _order_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,8 +83,8 @@ def stream_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     keys = extract_rows(common.sources(spark, source_dir).product, last).select("product_id").distinct()
     sink = SnapshotSink(os.path.join(root, "counts"))
     for _ in range(RESTARTS):
-        versions = _order_stream(spark, source_dir).join(keys, "product_id", "left_semi")
-        counts = versions.groupBy("product_id").agg(F.sum("delta").cast("long").alias("lines"))
+        deltas = _product_deltas(spark, source_dir).join(keys, "product_id", "left_semi")
+        counts = deltas.groupBy("product_id").agg(F.sum("delta").cast("long").alias("lines"))
         _run(counts, sink, os.path.join(root, "checkpoint"), mode="complete")
     return sink.current(spark).filter(F.col("lines") > 0)
 

@@ -1,22 +1,21 @@
-"""The order feed as a stream: per-order state that joins lines to their header.
-
-Both order tables arrive as streams.  ``line_versions`` unions them into one
-event stream keyed by ``sales_order_id`` and keeps, per order, the highest
-header revision seen so far and the lines seen so far (repeated deliveries
-count once).  Whenever a line first meets its header, or a later revision
-changes the header the line was last emitted with, the operator emits a new
-*version* of that line: its values under the latest header, whether it is
-online, and ``delta`` = +1/-1/0, the change in whether the line counts as an
-online line.  A line waits in the state until its header arrives.
-
-Downstream sinks keep the latest version per line, so a later header revision
-replaces a fact instead of adding a second one, and running counts add up the
-deltas.
+"""The order feed as a stream.
+
+Both order tables arrive as streams.  Two operators turn them into facts or
+counts:
+
+- ``line_header_pairs`` joins every de-duplicated line with every header
+  revision of its order in the JVM (stream-stream join).  A sink that keeps
+  the highest revision per line holds each line under its order's latest
+  header; a later revision replaces a fact instead of adding a second one.
+- ``product_line_deltas`` keeps, per order, only the latest revision's online
+  flag and the number of (de-duplicated) lines per product, and emits the
+  change of each product's count of online lines.  Its state is bounded by
+  the products of an order, not its lines, and its input is folded chunk by
+  chunk, so an order with a very large share of all lines stays cheap.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
 import sys
 from collections.abc import Iterator
@@ -32,124 +31,72 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # it spares executors from having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EVENT_COLS = [
-    "kind", "sales_order_id", "modified_date", "revision_number", "customer_id", "order_date",
-    "online_order_flag", "sales_order_detail_id", "product_id", "quantity", "line_total",
-]
+DELTA_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("delta", T.LongType())])
 
-LINE_VERSION_SCHEMA = T.StructType(
-    [
-        T.StructField("sales_order_detail_id", T.LongType()),
-        T.StructField("sales_order_id", T.LongType()),
-        T.StructField("revision_number", T.IntegerType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("order_date", T.TimestampNTZType()),
-        T.StructField("product_id", T.LongType()),
-        T.StructField("quantity", T.IntegerType()),
-        T.StructField("line_total", T.StringType()),
-        T.StructField("online", T.BooleanType()),
-        T.StructField("delta", T.IntegerType()),
-        T.StructField("arrived_at", T.TimestampNTZType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
+COUNT_STATE_SCHEMA = T.StructType(
     [
         T.StructField("has_header", T.BooleanType()),
         T.StructField("revision_number", T.IntegerType()),
-        T.StructField("customer_id", T.LongType()),
-        T.StructField("order_date", T.TimestampNTZType()),
         T.StructField("online", T.BooleanType()),
-        T.StructField("header_arrival", T.TimestampNTZType()),
-        T.StructField("lines", T.StringType()),
+        T.StructField("lines_per_product", T.StringType()),
     ]
 )
 
 
 def order_events(header: DataFrame, detail: DataFrame) -> DataFrame:
-    """One stream of header and line events with a common shape."""
+    """One stream of header revisions and lines, with only the columns the counts need."""
     h = header.select(
-        F.lit("h").alias("kind"), "sales_order_id", "modified_date", "revision_number", "customer_id",
-        "order_date", "online_order_flag",
-        F.lit(None).cast("long").alias("sales_order_detail_id"), F.lit(None).cast("long").alias("product_id"),
-        F.lit(None).cast("int").alias("quantity"), F.lit(None).cast("string").alias("line_total"),
+        F.lit("h").alias("kind"), "sales_order_id", "revision_number", "online_order_flag",
+        F.lit(None).cast("long").alias("product_id"),
     )
     d = detail.select(
-        F.lit("l").alias("kind"), "sales_order_id", "modified_date",
-        F.lit(None).cast("int").alias("revision_number"), F.lit(None).cast("long").alias("customer_id"),
-        F.lit(None).cast("timestamp_ntz").alias("order_date"), F.lit(None).cast("boolean").alias("online_order_flag"),
-        "sales_order_detail_id", "product_id", F.col("order_qty").alias("quantity"),
-        F.col("line_total").cast("decimal(20,6)").cast("string").alias("line_total"),
+        F.lit("l").alias("kind"), "sales_order_id", F.lit(None).cast("int").alias("revision_number"),
+        F.lit(None).cast("boolean").alias("online_order_flag"), "product_id",
     )
     return h.unionByName(d)
 
 
-def _none(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NaT else v
-
-
-def _ts(v):
-    v = _none(v)
-    if v is None or isinstance(v, dt.datetime):
-        return v
-    return pd.Timestamp(v).to_pydatetime()
+def _flag(value) -> bool:
+    return bool(value) if value is not None and not pd.isna(value) else False
 
 
-def _advance(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one order's new events into its state and emit changed line versions."""
+def _product_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one order's new header revisions and lines into its counts; emit count changes."""
     if state.exists:
-        (has_header, rev, cust, odate, is_online, h_arrival, lines_json) = state.get
-        lines = json.loads(lines_json)
+        has_header, revision, is_online, counts_json = state.get
+        counts = {int(p): int(n) for p, n in json.loads(counts_json).items()}
     else:
-        has_header, rev, cust, odate, is_online, h_arrival, lines = False, None, None, None, False, None, {}
-    frames = list(batches)
-    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    columns = [events[c].tolist() for c in EVENT_COLS]
-    for ev in sorted(zip(*columns), key=lambda e: (_ts(e[2]) is None, _ts(e[2]) or 0)):
-        kind, _, arrived, revision, customer, order_date, flag, line_id, product, quantity, total = ev
-        arrived = _ts(arrived)
-        if kind == "h":
-            r = int(revision)
-            if h_arrival is None or (arrived is not None and arrived < h_arrival):
-                h_arrival = arrived
-            if not has_header or r > rev:
-                has_header, rev = True, r
-                cust = None if _none(customer) is None else int(customer)
-                odate = _ts(order_date)
-                is_online = bool(_none(flag) or False)
-        else:
-            line_key = str(int(line_id))
-            if line_key not in lines:
-                lines[line_key] = [
-                    None if _none(product) is None else int(product),
-                    None if _none(quantity) is None else int(quantity),
-                    _none(total),
-                    None if arrived is None else arrived.isoformat(),
-                    None,
-                    False,
-                ]
-    out = []
-    if has_header:
-        for line_key, ln in lines.items():
-            product, quantity, total, arrived_text, emitted_rev, counted = ln
-            if emitted_rev == rev:
-                continue
-            line_arrival = None if arrived_text is None else dt.datetime.fromisoformat(arrived_text)
-            arrivals = [t for t in (line_arrival, h_arrival) if t is not None]
-            out.append((int(line_key), int(key[0]), rev, cust, odate, product, quantity, total, is_online,
-                        int(is_online) - int(counted), max(arrivals) if arrivals else None))
-            ln[4], ln[5] = rev, is_online
-    state.update((has_header, rev, cust, odate, is_online, h_arrival, json.dumps(lines)))
-    if out:
-        yield pd.DataFrame(out, columns=LINE_VERSION_SCHEMA.names)
-
-
-def line_versions(header: DataFrame, detail: DataFrame) -> DataFrame:
-    """Stream of line versions; see the module docstring."""
-    events = order_events(header, detail)
+        has_header, revision, is_online, counts = False, None, False, {}
+    before = dict(counts) if has_header and is_online else {}
+    for chunk in chunks:
+        headers = chunk[chunk["kind"] == "h"]
+        if len(headers):
+            top = headers.loc[headers["revision_number"].idxmax()]
+            if not has_header or int(top["revision_number"]) > revision:
+                has_header, revision = True, int(top["revision_number"])
+                is_online = _flag(top["online_order_flag"])
+        lines = chunk[(chunk["kind"] == "l") & chunk["product_id"].notna()]
+        for product, n in lines.groupby("product_id").size().items():
+            counts[int(product)] = counts.get(int(product), 0) + int(n)
+    after = counts if has_header and is_online else {}
+    deltas = [(p, after.get(p, 0) - before.get(p, 0)) for p in set(before) | set(after)]
+    state.update((has_header, revision, is_online, json.dumps({str(p): n for p, n in counts.items()})))
+    changed = [(p, d) for p, d in deltas if d]
+    if changed:
+        yield pd.DataFrame(changed, columns=DELTA_SCHEMA.names)
+
+
+def product_line_deltas(header: DataFrame, detail: DataFrame) -> DataFrame:
+    """Stream of (product_id, delta): changes of each product's count of online lines.
+
+    Repeated deliveries of a line are dropped in the JVM state store first, so
+    the per-order state only counts lines per product.
+    """
+    lines = detail.dropDuplicates(["sales_order_detail_id"])
+    events = order_events(header, lines)
     return events.groupBy("sales_order_id").applyInPandasWithState(
-        _advance, LINE_VERSION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    ).withColumn("line_total", F.col("line_total").cast("decimal(20,6)"))
+        _product_deltas, DELTA_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
 
 
 def line_header_pairs(header: DataFrame, detail: DataFrame) -> DataFrame:
