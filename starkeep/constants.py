@@ -23,3 +23,8 @@ PRODUCT_TEXT_LIMITS = {"name": 50}
 
 # Largest side (rows) that a join may broadcast after its size was counted.
 BROADCAST_ROW_LIMIT = 2_000_000
+
+# A join key is split off as hot when a sample suggests it holds at least this
+# many rows and more than one shuffle partition's share; the sample fraction.
+HOT_KEY_MIN_ROWS = 1_000_000
+HOT_KEY_SAMPLE = 0.01

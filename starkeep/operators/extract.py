@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import fill_text_defaults, ts_lit
-from starkeep.operators.joins import join_small
+from starkeep.operators.joins import join_small, join_splitting_hot_keys
 from starkeep.sources.tables import extract_rows, lines_as_of, online, orders_as_of
 
 CUSTOMER_NAME_COLS = ("title", "first_name", "middle_name", "last_name")
@@ -99,10 +99,10 @@ def extract_sales(
                         bound=customer_keys)
     # Repeated deliveries collapse map-side before the lines are shuffled (a
     # line may be delivered any number of times); the de-duplicated lines are
-    # then shuffled by order for the join, where adaptive execution can split
-    # an order that holds a large share of all lines.
+    # then joined by order, with orders holding a large share of all lines
+    # split off and joined to their broadcast header instead.
     lines = lines_as_of(detail, as_of, cols=("sales_order_id", "product_id", "order_qty", "line_total"))
-    sales = lines.join(orders, "sales_order_id", "inner")
+    sales = join_splitting_hot_keys(lines, orders, "sales_order_id", "inner")
     sales = join_small(sales, product_keys.select("product_id").distinct(), "product_id", "left_semi",
                        bound=product_keys)
     return sales.select(

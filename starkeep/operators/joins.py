@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.constants import BROADCAST_ROW_LIMIT
+from starkeep.constants import BROADCAST_ROW_LIMIT, HOT_KEY_MIN_ROWS, HOT_KEY_SAMPLE
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -30,9 +30,55 @@ def join_small(
     ``bound`` is a cheaper frame with at least as many rows as ``small`` (the
     input of an aggregate, say); counting it proves the size without running
     the aggregate twice.  A caller that already counted passes ``small_enough``.
+    Past the limit, a join on one column name splits off the hottest keys
+    (see ``join_splitting_hot_keys``); ``small`` then holds one row per key.
     """
     if small_enough is None:
         small_enough = fits_broadcast(small if bound is None else bound, max_rows)
     if small_enough:
-        small = F.broadcast(small)
+        return big.join(F.broadcast(small), on, how)
+    if isinstance(on, str):
+        return join_splitting_hot_keys(big, small, on, how)
     return big.join(small, on, how)
+
+
+def hot_keys(df: DataFrame, key: str, sample_fraction: float = HOT_KEY_SAMPLE,
+             min_rows: int = HOT_KEY_MIN_ROWS) -> list:
+    """Values of ``key`` that hold more rows than one shuffle partition should.
+
+    Estimated from a sample: a key counts as hot when it holds at least
+    ``min_rows`` rows and more than an average partition's share.  There are at
+    most as many hot keys as shuffle partitions, so the list is small.  The
+    estimate only picks a join strategy; it never changes a result.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = df.select(key).sample(fraction=sample_fraction, seed=17).filter(F.col(key).isNotNull())
+    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    limit = max(min_rows * sample_fraction, total / partitions)
+    rows = counts.filter(F.col("_n") > F.lit(limit)).orderBy(F.desc("_n")).limit(partitions).collect()
+    return [r[key] for r in rows]
+
+
+def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                            small_key: str | None = None, sample_fraction: float = HOT_KEY_SAMPLE,
+                            min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Shuffle join on ``key``, with the hottest keys of ``big`` split off.
+
+    ``small`` must hold at most one row per key (a de-duplicated key set, the
+    latest version per member, one header per order).  Rows of ``big`` with a
+    hot key are joined to a broadcast of the few matching ``small`` rows, so a
+    key holding a large share of ``big`` never lands in one task; all other
+    rows take the ordinary shuffle join.
+    """
+    small_key = small_key or key
+    hot = hot_keys(big, key, sample_fraction, min_rows)
+    if not hot:
+        cond = key if small_key == key else F.col(key) == F.col(small_key)
+        return big.join(small, cond, how)
+    is_hot_big = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    is_hot_small = F.coalesce(F.col(small_key).isin(hot), F.lit(False))
+    cond = key if small_key == key else F.col(key) == F.col(small_key)
+    cold = big.filter(~is_hot_big).join(small.filter(~is_hot_small), cond, how)
+    warm = big.filter(is_hot_big).join(F.broadcast(small.filter(is_hot_small)), cond, how)
+    return cold.unionByName(warm)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starkeep.constants import BROADCAST_ROW_LIMIT
 from starkeep.functions.columns import end_lit
-from starkeep.operators.joins import join_small
+from starkeep.operators.joins import fits_broadcast, join_small, join_splitting_hot_keys
 from starkeep.sources.storage import materialize
 
 
@@ -106,8 +106,12 @@ def lookup_key(
             F.struct(F.col(key).alias(out), *[F.col(src).alias(dst) for dst, src in attrs.items()])
         ).alias("_lk_v"),
     )
-    joined = join_small(facts, side, F.col(fact_col) == F.col("_lk_bk"), "left", max_rows, bound=dim,
-                        small_enough=small_enough)
+    if small_enough is None:
+        small_enough = fits_broadcast(dim, max_rows)
+    if small_enough:
+        joined = facts.join(F.broadcast(side), F.col(fact_col) == F.col("_lk_bk"), "left")
+    else:
+        joined = join_splitting_hot_keys(facts, side, fact_col, "left", small_key="_lk_bk")
     guard = F.when(
         F.col("_lk_n") > 1,
         F.raise_error(F.concat(F.lit(f"ambiguous {dim_col} "), F.col("_lk_bk").cast("string"))),

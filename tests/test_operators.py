@@ -126,3 +126,23 @@ def test_rank_by_count_shares_ranks_on_ties(spark):
 def test_schema_of_dimension_spec():
     assert PRODUCT.schema.names == ["dimension_product_id", "product_id", "name", "valid_from", "valid_to"]
     assert isinstance(PRODUCT.schema["valid_to"].dataType, T.TimestampNTZType)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_hot_key_split_join_equals_the_plain_join(spark, how):
+    from starkeep.operators.joins import hot_keys, join_splitting_hot_keys
+
+    # Made-up rows: key 7 holds a third of the big side; NULL keys and unmatched keys included.
+    big = spark.range(0, 3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).when(F.col("id") % 97 == 0, F.lit(None))
+        .otherwise(F.col("id") % 50).cast("long").alias("k"),
+        F.col("id").alias("v"))
+    small = spark.range(0, 40).select(F.col("id").cast("long").alias("k"), (F.col("id") * 10).alias("w"))
+    assert hot_keys(big, "k", sample_fraction=0.5, min_rows=10) == [7]
+    split = join_splitting_hot_keys(big, small, "k", how, sample_fraction=0.5, min_rows=10)
+    plain = big.join(small, "k", how)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=lambda t: tuple((x is None, x or 0) for x in t))
+
+    assert rows(split) == rows(plain.select(*split.columns))
