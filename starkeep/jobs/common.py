@@ -31,9 +31,17 @@ def sources(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
 
+def application_id(spark: SparkSession) -> str:
+    """The running application's id (also without direct access to the SparkContext)."""
+    try:
+        return spark.sparkContext.applicationId
+    except Exception:
+        return spark.conf.get("spark.app.id", "application")
+
+
 def schedule(spark: SparkSession, source_dir: str) -> dict[int, dt.datetime]:
     """extract_no -> extracted_at; read once per application and source."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(source_dir))
+    key = (application_id(spark), os.path.abspath(source_dir))
     if key not in _SCHEDULES:
         _SCHEDULES[key] = sources(spark, source_dir).schedule()
     return _SCHEDULES[key]
@@ -42,7 +50,7 @@ def schedule(spark: SparkSession, source_dir: str) -> dict[int, dt.datetime]:
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
     """The warehouse folder of this application and source, below the shared folder."""
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
-    app = spark.sparkContext.applicationId
+    app = application_id(spark)
     return os.path.join(shared_folder(spark), "starkeep", f"warehouse-{app}-{digest}")
 
 
