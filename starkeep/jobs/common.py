@@ -16,7 +16,13 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 
 from starkeep.plans.layout import Layout
-from starkeep.plans.loads import Warehouse, build_dimension_history, load_versioned_star, run_warehouse_cycle
+from starkeep.plans.loads import (
+    Warehouse,
+    build_dimension_history,
+    load_versioned_star,
+    previous_extract,
+    run_warehouse_cycle,
+)
 from starkeep.sources.storage import shared_folder
 from starkeep.sources.tables import Sources
 from starkeep.specs import DimensionSpec
@@ -83,6 +89,16 @@ def _history(spark: SparkSession, source_dir: str, spec: DimensionSpec, extract_
     )
 
 
+def extracts(spark: SparkSession, source_dir: str) -> list[int]:
+    """Extract numbers in order."""
+    return sorted(schedule(spark, source_dir))
+
+
+def previous(spark: SparkSession, source_dir: str, extract_no: int) -> int | None:
+    """The extract before ``extract_no``, None for the first."""
+    return previous_extract(schedule(spark, source_dir), extract_no)
+
+
 def last_extract(spark: SparkSession, source_dir: str) -> int:
     """Number of the latest extract."""
     return max(schedule(spark, source_dir))

@@ -75,9 +75,10 @@ def key_difference(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product keys in only one of the last two extracts, with the side they are on."""
     src = common.sources(spark, source_dir)
     k = _last(spark, source_dir)
-    before = extract_rows(src.product, k - 1)
+    p = common.previous(spark, source_dir, k)
+    before = extract_rows(src.product, p)
     after = extract_rows(src.product, k)
-    return keys_only_in(before, after, "product_id").withColumn("side", F.lit(f"only_{k - 1}")).unionByName(
+    return keys_only_in(before, after, "product_id").withColumn("side", F.lit(f"only_{p}")).unionByName(
         keys_only_in(after, before, "product_id").withColumn("side", F.lit(f"only_{k}"))
     )
 
@@ -88,7 +89,7 @@ def row_difference(spark: SparkSession, source_dir: str) -> DataFrame:
     k = _last(spark, source_dir)
     return rows_only_in(
         customers_with_person(src.customer, src.person, k),
-        customers_with_person(src.customer, src.person, k - 1),
+        customers_with_person(src.customer, src.person, common.previous(spark, source_dir, k)),
     )
 
 
@@ -144,7 +145,7 @@ def classify_dimension_changes(spark: SparkSession, source_dir: str) -> DataFram
         read_table(spark, layout.changes(PRODUCT, k)).select(
             F.lit(k).cast("int").alias("extract_no"), "product_id", "change_class"
         )
-        for k in range(1, last + 1)
+        for k in common.extracts(spark, source_dir)[1:]
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -159,7 +160,7 @@ def dimension_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for spec in (CUSTOMER, PRODUCT):
         common.dimension_after(spark, source_dir, spec, last)
-        for k in range(last + 1):
+        for k in common.extracts(spark, source_dir):
             tag = [F.lit(spec.name).alias("dimension"), F.lit(k).cast("int").alias("extract_no")]
             parts.append(read_table(spark, layout.changes(spec, k)).select(
                 *tag, "change_class", F.lit(None).cast("timestamp_ntz").alias("valid_to")))
@@ -184,7 +185,7 @@ def dimension_change_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _step_inputs(spark: SparkSession, source_dir: str, spec: DimensionSpec):
     last = _last(spark, source_dir)
-    dim = common.dimension_after(spark, source_dir, spec, last - 1)
+    dim = common.dimension_after(spark, source_dir, spec, common.previous(spark, source_dir, last))
     classified = _changes(spark, source_dir, spec, last)
     return dim, classified, common.schedule(spark, source_dir)[last]
 
@@ -296,10 +297,9 @@ def name_change_kinds(spark: SparkSession, source_dir: str) -> DataFrame:
     edits in the source.  Only changed members are normalized, and the
     normalization runs Arrow-batched.
     """
-    last = _last(spark, source_dir)
     parts = []
     for spec in (CUSTOMER, PRODUCT):
-        for k in range(1, last + 1):
+        for k in common.extracts(spark, source_dir)[1:]:
             changed = _changes(spark, source_dir, spec, k).filter(F.col("change_class") == "changed")
             tests = {
                 "case_only": lambda c: F.lower(c),

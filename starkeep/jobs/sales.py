@@ -63,14 +63,15 @@ def _online_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _candidates(spark: SparkSession, source_dir: str, k: int) -> DataFrame:
     src = common.sources(spark, source_dir)
-    mark = _t(spark, source_dir, k - 1) if k > 0 else None
+    previous = common.previous(spark, source_dir, k)
+    mark = None if previous is None else _t(spark, source_dir, previous)
     return sales_candidates(src, k, _t(spark, source_dir, k), mark)
 
 
 def _all_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = [
         _candidates(spark, source_dir, k).withColumn("load_no", F.lit(k).cast("int"))
-        for k in range(_last(spark, source_dir) + 1)
+        for k in common.extracts(spark, source_dir)
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -94,7 +95,7 @@ def extract_online_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def extract_sales_since(spark: SparkSession, source_dir: str) -> DataFrame:
     """Online lines dated after the mark of the second-to-last load, up to its load time."""
-    k = _last(spark, source_dir) - 1
+    k = common.previous(spark, source_dir, _last(spark, source_dir))
     return _candidates(spark, source_dir, k).select(*SALES_LINE)
 
 
@@ -113,7 +114,7 @@ def stage_sales_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage the last two batches in turn; the staging table keeps only the last one."""
     last = _last(spark, source_dir)
     path = os.path.join(new_work_folder(spark, "stage"), "stage_f_sales")
-    stage_rows(_candidates(spark, source_dir, last - 1).select(*SALES_LINE), path)
+    stage_rows(_candidates(spark, source_dir, common.previous(spark, source_dir, last)).select(*SALES_LINE), path)
     return stage_rows(_candidates(spark, source_dir, last).select(*SALES_LINE), path)
 
 
@@ -368,7 +369,7 @@ def sales_batch_window_counts(spark: SparkSession, source_dir: str) -> DataFrame
     at_load = _all_candidates(spark, source_dir).groupBy("load_no").agg(F.count(F.lit(1)).alias("seen_at_load"))
     final = _in_extract(_final_lines(spark, source_dir), src).groupBy("load_no").agg(
         F.count(F.lit(1)).alias("seen_in_final"))
-    loads = spark.range(0, _last(spark, source_dir) + 1).select(F.col("id").cast("int").alias("load_no"))
+    loads = spark.createDataFrame([(k,) for k in common.extracts(spark, source_dir)], "load_no int")
     return loads.join(at_load, "load_no", "left").join(final, "load_no", "left").select(
         "load_no",
         F.coalesce("seen_at_load", F.lit(0)).cast("long").alias("seen_at_load"),
@@ -409,8 +410,9 @@ def publish_checked_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     target = os.path.join(new_work_folder(spark, "publish"), "f_sales")
     calendar = wh.calendar()
     rows = []
-    start_after = int(wh.loads[0]["max_sales_id"])
-    for k in range(1, _last(spark, source_dir) + 1):
+    first, *later = common.extracts(spark, source_dir)
+    start_after = int(wh.loads[first]["max_sales_id"])
+    for k in later:
         customers, products = wh.dimension(CUSTOMER, k), wh.dimension(PRODUCT, k)
         resolved = resolve_sales_keys(_candidates(spark, source_dir, k), customers, products, calendar,
                                       current_only=True)

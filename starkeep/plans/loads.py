@@ -102,16 +102,18 @@ def refresh_dimension(
     source: DataFrame,
     present_keys: DataFrame | None,
     as_of: dt.datetime,
+    previous_extract: int | None,
 ) -> DataFrame:
     """Apply one extract to the snapshot of the previous one and write snapshot ``extract_no``.
 
-    Extract 0 is applied to an empty dimension, so every member is new.
-    Rerunning the same extract rewrites the same snapshot.
+    The first extract (``previous_extract`` None) is applied to an empty
+    dimension, so every member is new.  Rerunning the same extract rewrites
+    the same snapshot.
     """
-    if extract_no == 0:
+    if previous_extract is None:
         previous = empty_frame(spark, spec.schema)
     else:
-        previous = read_table(spark, layout.dimension(spec, extract_no - 1))
+        previous = read_table(spark, layout.dimension(spec, previous_extract))
     classified = classify_members(previous, source, spec, as_of, present_keys)
     classified = materialize(classified, layout.changes(spec, extract_no))
     work = layout.work(f"{spec.table}-{extract_no}")
@@ -128,18 +130,23 @@ def build_dimension_history(
     upto: int,
     schedule: dict[int, dt.datetime],
 ) -> DataFrame:
-    """Snapshots 0..upto of one dimension, each written once; returns the last."""
-    out = None
-    for k in range(upto + 1):
+    """Snapshots of one dimension for every extract up to ``upto``, each written once; returns the last."""
+    out, previous = None, None
+    for k in sorted(e for e in schedule if e <= upto):
         existing = try_read_table(spark, layout.dimension(spec, k))
-        if existing is not None and try_read_table(spark, layout.changes(spec, k)) is not None:
-            out = existing
-            continue
-        source, present = dimension_inputs(sources, spec, k)
-        out = refresh_dimension(spark, layout, spec, k, source, present, schedule[k])
+        if existing is None or try_read_table(spark, layout.changes(spec, k)) is None:
+            source, present = dimension_inputs(sources, spec, k)
+            existing = refresh_dimension(spark, layout, spec, k, source, present, schedule[k], previous)
+        out, previous = existing, k
     return out
 
 
+def previous_extract(schedule: dict[int, dt.datetime], extract_no: int) -> int | None:
+    """The extract before ``extract_no`` in the schedule, None for the first."""
+    earlier = [e for e in schedule if e < extract_no]
+    return max(earlier) if earlier else None
+
+
 def ensure_calendar(spark: SparkSession, layout: Layout, start: dt.date, end: dt.date) -> DataFrame:
     existing = try_read_table(spark, layout.calendar)
     if existing is None:
@@ -301,21 +308,21 @@ StepHook = Callable[[int, str], None]
 
 
 def refresh_product_dimension(spark: SparkSession, sources: Sources, root: str, extract_no: int,
-                              as_of: dt.datetime) -> DataFrame:
-    """Apply product extract ``extract_no`` to the previous snapshot and write the next one."""
+                              as_of: dt.datetime, previous: int | None) -> DataFrame:
+    """Apply product extract ``extract_no`` to the snapshot of extract ``previous`` and write the next one."""
     source, present = dimension_inputs(sources, PRODUCT, extract_no)
-    return refresh_dimension(spark, Layout(root), PRODUCT, extract_no, source, present, as_of)
+    return refresh_dimension(spark, Layout(root), PRODUCT, extract_no, source, present, as_of, previous)
 
 
 def refresh_customer_dimension(spark: SparkSession, sources: Sources, root: str, extract_no: int,
-                               as_of: dt.datetime) -> DataFrame:
-    """Apply customer extract ``extract_no`` to the previous snapshot and write the next one.
+                               as_of: dt.datetime, previous: int | None) -> DataFrame:
+    """Apply customer extract ``extract_no`` to the snapshot of extract ``previous`` and write the next one.
 
     A customer whose account is still in the extract but whose person row is
     missing keeps its versions; only a missing account closes it.
     """
     source, present = dimension_inputs(sources, CUSTOMER, extract_no)
-    return refresh_dimension(spark, Layout(root), CUSTOMER, extract_no, source, present, as_of)
+    return refresh_dimension(spark, Layout(root), CUSTOMER, extract_no, source, present, as_of, previous)
 
 
 def load_sales_increment(
@@ -324,25 +331,27 @@ def load_sales_increment(
     root: str,
     load_no: int,
     as_of: dt.datetime,
+    previous_load: int | None,
     calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
     on_unresolved: str = "reject",
     on_step: StepHook | None = None,
 ) -> LoadResult:
     """Load ``load_no``: sales after the previous load's mark up to ``as_of``, then its control row.
 
-    Load 0 is the initial load (everything up to ``as_of``, keys by business
-    key); later loads key to the open versions of the dimension snapshots of
-    the same extract, which must already be written.  A load that already has
-    its control row is not redone.
+    The first load (``previous_load`` None) is the initial load (everything
+    up to ``as_of``, keys by business key); later loads start at the mark of
+    ``previous_load`` and key to the open versions of the dimension snapshots
+    of the same extract, which must already be written.  A load that already
+    has its control row is not redone.
     """
     layout = Layout(root)
     done = completed_loads(spark, layout)
     if load_no in done:
         row = done[load_no]
         return LoadResult(load_no, int(row["loaded_lines"]), int(row["rejected_lines"]), int(row["max_sales_id"]))
-    previous = done.get(load_no - 1)
-    if load_no > 0 and previous is None:
-        raise RuntimeError(f"load {load_no} needs load {load_no - 1} to be complete")
+    previous = None if previous_load is None else done.get(previous_load)
+    if previous_load is not None and previous is None:
+        raise RuntimeError(f"load {load_no} needs load {previous_load} to be complete")
     result = load_sales(
         spark,
         layout,
@@ -351,7 +360,7 @@ def load_sales_increment(
         read_table(spark, layout.dimension(CUSTOMER, load_no)),
         read_table(spark, layout.dimension(PRODUCT, load_no)),
         ensure_calendar(spark, layout, *calendar_range),
-        current_only=load_no > 0,
+        current_only=previous_load is not None,
         start_after=int(previous["max_sales_id"]) if previous else 0,
         on_unresolved=on_unresolved,
     )
@@ -380,24 +389,26 @@ def run_warehouse_cycle(
     schedule = sources.schedule()
     last = max(schedule) if last_load is None else last_load
     done = completed_loads(spark, Layout(root))
-    for k in range(0, last + 1):
+    for k in sorted(e for e in schedule if e <= last):
         if k in done:
             continue
-        refresh_product_dimension(spark, sources, root, k, schedule[k])
+        previous = previous_extract(schedule, k)
+        refresh_product_dimension(spark, sources, root, k, schedule[k], previous)
         if on_step:
             on_step(k, "product")
-        refresh_customer_dimension(spark, sources, root, k, schedule[k])
+        refresh_customer_dimension(spark, sources, root, k, schedule[k], previous)
         if on_step:
             on_step(k, "customer")
-        load_sales_increment(spark, sources, root, k, schedule[k], calendar_range, on_unresolved, on_step)
+        load_sales_increment(spark, sources, root, k, schedule[k], previous, calendar_range, on_unresolved, on_step)
     return open_warehouse(spark, root)
 
 
 def load_versioned_star(spark: SparkSession, sources: Sources, root: str,
                         calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
                         on_unresolved: str = "reject") -> Warehouse:
-    """Initial load from extract 0: both dimensions, the calendar, facts, rejects, then the mark."""
-    return run_warehouse_cycle(spark, sources, root, calendar_range, last_load=0, on_unresolved=on_unresolved)
+    """Initial load from the first extract: both dimensions, the calendar, facts, rejects, then the mark."""
+    first = min(sources.schedule())
+    return run_warehouse_cycle(spark, sources, root, calendar_range, last_load=first, on_unresolved=on_unresolved)
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:

@@ -114,3 +114,11 @@ def test_results_do_not_depend_on_the_partition_count(spark, scratch, uninterrup
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert other == uninterrupted
+
+
+def test_extract_numbers_need_not_be_contiguous(spark, scratch):
+    """A schedule with a gap (extracts 0, 1 and 3) chains each load to the previous existing one."""
+    from starkeep.plans.loads import previous_extract
+
+    schedule = {0: dt.datetime(2012, 5, 31), 1: dt.datetime(2013, 1, 31), 3: dt.datetime(2014, 7, 1)}
+    assert [previous_extract(schedule, k) for k in (0, 1, 3)] == [None, 0, 1]
