@@ -116,9 +116,30 @@ def test_results_do_not_depend_on_the_partition_count(spark, scratch, uninterrup
     assert other == uninterrupted
 
 
-def test_extract_numbers_need_not_be_contiguous(spark, scratch):
-    """A schedule with a gap (extracts 0, 1 and 3) chains each load to the previous existing one."""
-    from starkeep.plans.loads import previous_extract
+def test_extract_numbers_need_not_be_contiguous(spark, scratch, tmp_path):
+    """Without extract 2, load 3 takes every order dated after load 1's mark."""
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
 
-    schedule = {0: dt.datetime(2012, 5, 31), 1: dt.datetime(2013, 1, 31), 3: dt.datetime(2014, 7, 1)}
-    assert [previous_extract(schedule, k) for k in (0, 1, 3)] == [None, 0, 1]
+    from starkeep.operators.extract import extract_sales
+    from starkeep.plans.loads import previous_extract
+    from starkeep.sources.tables import extract_rows
+
+    source = data_dir("sf0.001")
+    for name in ("product_extract", "person_extract", "customer_extract", "order_header", "order_detail"):
+        table = pq.read_table(os.path.join(source, f"{name}.parquet"))
+        if "extract_no" in table.column_names:
+            table = table.filter(pc.not_equal(table["extract_no"], 2))
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+    sources = Sources(spark, str(tmp_path))
+    schedule = sources.schedule()
+    assert sorted(schedule) == [0, 1, 3] and previous_extract(schedule, 3) == 1
+
+    wh = run_warehouse_cycle(spark, sources, scratch)
+    assert sorted(wh.loads) == [0, 1, 3]
+    candidates = extract_sales(
+        sources.header, sources.detail, extract_rows(sources.customer, 3).select("customer_id"),
+        extract_rows(sources.product, 3).select("product_id"),
+        as_of=schedule[3], after=schedule[1], until=schedule[3])
+    load_3 = wh.loads[3]
+    assert load_3["loaded_lines"] + load_3["rejected_lines"] == candidates.count() > 0
