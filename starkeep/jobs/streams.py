@@ -29,6 +29,20 @@ from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, SnapshotS
 
 RESTARTS = 2
 
+STREAM_FACT_SCHEMA = (
+    "sales_order_detail_id bigint, customer_id bigint, product_id bigint, product_name string, "
+    "date_id int, quantity int, line_total decimal(20,6)"
+)
+HELD_SCHEMA = (
+    "sales_order_detail_id bigint, revision_number int, customer_id bigint, product_id bigint, "
+    "order_date timestamp_ntz, quantity int, line_total decimal(20,6)"
+)
+LATE_MEMBER_SCHEMA = (
+    "sales_order_detail_id bigint, customer_id bigint, product_id bigint, customer_key bigint, "
+    "product_key bigint, date_id int, quantity int, line_total decimal(20,6), released_by string, "
+    "status string"
+)
+
 
 def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
     query = (
@@ -69,6 +83,8 @@ def stream_order_lines_to_facts(spark: SparkSession, source_dir: str) -> DataFra
     for _ in range(RESTARTS):
         _run(_order_pairs(spark, source_dir), sink, os.path.join(root, "checkpoint"))
     latest = sink.latest(spark)
+    if latest is None:
+        return spark.createDataFrame([], STREAM_FACT_SCHEMA)
     names = products.select(F.col(PRODUCT.key).alias("_pk"), F.col("name").alias("product_name"))
     facts = latest.filter(F.col("status") == "fact")
     return join_small(facts, names, F.col("product_key") == F.col("_pk"), "left").select(
@@ -86,7 +102,10 @@ def stream_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
         deltas = _product_deltas(spark, source_dir).join(keys, "product_id", "left_semi")
         counts = deltas.groupBy("product_id").agg(F.sum("delta").cast("long").alias("lines"))
         _run(counts, sink, os.path.join(root, "checkpoint"), mode="complete")
-    return sink.current(spark).filter(F.col("lines") > 0)
+    current = sink.current(spark)
+    if current is None:
+        return spark.createDataFrame([], "product_id bigint, lines bigint")
+    return current.filter(F.col("lines") > 0)
 
 
 def stream_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -115,16 +134,22 @@ class _HoldingFacts:
         self.products = products
         self.calendar = calendar
 
-    def _held(self) -> DataFrame | None:
+    def _last_step(self) -> tuple[DataFrame | None, int | None]:
         held = read_batches(self.spark, os.path.join(self.root, "held"))
         if held is None:
-            return None
+            return None, None
         last = held.agg(F.max("step")).first()[0]
+        return held, None if last is None else int(last)
+
+    def _held(self) -> DataFrame | None:
+        held, last = self._last_step()
+        if last is None:
+            return None
         return held.filter(F.col("step") == F.lit(last)).drop("step")
 
     def _next_step(self) -> int:
-        held = read_batches(self.spark, os.path.join(self.root, "held"))
-        return 0 if held is None else int(held.agg(F.max("step")).first()[0]) + 1
+        _, last = self._last_step()
+        return 0 if last is None else last + 1
 
     def resolve(self, lines: DataFrame | None, trigger: str) -> None:
         """Key ``lines`` together with the held ones; write what resolves, hold the rest."""
@@ -134,6 +159,8 @@ class _HoldingFacts:
             lines = pending
         elif pending is not None:
             lines = lines.unionByName(pending)
+        if lines is None:
+            return
         lines = lines.dropDuplicates(["sales_order_detail_id"])
         cust = latest_versions(self.customers.read(), CUSTOMER).select(
             "customer_id", F.col(CUSTOMER.key).alias("customer_key"))
@@ -205,9 +232,14 @@ def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: st
          os.path.join(root, "checkpoint-customers"))
 
     facts = read_batches(spark, os.path.join(root, "facts"))
+    if facts is None:
+        return spark.createDataFrame([], LATE_MEMBER_SCHEMA)
     # A line re-emitted under a later header revision is loaded again; the highest revision wins.
     facts = latest_line_versions(facts, ["revision_number", "step"])
-    held = holding._held().join(facts.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
+    held = holding._held()
+    if held is None:
+        held = spark.createDataFrame([], HELD_SCHEMA)
+    held = held.join(facts.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
     loaded = facts.select("sales_order_detail_id", "customer_id", "product_id", "customer_key", "product_key",
                           "date_id", "quantity", "line_total", "released_by", F.lit("loaded").alias("status"))
     waiting = held.select("sales_order_detail_id", "customer_id", "product_id",
