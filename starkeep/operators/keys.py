@@ -40,11 +40,12 @@ def assign_surrogate_keys(
     unique order when the keys must be repeatable.  ``work_path`` is a folder in
     the shared storage that holds the numbered rows.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_by)
+    # Without an explicit count, adaptive execution may merge adjacent ranges
+    # of a small input into fewer partitions; the order is kept either way.
+    by_range = df.repartitionByRange(num_partitions, *order) if num_partitions else df.repartitionByRange(*order)
     ranged = (
-        df.repartitionByRange(n, *order)
+        by_range
         .sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
