@@ -10,9 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm import benchmark_leaks, lines, packing, pseudonyms, repetition, secrets, simhash, warc
+from starkeep.llm import benchmark_leaks, lines, packing, pseudonyms, repetition, secrets, simhash, substrings, warc
 
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k.tiktoken"
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -44,6 +44,13 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def unrepeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document lie in passages that occur earlier, and a digest of the others."""
+    return substrings.remove_repeated_passages(table(spark, source_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
 def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents with personal values replaced.
 
