@@ -8,10 +8,11 @@ task packs its own rows without a shuffle; only its last sequence can stay short
 
 from __future__ import annotations
 
-import os
+import base64
 from collections.abc import Iterator
 
 import numpy as np
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,46 +24,22 @@ CAPACITY = 2048
 #: Pieces in a sequence, by class; the last one's pieces have 64 tokens.
 CLASSES = (1, 2, 4, 8, 16, 32)
 END_OF_DOCUMENT = np.array([1], "<u4").tobytes()
-#: Chunks of text whose ids a task remembers.
-REMEMBERED = 400_000
+#: How the tokenizer cuts a text before it looks words up.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-class Encoder:
-    """Token ids of texts, as little-endian 32-bit numbers.
+def read_tokenizer(path: str) -> tiktoken.Encoding:
+    """A byte-level tokenizer from its rank file: a token in base 64 and its id on each line."""
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    The tokenizer never joins a space with what stands before it, so the chunks between
-    single spaces are encoded once and remembered. A text in which a space has another
-    white space next to it is encoded whole.
-    """
 
-    def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes | None] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        chunks = [(text or "").split(" ") for text in texts]
-        new = list({chunk for first, *rest in chunks for chunk in rest if chunk not in self.known})
-        whole = [chunk if chunk and not (chunk[0].isspace() or chunk[-1].isspace()) else None for chunk in new]
-        plain = [chunk for chunk in whole if chunk is not None]
-        self.known.update((chunk, None) for chunk in new)
-        self.known.update(zip(plain, self.encode([f" {chunk}" for chunk in plain]), strict=True))
-        out = []
-        for text, (first, *rest), head in zip(texts, chunks, self.encode([c[0] for c in chunks]), strict=True):
-            ids = [self.known[chunk] for chunk in rest]
-            odd = None in ids or first[-1:].isspace()
-            out.append((self.encode([text])[0] if odd else head + b"".join(ids)) + END_OF_DOCUMENT)
-        return out
+def encode(tokenizer: tiktoken.Encoding, text: str | None) -> bytes:
+    """The ids of the text and of its end, as little-endian 32-bit numbers."""
+    return tokenizer.encode_to_numpy(text or "").astype("<u4").tobytes() + END_OF_DOCUMENT
 
 
 class Packer:
@@ -115,18 +92,18 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The pieces of all documents: which sequence holds which tokens of which document, and where.
 
     ``ids`` has the piece's tokens as little-endian 32-bit numbers; each document ends with
-    token 1, so an empty or null text has that one. ``tokenizer`` is a tokenizer file that
+    token 1, so an empty or null text has that one. ``tokenizer`` is a rank file that
     every executor can open.
     """
     arrow = to_arrow_schema(StructType.fromDDL(SCHEMA))
 
     def run(batches):
-        encode = Encoder(tokenizer)
+        encoding = read_tokenizer(tokenizer)
         packer = Packer(TaskContext.get().partitionId() << 33)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 ids, texts = (column.to_pylist() for column in batch.slice(at, ROWS_AT_ONCE).columns)
-                pieces = [p for doc_id, tokens in zip(ids, encode(texts), strict=True) for p in packer.add(doc_id, tokens)]
+                pieces = [p for doc_id, text in zip(ids, texts, strict=True) for p in packer.add(doc_id, encode(encoding, text))]
                 if pieces:
                     yield record_batch(arrow, list(zip(*pieces, strict=True)))
         if pieces := list(packer.finish()):
