@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,3 +83,21 @@ def map_column(df: DataFrame, inputs: list[str], name: str, work: Callable[...,
                 yield part.set_column(at, part.schema.field(at), pa.array(values, part.schema.field(at).type))
 
     return df.mapInArrow(run, df.schema)
+
+
+def in_batches(docs: DataFrame, size: int) -> tuple[GroupedData, int]:
+    """``docs`` (doc_id, text) grouped by ``batch``, by a hash of doc_id, and the number of batches.
+
+    Batches have about ``size`` bytes of text; rows that share a doc_id are in the same one.
+    """
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = total // size + 1
+    batch = F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("batch")
+    return docs.select(batch, "doc_id", "text").groupBy("batch"), n
+
+
+def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
+    """Where each bucket's part of the hashes is; they are sorted, and so are the buckets."""
+    width = (1 << 64) // buckets + 1
+    cuts = np.searchsorted(hashes, np.array([width * b for b in range(buckets)], np.uint64)).tolist() + [len(hashes)]
+    return ((b, slice(*cuts[b : b + 2])) for b in range(buckets) if cuts[b] < cuts[b + 1])

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm import benchmark_leaks, lines, packing, pseudonyms, repetition, secrets, simhash, substrings, warc
+from starkeep.llm import benchmark_leaks, lines, packing, pitman_yor, pseudonyms, repetition, secrets, simhash, substrings, warc
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
 
@@ -19,6 +19,11 @@ def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{name}.parquet")
 
 
+def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language-model scores of all documents."""
+    return pitman_yor.score_documents(table(spark, source_dir, "documents"))
+
+
 def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of near copies among all documents."""
     return simhash.group_near_copies(table(spark, source_dir, "documents"))

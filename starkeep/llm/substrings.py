@@ -17,15 +17,12 @@ A null text has no words. Rows that share a doc_id count as parts of one documen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starkeep.llm.common import words_of
+from starkeep.llm.common import by_bucket, in_batches, words_of
 
 WINDOW, ROUNDS = 20, 3
 BATCH_BYTES = 8 << 20
@@ -104,13 +101,6 @@ def in_one_text(texts: np.ndarray) -> np.ndarray:
     return texts[: len(texts) - WINDOW + 1] == texts[WINDOW - 1 :]
 
 
-def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """Where each bucket's part of the hashes is; they are sorted, and so are the buckets."""
-    width = (1 << 64) // buckets + 1
-    cuts = np.searchsorted(hashes, np.array([width * b for b in range(buckets)], np.uint64)).tolist() + [len(hashes)]
-    return ((b, slice(*cuts[b : b + 2])) for b in range(buckets) if cuts[b] < cuts[b + 1])
-
-
 class Batch:
     """The documents of one batch in order, with the hashes of their words."""
 
@@ -165,10 +155,7 @@ def find_earlier(table: pa.Table) -> pa.Table:
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) for each row of ``docs``; ``kept`` has single spaces between words."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = size // BATCH_BYTES + 1
-    batch = F.pmod(F.xxhash64("doc_id"), F.lit(n)).cast("int").alias("batch")
-    batches = docs.select(batch, "doc_id", "text").groupBy("batch")
+    batches, n = in_batches(docs, BATCH_BYTES)
 
     def distinct_symbols(mine: Batch):
         names, starts, ends = inner_symbols(mine.words, mine.texts)
