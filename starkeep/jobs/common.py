@@ -27,7 +27,6 @@ from starkeep.sources.storage import shared_folder
 from starkeep.sources.tables import Sources
 from starkeep.specs import DimensionSpec
 
-_SCHEDULES: dict[tuple[str, str], dict[int, dt.datetime]] = {}
 # Jobs of one application share a warehouse folder; one builder at a time.
 _BUILD = threading.RLock()
 
@@ -46,11 +45,8 @@ def application_id(spark: SparkSession) -> str:
 
 
 def schedule(spark: SparkSession, source_dir: str) -> dict[int, dt.datetime]:
-    """extract_no -> extracted_at; read once per application and source."""
-    key = (application_id(spark), os.path.abspath(source_dir))
-    if key not in _SCHEDULES:
-        _SCHEDULES[key] = sources(spark, source_dir).schedule()
-    return _SCHEDULES[key]
+    """extract_no -> extracted_at, as the source stands now."""
+    return sources(spark, source_dir).schedule()
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:

@@ -254,7 +254,7 @@ def resume_interrupted_cycle(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _plain(spark: SparkSession, source_dir: str):
     k = _last(spark, source_dir)
-    root = os.path.join(common.warehouse_root(spark, source_dir), "plain")
+    root = os.path.join(common.warehouse_root(spark, source_dir), f"plain-{k}")
     return plain_star(spark, common.sources(spark, source_dir), root, k, _t(spark, source_dir, k))
 
 

@@ -135,15 +135,15 @@ class _HoldingFacts:
         self.calendar = calendar
 
     def _last_step(self) -> tuple[DataFrame | None, int | None]:
+        """The held lines of all steps, and the last step that loaded or held any line."""
         held = read_batches(self.spark, os.path.join(self.root, "held"))
-        if held is None:
-            return None, None
-        last = held.agg(F.max("step")).first()[0]
-        return held, None if last is None else int(last)
+        stored = [df for df in (held, read_batches(self.spark, os.path.join(self.root, "facts"))) if df is not None]
+        steps = [df.agg(F.max("step")).first()[0] for df in stored]
+        return held, max((int(step) for step in steps if step is not None), default=None)
 
     def _held(self) -> DataFrame | None:
         held, last = self._last_step()
-        if last is None:
+        if held is None or last is None:
             return None
         return held.filter(F.col("step") == F.lit(last)).drop("step")
 
@@ -161,7 +161,7 @@ class _HoldingFacts:
             lines = lines.unionByName(pending)
         if lines is None:
             return
-        lines = lines.dropDuplicates(["sales_order_detail_id"])
+        lines = latest_line_versions(lines, ["revision_number"])
         cust = latest_versions(self.customers.read(), CUSTOMER).select(
             "customer_id", F.col(CUSTOMER.key).alias("customer_key"))
         prod = latest_versions(self.products.read(), PRODUCT).select(

@@ -56,7 +56,7 @@ def hot_keys(df: DataFrame, key: str, sample_fraction: float = HOT_KEY_SAMPLE,
     counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = counts.agg(F.sum("_n")).first()[0] or 0
     limit = max(min_rows * sample_fraction, total / partitions)
-    rows = counts.filter(F.col("_n") > F.lit(limit)).orderBy(F.desc("_n")).limit(partitions).collect()
+    rows = counts.filter(F.col("_n") > F.lit(limit)).collect()
     return [r[key] for r in rows]
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkeep.constants import CALENDAR_END, CALENDAR_START
+from starkeep.functions.columns import date_lit
 from starkeep.operators.calendar import date_dimension
 from starkeep.operators.changes import classify_members
 from starkeep.operators.extract import (
@@ -31,8 +32,10 @@ from starkeep.operators.joins import fits_broadcast, join_small
 from starkeep.operators.keys import assign_surrogate_keys, lookup_date_key, lookup_key
 from starkeep.plans.layout import Layout, completed_loads, read_partitions, write_control_row
 from starkeep.sources.storage import (
+    append_table,
     conform_schema,
     empty_frame,
+    is_committed,
     materialize,
     publish_rows,
     read_table,
@@ -148,10 +151,15 @@ def previous_extract(schedule: dict[int, dt.datetime], extract_no: int) -> int |
 
 
 def ensure_calendar(spark: SparkSession, layout: Layout, start: dt.date, end: dt.date) -> DataFrame:
+    """The stored calendar.  If it ends before ``end``, the missing days are added; stored days keep their keys."""
     existing = try_read_table(spark, layout.calendar)
     if existing is None:
         write_table(date_dimension(spark, start, end), layout.calendar)
-        existing = read_table(spark, layout.calendar)
+        return read_table(spark, layout.calendar)
+    first, last = existing.agg(F.min("date"), F.max("date")).first()
+    if last is not None and last < end:
+        append_table(date_dimension(spark, first, end).filter(F.col("date") > date_lit(last)), layout.calendar)
+        return read_table(spark, layout.calendar)
     return existing
 
 
@@ -383,8 +391,9 @@ def run_warehouse_cycle(
 ) -> Warehouse:
     """Initial load at extract 0, then refresh both dimensions and load sales per extract.
 
-    Loads that already have a control row are skipped; an interrupted load
-    is redone whole.  ``on_step(load_no, step)`` is called after each step.
+    Loads that already have a control row are skipped, and so are dimension
+    snapshots that are already written: frames read from them stay valid.  An
+    interrupted load writes its facts anew.  ``on_step(load_no, step)`` is called after each step.
     """
     schedule = sources.schedule()
     last = max(schedule) if last_load is None else last_load
@@ -393,10 +402,13 @@ def run_warehouse_cycle(
         if k in done:
             continue
         previous = previous_extract(schedule, k)
-        refresh_product_dimension(spark, sources, root, k, schedule[k], previous)
+        layout = Layout(root)
+        if not is_committed(spark, layout.dimension(PRODUCT, k)):
+            refresh_product_dimension(spark, sources, root, k, schedule[k], previous)
         if on_step:
             on_step(k, "product")
-        refresh_customer_dimension(spark, sources, root, k, schedule[k], previous)
+        if not is_committed(spark, layout.dimension(CUSTOMER, k)):
+            refresh_customer_dimension(spark, sources, root, k, schedule[k], previous)
         if on_step:
             on_step(k, "customer")
         load_sales_increment(spark, sources, root, k, schedule[k], previous, calendar_range, on_unresolved, on_step)

@@ -202,12 +202,12 @@ def online(df: DataFrame) -> Column:
     return F.coalesce(F.col("online_order_flag"), F.lit(False))
 
 
-def stream_source(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """A source table read as a stream: every new ``<name>*.parquet`` file in ``source_dir``
-    is picked up, oldest first, at most ``max_files_per_trigger`` per micro-batch."""
-    return (
-        spark.readStream.schema(SOURCE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source_dir)
-    )
+def stream_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """A source table read as a stream, from every file or folder ``<name>*.parquet`` in ``source_dir``.
+
+    All files that are there when a micro-batch starts are read in it, so an extract that
+    is delivered in several files arrives whole.  A missing table is an error.
+    """
+    path = os.path.join(source_dir, f"{name}*.parquet")
+    schema = spark.read.schema(SOURCE_SCHEMAS[name]).parquet(path).schema
+    return spark.readStream.schema(schema).parquet(path)

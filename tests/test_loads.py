@@ -143,3 +143,16 @@ def test_extract_numbers_need_not_be_contiguous(spark, scratch, tmp_path):
         as_of=schedule[3], after=schedule[1], until=schedule[3])
     load_3 = wh.loads[3]
     assert load_3["loaded_lines"] + load_3["rejected_lines"] == candidates.count() > 0
+
+
+def test_a_later_calendar_end_adds_days_and_keeps_keys(spark, scratch):
+    import datetime as dt
+
+    from starkeep.plans.layout import Layout
+    from starkeep.plans.loads import ensure_calendar
+
+    day = dt.date(2020, 1, 1)
+    before = ensure_calendar(spark, Layout(scratch), day, dt.date(2020, 1, 3)).collect()
+    after = ensure_calendar(spark, Layout(scratch), day, dt.date(2020, 1, 6)).orderBy("date").collect()
+    assert after[:3] == sorted(before, key=lambda r: r["date"])
+    assert [r["dimension_date_id"] for r in after] == [1, 2, 3, 4, 5, 6]

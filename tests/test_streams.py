@@ -7,7 +7,10 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.errors import AnalysisException
+
 from starkeep.jobs import expected_sql, streams
+from starkeep.sources.tables import stream_source
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_dir
 
@@ -58,3 +61,18 @@ def test_late_members_stream_loads_or_holds_every_online_line_once(spark):
         FROM read_parquet('{source}/order_detail.parquet') d JOIN h USING (sales_order_id)
         WHERE h.online_order_flag""").fetchall()[0][0]
     assert len(ids) == online_lines
+
+
+def test_product_history_streams_from_a_folder_of_part_files(spark, tmp_path):
+    source = data_dir("sf0.01")
+    for name in ("person_extract", "customer_extract", "order_header", "order_detail"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    rows = spark.read.parquet(os.path.join(source, "product_extract.parquet"))
+    rows.repartition(3).write.parquet(str(tmp_path / "product_extract.parquet"))
+    df = streams.stream_product_history(spark, str(tmp_path))
+    assert_same_rows(df, duck_rows(expected_sql()["stream_product_history"], source, df.columns))
+
+
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(AnalysisException):
+        stream_source(spark, str(tmp_path), "order_header")
