@@ -26,6 +26,11 @@ REPLACED, SHORTENED, WHOLE = 0, 1, 2
 PLACE = ("doc_id", "version", "line")
 
 
+def _is_long(line: Column) -> Column:
+    """Whether a line has MIN_WORDS words: then it goes on after that many but one."""
+    return F.substring_index(line, " ", MIN_WORDS - 1) != line
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("version"), F.split("text", "\n").alias("lines"))
 
@@ -54,7 +59,7 @@ def first_lines(docs: DataFrame) -> DataFrame:
         _lines(docs)
         .select("doc_id", "version", F.posexplode("lines").alias("line", "text"))
         .select(F.struct(*PLACE).alias("place"), "text", words.alias("words"))
-        .where(F.size("words") >= MIN_WORDS)
+        .where(_is_long(F.col("text")))
     )
     return (
         lines.groupBy(F.xxhash64("text").alias("key"), F.hash("text").alias("check"))
@@ -151,7 +156,7 @@ def kept_lines(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id", "version")
         .agg(F.collect_list("line").alias("long"))
     )
-    short = F.transform("lines", lambda line, i: F.when(F.size(F.split(line, " ")) < MIN_WORDS, i))
+    short = F.transform("lines", lambda line, i: F.when(~_is_long(line), i))
     judged = _lines(docs).select("doc_id", "version", F.size("lines").alias("n_lines"), F.array_compact(short).alias("short"))
     same = lambda name: F.col(f"d.{name}").eqNullSafe(F.col(f"k.{name}"))
     both = F.concat("short", F.coalesce("long", F.array().cast("array<int>")))
