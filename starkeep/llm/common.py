@@ -97,7 +97,10 @@ def in_batches(docs: DataFrame, size: int) -> tuple[GroupedData, int]:
 
 
 def by_bucket(hashes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
-    """Where each bucket's part of the hashes is; they are sorted, and so are the buckets."""
-    width = (1 << 64) // buckets + 1
-    cuts = np.searchsorted(hashes, np.array([width * b for b in range(buckets)], np.uint64)).tolist() + [len(hashes)]
-    return ((b, slice(*cuts[b : b + 2])) for b in range(buckets) if cuts[b] < cuts[b + 1])
+    """Where each bucket's part of the hashes is; they are sorted, and so are the buckets.
+
+    Only buckets that get something are given, so the work follows the hashes, however many buckets there are.
+    """
+    bucket = (hashes // np.uint64((1 << 64) // buckets + 1)).astype(np.int64) if buckets > 1 else np.zeros(len(hashes), np.int64)
+    cuts = [*np.flatnonzero(np.diff(bucket, prepend=-1)).tolist(), len(hashes)]
+    return ((int(bucket[a]), slice(a, b)) for a, b in zip(cuts, cuts[1:], strict=False))

@@ -26,6 +26,8 @@ CLASSES = (1, 2, 4, 8, 16, 32)
 END_OF_DOCUMENT = np.array([1], "<u4").tobytes()
 #: How the tokenizer cuts a text before it looks words up.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The tokenizer's marker, which is one token wherever a text has it.
+MARKERS = {"<|endoftext|>": 50256}
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -34,12 +36,12 @@ def read_tokenizer(path: str) -> tiktoken.Encoding:
     """A byte-level tokenizer from its rank file: a token in base 64 and its id on each line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=MARKERS)
 
 
 def encode(tokenizer: tiktoken.Encoding, text: str | None) -> bytes:
     """The ids of the text and of its end, as little-endian 32-bit numbers."""
-    return tokenizer.encode_to_numpy(text or "").astype("<u4").tobytes() + END_OF_DOCUMENT
+    return tokenizer.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + END_OF_DOCUMENT
 
 
 class Packer:

@@ -25,7 +25,6 @@ def pieces(spark):
 
 def test_documents_are_whole_and_tokenised_as_by_the_other_library(pieces):
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     found = defaultdict(list)
     for piece in pieces:
         found[piece.doc_id].append(piece)
