@@ -17,8 +17,14 @@ ESTIMATES = {"approx_distinct_buyers_per_month": ("buyers_estimate", 0.02)}
 
 
 def expected_sql() -> dict[str, str]:
-    """Query name -> DuckDB SQL stating its expected result."""
-    return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}
+    """Query name -> DuckDB SQL stating its expected result.
+
+    Statements in the folder ``warehouse`` select from the tables that ``warehouse_tables.sql`` states.
+    """
+    tables = _SQL_DIR / "warehouse_tables.sql"
+    whole = {p.stem: p.read_text() for p in _SQL_DIR.glob("*.sql") if p != tables}
+    over_tables = {p.stem: f"{tables.read_text()}SELECT * FROM (\n{p.read_text()})" for p in _SQL_DIR.glob("warehouse/*.sql")}
+    return dict(sorted((whole | over_tables).items()))
 
 
 def exact_expected_sql() -> dict[str, str]:

@@ -1,7 +1,8 @@
 """Shared plumbing of the jobs: sources, the extract schedule and the warehouse.
 
-A job names a source folder; the warehouse built from it lives below the
-cluster's shared folder, in one folder per Spark application and source.
+A job names a source folder; the warehouse built from it lives in the folder that
+``spark.starkeep.warehouseDir`` names, or else below the cluster's shared folder, in
+one folder per Spark application and source.
 Because the cycle is restartable, a second job in the same application finds
 the loads already completed and only reads them.
 """
@@ -50,8 +51,14 @@ def schedule(spark: SparkSession, source_dir: str) -> dict[int, dt.datetime]:
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """The warehouse folder of this application and source, below the shared folder."""
+    """The warehouse folder of this source.
+
+    ``spark.starkeep.warehouseDir`` names a lasting place for it, where a new application goes on
+    from the last completed load. Without it, the folder is this application's own, below the shared folder.
+    """
     digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:12]
+    if lasting := spark.conf.get("spark.starkeep.warehouseDir", None):
+        return os.path.join(lasting, f"warehouse-{digest}")
     app = application_id(spark)
     return os.path.join(shared_folder(spark), "starkeep", f"warehouse-{app}-{digest}")
 

@@ -284,6 +284,20 @@ def merge_product_dimension_table(spark: SparkSession, source_dir: str) -> DataF
     return table.read()
 
 
+def compact_merged_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The merged product dimension, compacted before and after its last merge."""
+    src = common.sources(spark, source_dir)
+    sched = common.schedule(spark, source_dir)
+    table = MergedDimensionTable(spark, os.path.join(new_work_folder(spark, "merge"), PRODUCT.table), PRODUCT)
+    *earlier, last = sorted(sched)
+    for k in earlier:
+        table.merge(k, product_source(src, k), sched[k])
+    table.compact()
+    table.merge(last, product_source(src, last), sched[last])
+    table.compact()
+    return table.read()
+
+
 CHANGE_KINDS = ("case_only", "trailing_space_only", "unicode_form_only", "other")
 
 

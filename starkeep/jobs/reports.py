@@ -7,7 +7,7 @@ the dimension, so the fact table is never joined row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import end_lit
@@ -62,6 +62,43 @@ def monthly_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales totals for every combination of year, month, weekday and product; NULL means all values.
+
+    Facts are first summed per day, product and customer, so the sixteen groupings expand those sums
+    and not the facts.
+    """
+    wh = common.warehouse(spark, source_dir)
+    sums = wh.facts().groupBy("date_id", "product_id", "customer_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("line_total").alias("line_total"))
+    cal = wh.calendar().select(
+        F.col("dimension_date_id").alias("date_id"), F.year("date").alias("year"), F.month("date").alias("month"), "day_name")
+    return sums.join(F.broadcast(cal), "date_id").cube("year", "month", "day_name", "product_id").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("quantity").cast("long").alias("quantity"),
+        F.sum("line_total").cast("decimal(38,6)").alias("line_total"),
+        F.countDistinct("customer_id").alias("customers"),
+    )
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many customers buy again, by the month of their first purchase and the months since then.
+
+    Facts are summed per customer and month first; all later steps work on these sums.
+    """
+    wh = common.warehouse(spark, source_dir)
+    cal = wh.calendar().select(
+        F.col("dimension_date_id").alias("date_id"), F.trunc("date", "month").alias("month"))
+    bought = wh.facts().join(F.broadcast(cal), "date_id").groupBy("customer_id", "month").agg(
+        F.sum("line_total").alias("line_total"))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    later = F.months_between("month", "cohort_month").cast("int").alias("months_later")
+    cohorts = bought.withColumn("cohort_month", first).groupBy("cohort_month", later).agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("line_total").cast("decimal(38,6)").alias("line_total"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return cohorts.select("cohort_month", "months_later", size.alias("cohort_customers"), "customers", "line_total")
+
+
 def sales_by_current_product_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """All loaded sales restated under each product's current name ('closed' without one)."""
     wh = common.warehouse(spark, source_dir)

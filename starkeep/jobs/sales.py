@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,12 +27,14 @@ from starkeep.operators.keys import (
     rows_with_keys,
     star_join,
 )
-from starkeep.plans.layout import Layout
+from starkeep.plans.layout import Layout, read_partitions
 from starkeep.plans.loads import (
     customer_accounts,
     ensure_calendar,
     fact_violations,
+    open_warehouse,
     resolve_sales_keys,
+    run_due_loads,
     run_warehouse_cycle as run_cycle,
     sales_candidates,
 )
@@ -470,3 +473,34 @@ def backfill_late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
             "customer_id", "product_id", "quantity", "line_total"]
     return keyed.select(*cols, F.lit("loaded").alias("status"), F.lit(None).cast("string").alias("reason")) \
         .unionByName(rejected.select(*cols, F.lit("rejected").alias("status"), "reason"))
+
+
+RUN_TIMES = (dt.datetime(2013, 1, 31, 12), dt.datetime(2013, 2, 28, 12), dt.datetime(2014, 7, 1, 12))
+
+
+def run_scheduled_loads(spark: SparkSession, source_dir: str, run_times: Sequence[dt.datetime] = RUN_TIMES) -> DataFrame:
+    """Runs of the warehouse job at given times over one stored warehouse, with what each load did.
+
+    A run takes nothing from the one before but the stored warehouse and its load mark.
+    """
+    root = new_work_folder(spark, "scheduled-warehouse")
+    runs = [(load, number) for number, at in enumerate(run_times, 1)
+            for load in run_due_loads(spark, common.sources(spark, source_dir), root, at)]
+    wh = open_warehouse(spark, root)
+    totals = wh.facts().groupBy("load_no").agg(F.sum("line_total").alias("total"))
+    versions = lambda spec: read_partitions(spark, f"{root}/{spec.table}", "extract_no", list(wh.loads)).groupBy(
+        F.col("extract_no").alias("load_no")).agg(F.count(F.lit(1)).alias(f"{spec.name}_versions"))
+    loads = (
+        wh.control()
+        .join(spark.createDataFrame(runs, "load_no int, run_no int"), "load_no")
+        .join(totals, "load_no", "left")
+        .join(versions(PRODUCT), "load_no", "left")
+        .join(versions(CUSTOMER), "load_no", "left")
+    )
+    return loads.select(
+        "run_no", "load_no",
+        F.lag("mark").over(Window.orderBy("load_no")).alias("mark_before"),  # one row a load
+        F.col("mark").alias("mark_after"), "loaded_lines", "rejected_lines",
+        F.coalesce("total", F.lit(0)).cast("decimal(38,6)").alias("loaded_line_total"),
+        *(F.coalesce(f"{spec.name}_versions", F.lit(0)).cast("long").alias(f"{spec.name}_versions") for spec in (PRODUCT, CUSTOMER)),
+    )

@@ -1,6 +1,5 @@
 -- Online lines in a load's window whose header or line had not arrived by that load's time.
-WITH sched AS (SELECT extract_no AS k, max(extracted_at) AS t FROM product_extract GROUP BY 1),
-hdr AS (
+WITH hdr AS (
   SELECT * FROM order_header
   QUALIFY row_number() OVER (PARTITION BY sales_order_id ORDER BY revision_number DESC) = 1),
 first_header AS (SELECT sales_order_id, min(modified_date) AS h_arr FROM order_header GROUP BY 1),

@@ -1,6 +1,5 @@
 -- Online lines per load window: candidates as seen at load time versus in the final feed.
-WITH sched AS (SELECT extract_no AS k, max(extracted_at) AS t FROM product_extract GROUP BY 1),
-prev AS (SELECT k, t, lag(t) OVER (ORDER BY k) AS mark FROM sched),
+WITH prev AS (SELECT k, t, lag(t) OVER (ORDER BY k) AS mark FROM sched),
 hdr_k AS (
   SELECT s.k, h.sales_order_id, h.customer_id, h.order_date, h.online_order_flag
   FROM prev s JOIN order_header h ON h.modified_date <= s.t

@@ -1,9 +1,5 @@
 -- Online lines per product of the last extract over the whole feed.
-WITH p_src AS (
-  SELECT DISTINCT extract_no, product_id, coalesce(name, 'N/A') AS name, sell_start_date, sell_end_date
-  FROM product_extract),
-sched AS (SELECT extract_no AS k, max(extracted_at) AS t FROM product_extract GROUP BY 1),
-feed AS (
+WITH feed AS (
   SELECT d.sales_order_detail_id, h.customer_id, d.product_id, h.order_date, d.order_qty AS quantity,
          CAST(d.line_total AS DECIMAL(20,6)) AS line_total
   FROM (SELECT * FROM order_detail

@@ -1,4 +1,4 @@
--- Lines loaded by the full load without history.
+-- The warehouse's tables after each load, stated over the source tables.
 WITH p_src AS (
   SELECT DISTINCT extract_no, product_id, coalesce(name, 'N/A') AS name, sell_start_date, sell_end_date
   FROM product_extract),
@@ -239,4 +239,3 @@ plain_facts AS (
   LEFT JOIN plain_p pp ON pp.product_id = x.product_id),
 plain_loaded AS (
   SELECT * FROM plain_facts WHERE customer_key IS NOT NULL AND product_key IS NOT NULL AND date_id IS NOT NULL)
-SELECT sales_order_detail_id, customer_id, product_id, product_name, date_id, quantity, line_total FROM plain_loaded

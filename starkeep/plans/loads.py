@@ -415,6 +415,19 @@ def run_warehouse_cycle(
     return open_warehouse(spark, root)
 
 
+def run_due_loads(spark: SparkSession, sources: Sources, root: str, now: dt.datetime) -> list[int]:
+    """Apply the extracts taken after the stored load mark and up to ``now``, oldest first; returns their numbers.
+
+    All that a run needs from earlier ones is stored in ``root``, so each run can be a new
+    application. A run with nothing due writes nothing.
+    """
+    marks = [row["mark"] for row in completed_loads(spark, Layout(root)).values()]
+    due = sorted(k for k, at in sources.schedule().items() if at <= now and (not marks or at > max(marks)))
+    if due:
+        run_warehouse_cycle(spark, sources, root, last_load=due[-1])
+    return due
+
+
 def load_versioned_star(spark: SparkSession, sources: Sources, root: str,
                         calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
                         on_unresolved: str = "reject") -> Warehouse:

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starkeep.operators.extract import cleanse_products, one_row_per_key
@@ -45,3 +46,23 @@ def test_merged_table_ignores_an_uncommitted_merge_and_skips_a_repeated_one(spar
     assert sorted(map(tuple, table.read().collect())) == before
     closed = {r["name"]: r["valid_to"] for r in table.read().collect() if r["product_id"] == 2}
     assert closed["Nut"] == LOADS[1] - dt.timedelta(days=1)
+
+
+def test_compacted_table_keeps_its_rows_and_takes_further_merges(spark, scratch):
+    table = MergedDimensionTable(spark, os.path.join(scratch, "compacted"), PRODUCT)
+    plain = MergedDimensionTable(spark, os.path.join(scratch, "plain"), PRODUCT)
+    names = ["Nut", "Hex nut", "Nut"]
+    rows = lambda t: sorted(map(tuple, t.read().collect()))
+    assert not table.compact()
+    for k, name in enumerate(names):
+        for t in (table, plain):
+            assert t.merge(k, source(spark, [(1, "Bolt"), (2, name)]), LOADS[k])
+        # A compaction that died before its commit row.
+        stray = spark.createDataFrame([(99, 5, "Ghost", START, START)], PRODUCT.schema)
+        write_table(stray, os.path.join(scratch, "compacted", "base", f"merge_no={k}"))
+        assert rows(table) == rows(plain)
+        assert table.compact()
+        assert not table.compact()
+        assert rows(table) == rows(plain)
+    with pytest.raises(ValueError):
+        plain.merge(-1, source(spark, []), LOADS[0])
