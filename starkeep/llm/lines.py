@@ -58,14 +58,14 @@ def first_lines(docs: DataFrame) -> DataFrame:
     lines = (
         _lines(docs)
         .select("doc_id", "version", F.posexplode("lines").alias("line", "text"))
-        .select(F.struct(*PLACE).alias("place"), "text", words.alias("words"))
         .where(_is_long(F.col("text")))
+        .select(F.struct(*PLACE).alias("place"), "text", words.alias("words"))
     )
-    return (
-        lines.groupBy(F.xxhash64("text").alias("key"), F.hash("text").alias("check"))
-        .agg(F.min("place").alias("place"), F.first(_halves(F.col("words"), F.size("words"))).alias("halves"))
-        .drop("check")
+    # The texts stay behind here, as the grouping sorts its rows.
+    hashed = lines.select(
+        "place", F.xxhash64("text").alias("key"), F.hash("text").alias("check"), _halves(F.col("words"), F.size("words")).alias("halves")
     )
+    return hashed.groupBy("key", "check").agg(F.min("place").alias("place"), F.first("halves").alias("halves")).drop("check")
 
 
 def _near_candidates(docs: DataFrame, firsts: DataFrame) -> DataFrame:
