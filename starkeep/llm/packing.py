@@ -9,6 +9,7 @@ task packs its own rows without a shuffle; only its last sequence can stay short
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,20 +29,42 @@ END_OF_DOCUMENT = np.array([1], "<u4").tobytes()
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The tokenizer's marker, which is one token wherever a text has it.
 MARKERS = {"<|endoftext|>": 50256}
+#: White space on which the cutting pattern can run out of stack.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
-def read_tokenizer(path: str) -> tiktoken.Encoding:
+class Tokenizer:
     """A byte-level tokenizer from its rank file: a token in base 64 and its id on each line."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=MARKERS)
 
-
-def encode(tokenizer: tiktoken.Encoding, text: str | None) -> bytes:
-    """The ids of the text and of its end, as little-endian 32-bit numbers."""
-    return tokenizer.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + END_OF_DOCUMENT
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.texts = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=MARKERS)
+        self.uncut = tiktoken.Encoding(path, pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+    def _ids(self, text: str) -> bytes:
+        return self.texts.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
+
+    def _by_long_spaces(self, text: str) -> Iterator[bytes]:
+        """The pattern takes a run of white space whole, but for its last character where a word follows."""
+        at = 0
+        for run in LONG_SPACE.finditer(text):
+            whole = run.end() == len(text) or text.startswith(tuple(MARKERS), run.end())
+            end = run.end() if whole else run.end() - 1
+            yield self._ids(text[at : run.start()])
+            yield self.uncut.encode_to_numpy(text[run.start() : end]).astype("<u4").tobytes()
+            at = end
+        yield self._ids(text[at:])
+
+    def encode(self, text: str | None) -> bytes:
+        """The ids of the text and of its end, as little-endian 32-bit numbers."""
+        try:
+            ids = self._ids(text or "")
+        except ValueError:  # out of stack
+            ids = b"".join(self._by_long_spaces(text))
+        return ids + END_OF_DOCUMENT
 
 
 class Packer:
@@ -100,12 +123,12 @@ def pack(docs: DataFrame, tokenizer: str) -> DataFrame:
     arrow = to_arrow_schema(StructType.fromDDL(SCHEMA))
 
     def run(batches):
-        encoding = read_tokenizer(tokenizer)
+        encode = Tokenizer(tokenizer).encode
         packer = Packer(TaskContext.get().partitionId() << 33)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 ids, texts = (column.to_pylist() for column in batch.slice(at, ROWS_AT_ONCE).columns)
-                pieces = [p for doc_id, text in zip(ids, texts, strict=True) for p in packer.add(doc_id, encode(encoding, text))]
+                pieces = [p for doc_id, text in zip(ids, texts, strict=True) for p in packer.add(doc_id, encode(text))]
                 if pieces:
                     yield record_batch(arrow, list(zip(*pieces, strict=True)))
         if pieces := list(packer.finish()):

@@ -49,6 +49,15 @@ def test_sequences_are_gapless_and_full_but_for_one_a_task(pieces):
     assert sum(total < packing.CAPACITY for total in totals) <= 3
 
 
+def test_long_runs_of_white_space():
+    mine = packing.Tokenizer(os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+    other = tokenizers.Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    run = " \n\u3000" * 500_000
+    for text in (f"a{run}b c{run}", f"{run}\tb", f"{run}<|endoftext|>{run} <|endoftext|>", f"a{run}\x1c{run}\n!"):
+        ids = [*other.encode(text, add_special_tokens=False).ids, 1]
+        assert mine.encode(text) == np.array(ids, "<u4").tobytes()
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack(docs, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).count() == 0
