@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.jobs import common
@@ -14,7 +15,9 @@ from starkeep.operators.checks import (
     check_not_null as nulls_in,
     check_primary_key,
     check_string_length,
+    missing_references,
 )
+from starkeep.operators.joins import join_small
 from starkeep.sources.storage import new_work_folder, read_table, write_table
 from starkeep.specs import CUSTOMER, PRODUCT
 
@@ -77,7 +80,9 @@ def validate_source_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
             for c, n in rule["limits"].items()
         ]
         flagged = df.withColumn("_problems", F.filter(F.array(*checks), lambda x: x.isNotNull()))
-        bad = flagged.filter(F.size("_problems") > 0)
+        # A plain filter on the columns reaches the scan, where no text limit stands in the way.
+        broken = [F.col(c).isNull() for c in rule["required"]] + [F.length(F.rtrim(c)) > n for c, n in rule["limits"].items()]
+        bad = flagged.filter(reduce(Column.__or__, broken))
         write_table(bad.drop("_problems"), os.path.join(quarantine, table))
         parts.append(
             read_table(spark, os.path.join(quarantine, table))
@@ -113,21 +118,21 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """References between the source tables that point to no row, with referring row counts."""
     src = common.sources(spark, source_dir)
 
-    def report(orphans: DataFrame, table: str, column: str) -> DataFrame:
-        return orphans.groupBy(F.col(column).cast("long").alias("key_value")).agg(
-            F.count(F.lit(1)).cast("long").alias("rows")
-        ).select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "key_value", "rows")
+    def report(lost: DataFrame, table: str, column: str) -> DataFrame:
+        return lost.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+                           F.col(column).cast("long").alias("key_value"), "rows")
 
     detail, header = src.detail, src.header
     parts = [
-        report(check_foreign_key(detail, "sales_order_id", header, "sales_order_id"), "order_detail", "sales_order_id"),
-        report(check_foreign_key(detail, "product_id", src.product, "product_id"), "order_detail", "product_id"),
-        report(check_foreign_key(header, "customer_id", src.customer, "customer_id"), "order_header", "customer_id"),
+        report(missing_references(detail, "sales_order_id", header, "sales_order_id"), "order_detail", "sales_order_id"),
+        report(missing_references(detail, "product_id", src.product, "product_id"), "order_detail", "product_id"),
+        report(missing_references(header, "customer_id", src.customer, "customer_id"), "order_header", "customer_id"),
     ]
     people = src.person.select(F.col("extract_no").alias("_pe"), F.col("business_entity_id").alias("_pb")).distinct()
     customers = src.customer.filter(F.col("person_id").isNotNull())
     lonely = customers.join(
         people, (F.col("extract_no") == F.col("_pe")) & (F.col("person_id") == F.col("_pb")), "left_anti")
+    lonely = lonely.groupBy("person_id").agg(F.count(F.lit(1)).alias("rows"))
     parts.append(report(lonely, "customer_extract", "person_id"))
     out = parts[0]
     for p in parts[1:]:
@@ -145,7 +150,13 @@ def quarantine_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     parts = []
     for table in ("product_extract", "order_header", "order_detail"):
         df = src.table(table)
-        repeated = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+        # Only rows whose hash repeats are grouped whole, so long texts of the others stay where they are.
+        hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+        again = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash")
+        repeated = (
+            join_small(hashed, again, "_hash", "left_semi")
+            .groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+        )
         write_table(repeated, os.path.join(quarantine, table))
         parts.append(read_table(spark, os.path.join(quarantine, table)).select(
             *_row_key(df, table), F.col("copies").cast("long")))

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from starkeep.functions.columns import end_lit
 from starkeep.jobs import common
 from starkeep.jobs.sales import _plain
+from starkeep.operators.extract import lines_of_orders
 from starkeep.operators.joins import join_small
 from starkeep.operators.keys import rows_with_keys
 from starkeep.operators.reports import count_by_group, rank_by_count, top_sellers as rank_versions
-from starkeep.sources.tables import lines_as_of, online, orders_as_of
+from starkeep.sources.tables import online, orders_as_of
 from starkeep.specs import PRODUCT
 
 
@@ -137,7 +138,7 @@ def _feed_online_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     src = common.sources(spark, source_dir)
     orders = orders_as_of(src.header)
     orders = orders.filter(online(orders))
-    return lines_as_of(src.detail, cols=("sales_order_id", "product_id")).join(orders, "sales_order_id")
+    return lines_of_orders(src.detail, orders, src.header, cols=("product_id",))
 
 
 def approx_top_sellers(spark: SparkSession, source_dir: str, share: float = 0.01) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from starkeep.constants import CALENDAR_END, CALENDAR_START
 from starkeep.functions.columns import narrow_types, ts_lit
 from starkeep.jobs import common
-from starkeep.operators.extract import extract_sales
+from starkeep.operators.extract import extract_sales, lines_of_orders
 from starkeep.operators.extract import filter_online_orders as online_orders
 from starkeep.operators.joins import join_small
 from starkeep.operators.keys import (
@@ -40,7 +40,7 @@ from starkeep.plans.loads import (
 )
 from starkeep.plans.plain import load_plain_star as plain_star
 from starkeep.sources.storage import conform_schema, new_work_folder, publish_rows, stage_rows
-from starkeep.sources.tables import extract_rows, lines_as_of, online, orders_as_of
+from starkeep.sources.tables import extract_rows, online, orders_as_of
 from starkeep.specs import CUSTOMER, FACT_SCHEMA, PRODUCT
 
 SALES_LINE = ["sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total"]
@@ -177,7 +177,7 @@ def lookup_key_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
         F.collect_list(F.struct("valid_from", "name", "valid_to")).alias("_versions")
     )
     lines = _online_sales(spark, source_dir)
-    joined = join_small(lines, versions, F.col("product_id") == F.col("_vp"), "left")
+    joined = join_small(lines, versions, "product_id", "left", small_key="_vp")
     covering = F.filter(
         F.coalesce(F.col("_versions"), F.array()),
         lambda v: (v["valid_from"] <= F.col("order_date")) & (F.col("order_date") <= v["valid_to"]),
@@ -199,8 +199,8 @@ def _facts_view(wh_facts: DataFrame, customers: DataFrame, products: DataFrame,
     c = customers.select(F.col(CUSTOMER.key).alias("_ck"), F.col("customer_id").alias("_c_id"), "last_name")
     d = calendar.select(F.col("dimension_date_id").alias("_dk"), F.col("date").alias("order_day"),
                         "month_name", "day_name")
-    out = join_small(wh_facts, p, F.col("product_key") == F.col("_pk"), "left")
-    out = out.join(c, F.col("customer_key") == F.col("_ck"), "left")
+    out = join_small(wh_facts, p, "product_key", "left", small_key="_pk")
+    out = join_small(out, c, "customer_key", "left", small_key="_ck")
     out = out.join(F.broadcast(d), F.col("date_id") == F.col("_dk"), "left")
     return out.select(
         "sales_order_detail_id", "load_no",
@@ -265,7 +265,7 @@ def load_plain_star(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full load without history from the latest extract; loaded lines with product names."""
     star = _plain(spark, source_dir)
     names = star.products.select(F.col(PRODUCT.key).alias("_pk"), F.col("name").alias("product_name"))
-    return join_small(star.facts, names, F.col("product_key") == F.col("_pk"), "left").select(
+    return join_small(star.facts, names, "product_key", "left", small_key="_pk").select(
         "sales_order_detail_id", "customer_id", "product_id", "product_name", "date_id", "quantity", "line_total"
     )
 
@@ -277,8 +277,8 @@ def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     c = star.customers.select(F.col(CUSTOMER.key).alias("_ck"), "first_name", "last_name")
     d = star.calendar.select(F.col("dimension_date_id").alias("_dk"), F.col("date").alias("calendar_date"),
                              "month_name")
-    out = join_small(star.facts, p, F.col("product_key") == F.col("_pk"), "inner")
-    out = star_join(out, c, "customer_key", "_ck")
+    out = join_small(star.facts, p, "product_key", small_key="_pk")
+    out = join_small(out, c, "customer_key", small_key="_ck")
     out = star_join(out, F.broadcast(d), "date_id", "_dk")
     return out.select("sales_order_detail_id", "first_name", "last_name", "product_name", "calendar_date",
                       "month_name", "quantity", "line_total")
@@ -326,9 +326,9 @@ def _final_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every line of the whole feed with its final header, arrival times and load window."""
     src = common.sources(spark, source_dir)
     sched = common.schedule(spark, source_dir)
-    orders = orders_as_of(src.header, None)
+    latest = [F.max_by(c, "revision_number").alias(c) for c in ("customer_id", "order_date", "online_order_flag")]
+    orders = src.header.groupBy("sales_order_id").agg(*latest, F.min("modified_date").alias("header_arrival"))
     orders = orders.filter(online(orders))
-    first_seen = src.header.groupBy("sales_order_id").agg(F.min("modified_date").alias("header_arrival"))
     lines = src.detail.groupBy("sales_order_detail_id").agg(
         F.first("sales_order_id").alias("sales_order_id"), F.first("product_id").alias("product_id"),
         F.min("modified_date").alias("line_arrival"),
@@ -337,7 +337,7 @@ def _final_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     for k in sorted(sched):
         cond = F.col("order_date") <= ts_lit(sched[k])
         window = F.when(cond, F.lit(k)) if window is None else window.when(cond, F.lit(k))
-    sales = lines.join(orders, "sales_order_id").join(first_seen, "sales_order_id")
+    sales = join_small(lines, orders, "sales_order_id", bound=src.header)
     sales = sales.withColumn("load_no", window.cast("int"))
     return sales.filter(F.col("load_no").isNotNull())
 
@@ -448,10 +448,9 @@ def backfill_late_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = common.warehouse(spark, source_dir)
     src = common.sources(spark, source_dir)
     late = late_arriving_sales(spark, source_dir).select("sales_order_detail_id", "load_no")
-    lines = lines_as_of(src.detail, cols=("sales_order_id", "order_qty", "line_total", "product_id"))
-    orders = orders_as_of(src.header)
-    batch = rows_with_keys(lines, late.select("sales_order_detail_id"), "sales_order_detail_id")
-    batch = batch.join(orders, "sales_order_id").join(late, "sales_order_detail_id").select(
+    lines = rows_with_keys(src.detail, late.select("sales_order_detail_id"), "sales_order_detail_id")
+    batch = lines_of_orders(lines, orders_as_of(src.header), src.header)
+    batch = batch.join(late, "sales_order_detail_id").select(
         "sales_order_detail_id", "load_no", "customer_id", "product_id", "order_date",
         F.col("order_qty").alias("quantity"), F.col("line_total").cast("decimal(20,6)").alias("line_total"),
     )

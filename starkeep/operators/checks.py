@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import end_lit, text_length
+from starkeep.operators.joins import join_small
 from starkeep.specs import DimensionSpec
 
 
@@ -31,11 +32,20 @@ def check_primary_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 
 def check_foreign_key(df: DataFrame, fk: str, dim: DataFrame, key: str) -> DataFrame:
-    """Rows whose non-NULL ``fk`` names no row of ``dim``."""
+    """Rows whose non-NULL ``fk`` names no row of ``dim``.
+
+    Each referring value is looked up once, so a value that many rows hold
+    doesn't burden one task; the rows are then joined to the few lost values.
+    """
+    lost = missing_references(df, fk, dim, key)
+    return join_small(df, lost.select(fk), fk, "left_semi")
+
+
+def missing_references(df: DataFrame, fk: str, dim: DataFrame, key: str) -> DataFrame:
+    """Non-NULL values of ``fk`` that name no row of ``dim``, with the number of ``rows`` that hold them."""
+    values = df.filter(F.col(fk).isNotNull()).groupBy(fk).agg(F.count(F.lit(1)).alias("rows"))
     keys = dim.select(F.col(key).alias("_fk_target")).distinct()
-    return df.filter(F.col(fk).isNotNull()).join(
-        keys, F.col(fk) == F.col("_fk_target"), "left_anti"
-    )
+    return values.join(keys, F.col(fk) == F.col("_fk_target"), "left_anti")
 
 
 def check_string_length(df: DataFrame, limits: Mapping[str, int], id_cols: Sequence[str]) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import fill_text_defaults, ts_lit
-from starkeep.operators.joins import join_small, join_splitting_hot_keys
-from starkeep.sources.tables import extract_rows, lines_as_of, online, orders_as_of
+from starkeep.operators.joins import join_small
+from starkeep.sources.tables import arrived_by, extract_rows, online, orders_as_of
 
 CUSTOMER_NAME_COLS = ("title", "first_name", "middle_name", "last_name")
 
@@ -73,6 +73,25 @@ def filter_online_orders(header: DataFrame, as_of: dt.datetime | None = None) ->
     return orders.filter(online(orders)).select("sales_order_id", "customer_id", "order_date")
 
 
+def lines_of_orders(
+    detail: DataFrame,
+    orders: DataFrame,
+    bound: DataFrame,
+    as_of: dt.datetime | None = None,
+    cols: tuple[str, ...] = ("product_id", "order_qty", "line_total"),
+) -> DataFrame:
+    """Lines that had arrived at ``as_of``, with the columns of their order, which is in ``orders``.
+
+    Lines of other orders go first, so only the wanted ones are de-duplicated: an
+    incremental load shuffles what its window holds, not all lines ever received.
+    ``bound`` has at least as many rows as ``orders`` and is cheap to count.
+    """
+    arrived = arrived_by(detail, as_of).select("sales_order_detail_id", "sales_order_id", *cols)
+    return join_small(arrived, orders, "sales_order_id", bound=bound).dropDuplicates(
+        ["sales_order_id", "sales_order_detail_id"]
+    )
+
+
 def extract_sales(
     header: DataFrame,
     detail: DataFrame,
@@ -89,20 +108,17 @@ def extract_sales(
     ``after``/``until`` only orders dated in (after, until] are kept.  Repeated
     deliveries count once; distinct lines that look alike are all kept.
     """
-    orders = orders_as_of(header, as_of)
-    orders = orders.filter(online(orders))
-    if after is not None:
-        orders = orders.filter(F.col("order_date") > ts_lit(after))
-    if until is not None:
-        orders = orders.filter(F.col("order_date") <= ts_lit(until))
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        rows = rows.filter(online(rows))
+        if after is not None:
+            rows = rows.filter(F.col("order_date") > ts_lit(after))
+        return rows if until is None else rows.filter(F.col("order_date") <= ts_lit(until))
+
+    orders = wanted(orders_as_of(header, as_of))
     orders = join_small(orders, customer_keys.select("customer_id").distinct(), "customer_id", "left_semi",
                         bound=customer_keys)
-    # Repeated deliveries collapse map-side before the lines are shuffled (a
-    # line may be delivered any number of times); the de-duplicated lines are
-    # then joined by order, with orders holding a large share of all lines
-    # split off and joined to their broadcast header instead.
-    lines = lines_as_of(detail, as_of, cols=("sales_order_id", "product_id", "order_qty", "line_total"))
-    sales = join_splitting_hot_keys(lines, orders, "sales_order_id", "inner")
+    sales = lines_of_orders(detail, orders, wanted(arrived_by(header, as_of)), as_of)
     sales = join_small(sales, product_keys.select("product_id").distinct(), "product_id", "left_semi",
                        bound=product_keys)
     return sales.select(

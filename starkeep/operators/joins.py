@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from starkeep.constants import BROADCAST_ROW_LIMIT, HOT_KEY_MIN_ROWS, HOT_KEY_SAMPLE
 
+#: Keys that the search for hot ones counts at a time.
+TRACKED_KEYS = 100_000
+
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """Count the rows of ``df`` (stopping just past the limit) and compare them with ``max_rows``."""
@@ -21,6 +24,7 @@ def join_small(
     max_rows: int = BROADCAST_ROW_LIMIT,
     bound: DataFrame | None = None,
     small_enough: bool | None = None,
+    small_key: str | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when its row count is proven small.
 
@@ -32,13 +36,14 @@ def join_small(
     the aggregate twice.  A caller that already counted passes ``small_enough``.
     Past the limit, a join on one column name splits off the hottest keys
     (see ``join_splitting_hot_keys``); ``small`` then holds one row per key.
+    ``small_key`` names that column in ``small`` if it has another name there.
     """
     if small_enough is None:
         small_enough = fits_broadcast(small if bound is None else bound, max_rows)
     if small_enough:
-        return big.join(F.broadcast(small), on, how)
+        return big.join(F.broadcast(small), F.col(on) == F.col(small_key) if small_key else on, how)
     if isinstance(on, str):
-        return join_splitting_hot_keys(big, small, on, how)
+        return join_splitting_hot_keys(big, small, on, how, small_key)
     return big.join(small, on, how)
 
 
@@ -46,18 +51,16 @@ def hot_keys(df: DataFrame, key: str, sample_fraction: float = HOT_KEY_SAMPLE,
              min_rows: int = HOT_KEY_MIN_ROWS) -> list:
     """Values of ``key`` that hold more rows than one shuffle partition should.
 
-    Estimated from a sample: a key counts as hot when it holds at least
-    ``min_rows`` rows and more than an average partition's share.  There are at
-    most as many hot keys as shuffle partitions, so the list is small.  The
-    estimate only picks a join strategy; it never changes a result.
+    Estimated from a sample in one pass without a shuffle of the rows: a key
+    counts as hot when it holds at least ``min_rows`` rows and more than an
+    average partition's share, so there are fewer hot keys than shuffle
+    partitions.  The estimate only picks a join strategy; it never changes a result.
     """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sampled = df.select(key).sample(fraction=sample_fraction, seed=17).filter(F.col(key).isNotNull())
-    counts = sampled.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    limit = max(min_rows * sample_fraction, total / partitions)
-    rows = counts.filter(F.col("_n") > F.lit(limit)).collect()
-    return [r[key] for r in rows]
+    partitions = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), TRACKED_KEYS // 10)
+    sampled = df.select(F.col(key).alias("k")).sample(fraction=sample_fraction, seed=17)
+    found = sampled.agg(F.expr(f"approx_top_k(k, {partitions}, {TRACKED_KEYS})").alias("top"), F.count("k").alias("n")).first()
+    limit = max(min_rows * sample_fraction, found.n / partitions)
+    return [r["item"] for r in found.top if r["item"] is not None and r["count"] > limit]
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner",

@@ -58,16 +58,15 @@ def assign_surrogate_keys(
         .collect(),
         key=lambda r: r["_part"],
     )
-    base: list = []
-    running = start_after
+    offsets, running = [], start_after
     for r in stats:
-        base += [F.lit(int(r["_part"])), F.lit(running + 1 - int(r["first"]))]
-        running += int(r["n"])
-    if not base:
-        return staged.drop("_part", "_row").withColumn(key, F.lit(None).cast("long"))
-    offsets = F.create_map(*base)
-    return staged.withColumn(key, (offsets[F.col("_part")] + F.col("_row")).cast("long")).drop(
-        "_part", "_row"
+        offsets.append((r["_part"], running + 1 - r["first"]))
+        running += r["n"]
+    offsets = df.sparkSession.createDataFrame(offsets, "_part int, _offset long")
+    return (
+        staged.join(F.broadcast(offsets), "_part")
+        .withColumn(key, F.col("_offset") + F.col("_row"))
+        .drop("_part", "_row", "_offset")
     )
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.constants import CALENDAR_END, CALENDAR_START
@@ -198,9 +198,9 @@ def fact_violations(facts: DataFrame, customers: DataFrame, products: DataFrame,
     """Batch rows that break the fact table's rules, each once.
 
     Rules: no NULL key or measure, every key names a dimension row, sales_id
-    unique and above the ids already published.  All rules are evaluated in
-    one pass: the dimension key sets are joined by counted broadcast where
-    they fit, and repeated ids are counted over a window on sales_id.
+    unique and above the ids already published.  The dimension key sets are
+    joined by counted broadcast where they fit.  Ids are counted alone, and the
+    rows are joined to repeated ids only if there are any.
     """
     small = small or {}
     flagged = facts
@@ -210,16 +210,18 @@ def fact_violations(facts: DataFrame, customers: DataFrame, products: DataFrame,
         ("date_id", calendar, "dimension_date_id", "date"),
     ):
         present = dim.select(F.col(key).alias(f"_has_{fk}")).distinct()
-        flagged = join_small(flagged, present, F.col(fk) == F.col(f"_has_{fk}"), "left", bound=dim,
-                             small_enough=small.get(name))
-    flagged = flagged.withColumn("_repeats", F.count(F.lit(1)).over(Window.partitionBy("sales_id")))
-    repeats = F.col("_repeats")
+        flagged = join_small(flagged, present, fk, "left", bound=dim, small_enough=small.get(name),
+                             small_key=f"_has_{fk}")
+    repeated = facts.groupBy(F.col("sales_id").alias("_id")).agg(F.count(F.lit(1)).alias("_repeats")).filter("_repeats > 1")
     broken = F.lit(False)
+    if not repeated.isEmpty():
+        flagged = flagged.join(repeated, F.col("sales_id") == F.col("_id"), "left")
+        broken = F.col("_repeats").isNotNull()
     for c in FACT_REQUIRED:
         broken = broken | F.col(c).isNull()
     for fk in ("customer_key", "product_key", "date_id"):
         broken = broken | F.col(f"_has_{fk}").isNull()
-    broken = broken | (repeats > 1) | (F.col("sales_id") <= F.lit(existing_max_id))
+    broken = broken | (F.col("sales_id") <= F.lit(existing_max_id))
     return flagged.filter(broken).select(*facts.columns)
 
 

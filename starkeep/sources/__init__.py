@@ -19,7 +19,6 @@ from starkeep.sources.tables import (
     Sources,
     arrived_by,
     extract_rows,
-    lines_as_of,
     online,
     orders_as_of,
     read_source,
@@ -33,7 +32,6 @@ __all__ = [
     "arrived_by",
     "empty_frame",
     "extract_rows",
-    "lines_as_of",
     "materialize",
     "new_work_folder",
     "online",

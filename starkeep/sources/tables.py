@@ -171,30 +171,11 @@ def orders_as_of(
     """One row per order: its highest revision that had arrived at ``as_of``.
 
     Repeated deliveries of a revision are identical, so any copy of the highest
-    revision serves.  The aggregate runs partially before the shuffle.
+    revision serves.  The aggregate runs partially before the shuffle, and columns
+    taken one by one let it hash rather than sort.
     """
-    cols = list(cols)
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("revision_number"))
-    return (
-        arrived_by(header, as_of)
-        .groupBy("sales_order_id")
-        .agg(latest.alias("_h"))
-        .select("sales_order_id", *[F.col(f"_h.{c}").alias(c) for c in cols])
-    )
-
-
-def lines_as_of(
-    detail: DataFrame,
-    as_of: dt.datetime | None = None,
-    cols: Iterable[str] = ("sales_order_id", "product_id", "order_qty", "line_total"),
-) -> DataFrame:
-    """One row per order line that had arrived at ``as_of``; repeated deliveries count once."""
-    cols = [c for c in cols if c != "sales_order_detail_id"]
-    return (
-        arrived_by(detail, as_of)
-        .select("sales_order_detail_id", *cols)
-        .dropDuplicates(["sales_order_detail_id"])
-    )
+    latest = [F.max_by(c, "revision_number").alias(c) for c in cols]
+    return arrived_by(header, as_of).groupBy("sales_order_id").agg(*latest)
 
 
 def online(df: DataFrame) -> Column:
