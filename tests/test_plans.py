@@ -23,6 +23,12 @@ def test_load_time_filter_is_pushed_into_the_scan(spark):
     assert "ReadSchema: struct<sales_order_id:bigint,sales_order_detail_id:bigint,order_qty:int,product_id" in plan
 
 
+def test_only_lines_of_wanted_orders_are_deduplicated(spark):
+    plan = plan_text(sales.extract_sales_since(spark, data_dir("sf0.001")))
+    # The lines carry their order's columns by then, so the join comes first.
+    assert "partial_first(customer_id" in plan and "partial_first(order_date" in plan
+
+
 @pytest.mark.parametrize("job", [
     sales.extract_online_sales, sales.lookup_key_at_order_time, sales.run_warehouse_cycle,
     reports.top_sellers, reports.top_sellers_by_business_key, reports.monthly_sales_summary,
