@@ -89,17 +89,26 @@ def _near_candidates(docs: DataFrame, firsts: DataFrame) -> DataFrame:
 def _deletion_keys(candidates: DataFrame) -> DataFrame:
     """(place, how, key) for what is left of each line without each of its words.
 
-    The key combines the hashes of neighbouring words, so leaving one out changes three of them.
+    The key combines the hashes of words with their places, so equal keys mean equal words in
+    the same order. Words after the one left out move up by one place.
     """
     n = F.size("words") - 2
-    word = lambda at: F.get("words", at)
-    pair = lambda a, b: F.xxhash64(word(a), word(b))
-    all_pairs = F.aggregate(F.sequence(F.lit(0), n), F.lit(0).cast("long"), lambda x, i: x.bitwiseXOR(pair(i, i + 1)))
-    change = lambda i: pair(i - 1, i).bitwiseXOR(pair(i, i + 1)).bitwiseXOR(pair(i - 1, i + 1))
-    lines = candidates.select("place", "words", n.alias("n"), all_pairs.alias("all"))
-    without = lines.select(
-        "place", "n", "all", F.posexplode(F.transform(F.sequence(F.lit(1), "n"), change)).alias("at", "change")
-    ).withColumn("left", F.col("all").bitwiseXOR(F.col("change")))
+    placed = lambda at, place: F.xxhash64(F.get("words", at), place)
+    combined = lambda first, moved: F.aggregate(
+        F.sequence(F.lit(first), n), F.lit(0).cast("long"), lambda x, i: x.bitwiseXOR(placed(i, i - moved))
+    )
+    lines = candidates.select("place", "words", n.alias("n"), combined(0, 0).alias("all"), combined(1, 1).alias("moved"))
+    # Going on by one word puts the last one back and takes the next one out. These changes add up in
+    # steps that double in length.
+    changes = F.transform(F.sequence(F.lit(1), "n"), lambda i: placed(i - 1, i - 1).bitwiseXOR(placed(i, i - 1)))
+    steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2("n")).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+    earlier = lambda so_far, at: F.coalesce(F.get(so_far, at), F.lit(0).cast("long"))
+    summed = F.aggregate(
+        steps, changes, lambda so_far, step: F.transform(so_far, lambda x, i: x.bitwiseXOR(earlier(so_far, i - step)))
+    )
+    without = lines.select("place", "n", "moved", F.posexplode(summed).alias("at", "change")).withColumn(
+        "left", F.col("moved").bitwiseXOR(F.col("change"))
+    )
     key = lambda how, *parts: F.struct(F.lit(how).alias("how"), F.xxhash64(*parts).alias("key"))
     both = F.array(key(REPLACED, "left", "n", "at"), key(SHORTENED, "left", F.col("n") - 1))
     return without.select("place", F.inline(both)).union(lines.select("place", F.lit(WHOLE), F.xxhash64("all", "n")))

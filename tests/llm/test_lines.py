@@ -52,6 +52,19 @@ def test_same_lines_stay_as_by_brute_force(spark):
     assert found == by_brute_force(rows)
 
 
+def test_near_copies_among_lines_of_few_distinct_words(spark):
+    rng = random.Random(7)
+    rows = []
+    for doc_id in range(0, 400, 2):
+        line = rng.choices("01", k=12)
+        rows.append((doc_id, " ".join(line)))
+        at = rng.randrange(12)
+        line[at : at + rng.choice([0, 1])] = rng.choice([[], ["0"], ["1"]])
+        rows.append((doc_id + 1, " ".join(line)))
+    found = {r.doc_id: r.kept for r in lines.kept_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == by_brute_force(rows)
+
+
 def test_documents_lose_lines_and_keep_other_columns(spark):
     # Made-up rows with repeated ids, column names that the operator uses itself, and a null id.
     rows = [
