@@ -7,9 +7,8 @@ neighbourhood: each line gives a key for what is left of it without each of its
 and lines with equal keys are verified. Only lines that share their first or last half
 with another one can be near copies, so only they give keys.
 
-Words are what stands between spaces. Lines of fewer than three words always stay, and
-ones of fewer than five have no near copies, as one word is too much of them. A null text
-has no lines. Rows that repeat a doc_id and its text are judged as one.
+Words are what stands between spaces. Blank lines always stay, and lines of fewer than five
+words have no near copies, as one word is too much of them. A null text has no lines. Rows that repeat a doc_id and its text are judged as one.
 """
 
 from __future__ import annotations
@@ -19,16 +18,15 @@ from pyspark.sql import functions as F
 
 from starkeep.llm.common import free_name, save
 
-MIN_WORDS, MIN_NEAR_WORDS = 3, 5
+MIN_NEAR_WORDS = 5
 #: How a line came to a key: one word replaced, one word left out, or as it is.
 REPLACED, SHORTENED, WHOLE = 0, 1, 2
 
 PLACE = ("doc_id", "version", "line")
 
 
-def _is_long(line: Column) -> Column:
-    """Whether a line has MIN_WORDS words: then it goes on after that many but one."""
-    return F.substring_index(line, " ", MIN_WORDS - 1) != line
+def _is_blank(line: Column) -> Column:
+    return ~line.rlike(r"\S")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -53,12 +51,12 @@ def _halves(words: Column, n: Column) -> Column:
 
 
 def first_lines(docs: DataFrame) -> DataFrame:
-    """The first place of each distinct line with enough words, and the keys of its halves."""
+    """The first place of each distinct line that isn't blank, and the keys of its halves."""
     words = F.split("text", " ")
     lines = (
         _lines(docs)
         .select("doc_id", "version", F.posexplode("lines").alias("line", "text"))
-        .where(_is_long(F.col("text")))
+        .where(~_is_blank(F.col("text")))
         .select(F.struct(*PLACE).alias("place"), "text", words.alias("words"))
     )
     # The texts stay behind here, as the grouping sorts its rows.
@@ -163,12 +161,12 @@ def kept_lines(docs: DataFrame) -> DataFrame:
         firsts.join(near_copies(docs, firsts), "place", "left_anti")
         .select("place.*")
         .groupBy("doc_id", "version")
-        .agg(F.collect_list("line").alias("long"))
+        .agg(F.collect_list("line").alias("firsts"))
     )
-    short = F.transform("lines", lambda line, i: F.when(~_is_long(line), i))
-    judged = _lines(docs).select("doc_id", "version", F.size("lines").alias("n_lines"), F.array_compact(short).alias("short"))
+    blank = F.transform("lines", lambda line, i: F.when(_is_blank(line), i))
+    judged = _lines(docs).select("doc_id", "version", F.size("lines").alias("n_lines"), F.array_compact(blank).alias("blank"))
     same = lambda name: F.col(f"d.{name}").eqNullSafe(F.col(f"k.{name}"))
-    both = F.concat("short", F.coalesce("long", F.array().cast("array<int>")))
+    both = F.concat("blank", F.coalesce("firsts", F.array().cast("array<int>")))
     return (
         judged.alias("d")
         .join(kept.alias("k"), same("doc_id") & same("version"), "left")

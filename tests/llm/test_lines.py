@@ -16,7 +16,7 @@ def by_brute_force(rows):
         kept = []
         for number, line in enumerate((text or "").split("\n")):
             words = line.split(" ")
-            if len(words) >= 3:
+            if line.strip():
                 near = len(words) >= 5
                 if any(words == old or near and len(old) >= 5 and one_word_apart(words, old) for old in seen):
                     seen.append(words)
@@ -52,6 +52,13 @@ def test_same_lines_stay_as_by_brute_force(spark):
     assert found == by_brute_force(rows)
 
 
+def test_short_lines_and_ones_without_spaces_stay_once(spark):
+    texts = ["Menu\n\nabout us\n \t\nMenu", "about us\n\n今日は天気がいいので散歩に行きます", "今日は天気がいいので散歩に行きます\na\tb\tc\na\tb\tc\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.kept for r in lines.kept_lines(docs).collect()}
+    assert found == {0: [0, 1, 2, 3], 1: [1, 2], 2: [1, 3]}
+
+
 def test_near_copies_among_lines_of_few_distinct_words(spark):
     rng = random.Random(7)
     rows = []
