@@ -111,12 +111,15 @@ def close_links(fingerprints: DataFrame) -> DataFrame:
 
 
 def clusters(rows: DataFrame) -> DataFrame:
-    """(fingerprint, component_id) for each distinct fingerprint of ``rows`` (doc_id, fingerprint)."""
+    """(fingerprint, component, component_id) for each distinct fingerprint of ``rows`` (doc_id, fingerprint).
+
+    ``component`` tells the groups apart. ``component_id`` is a group's least doc_id, which others may share.
+    """
     distinct = save(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "fingerprints")
     named = connected_components(close_links(distinct)).withColumnRenamed("node", "fingerprint")
     distinct = distinct.join(named, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     least = distinct.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return distinct.join(least, "component").select("fingerprint", "component_id")
+    return distinct.join(least, "component").select("fingerprint", "component", "component_id")
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
@@ -141,5 +144,5 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
     marked = save(map_column(marked, ["text"], bits, lambda texts: [fingerprint(text) for text in texts]), "marked")
     slim = marked.select(F.col(row).alias("row"), "doc_id", F.col(bits).alias("fingerprint"))
     first = F.min(F.struct("doc_id", "row")).getField("row")
-    kept = slim.join(clusters(slim), "fingerprint").groupBy("component_id").agg(first.alias(row)).select(row)
+    kept = slim.join(clusters(slim), "fingerprint").groupBy("component").agg(first.alias(row)).select(row)
     return marked.join(kept, row, "left_semi").select(*docs.columns)

@@ -64,3 +64,9 @@ def test_rows_that_repeat_an_id_count_once(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "x y z")], "doc_id long, text string")
     assert simhash.drop_near_copies(docs).count() == 2
     assert simhash.group_near_copies(docs.limit(0)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "a b c"), (None, "x y z"), (None, "x y z"), (1, "one two three"), (1, "four five six")]
+    kept = simhash.drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted({text for _, text in rows})
