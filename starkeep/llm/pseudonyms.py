@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
@@ -29,6 +30,19 @@ PATTERN = re.compile(
     r"|(?P<ssn>(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-]))"
     r"|(?P<card>(?<![\d.-])\d(?:[\x20-]?\d){12,18}(?![\d-]))"
 )
+#: Cards are printed in groups of three digits and more.
+PRINTED_CARD = re.compile(r"\d{3,}(?:[\x20-]\d{3,})*")
+#: Characters of an account number, by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+        21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+        24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+        28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ALPHABET = {c: letters for letters in (DIGITS, LOWER, UPPER) for c in letters}
 
@@ -96,15 +110,20 @@ def iban(text: str, key: bytes) -> str | None:
 
 
 def date(text: str, key: bytes) -> str | None:
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
+    """With slashes, the month stands first if the date is valid only so; then it does in the new one too."""
+    month_first = text[2] == "/" and int(text[3:5]) > 12
+    form = "%Y-%m-%d" if text[4] == "-" else "%m/%d/%Y" if month_first else f"%d{text[2]}%m{text[2]}%Y"
     try:
-        day = datetime.datetime.strptime(text, form).toordinal()
+        day = datetime.datetime.strptime(text, form).date()
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return None
-    new = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-    return datetime.date.fromordinal(new).strftime(form)
+    while True:
+        new = permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
+        day = datetime.date.fromordinal(FIRST_DAY + new)
+        if not month_first or day.day > 12:
+            return day.strftime(form)
 
 
 def ip(text: str, key: bytes) -> str | None:
@@ -133,18 +152,40 @@ def ssn(text: str, key: bytes) -> str | None:
 CHANGES = {"email": email, "iban": iban, "ip": ip, "date": date, "phone": phone, "ssn": ssn, "card": card}
 
 
+def candidates(kind: str, found: str, inside: bool) -> Iterator[str]:
+    """What may be the value at the start of ``found``, as a pattern can take in the words or numbers after it.
+
+    ``inside`` tells that it begins within a longer match that was refused.
+    """
+    if kind == "iban" and (length := IBAN_LENGTHS.get(found[:2])):
+        ends = [m.end() for m in re.finditer(r"\S", found)]
+        if length < len(ends):
+            yield found[: ends[length - 1]]
+    if kind != "card" or not inside:
+        yield found
+    if kind == "card" and (printed := PRINTED_CARD.match(found)):
+        for group in reversed(list(re.finditer(r"\d+", printed[0]))):
+            if sum(map(str.isdigit, found[: group.end()])) >= 13:
+                yield found[: group.end()]
+
+
 def replace_values(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
     """The text with pseudonyms, and where the values stood in the given text."""
     if text is None:
         return None, []
-    parts, at, replaced = [], 0, []
-    for m in PATTERN.finditer(text):
-        kind = next(name for name in CHANGES if m[name] is not None)
-        if (new := CHANGES[kind](m[0], key)) is not None:
-            parts += [text[at : m.start()], new]
-            at = m.end()
-            replaced.append({"kind": kind, "start": m.start(), "end": m.end()})
-    return "".join([*parts, text[at:]]), replaced
+    parts, done, at, refused, replaced = [], 0, 0, 0, []
+    while m := PATTERN.search(text, at):
+        kind, start = next(name for name in CHANGES if m[name] is not None), m.start()
+        for value in candidates(kind, m[0], start < refused):
+            if (new := CHANGES[kind](value, key)) is not None:
+                parts += [text[done:start], new]
+                at = done = start + len(value)
+                replaced.append({"kind": kind, "start": start, "end": done})
+                break
+        else:
+            # Another value may begin at the next word or number of the match.
+            at, refused = start + re.match(r"\w+", m[0]).end(), max(refused, m.end())
+    return "".join([*parts, text[done:]]), replaced
 
 
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:

@@ -36,3 +36,22 @@ def test_equal_values_stay_linked(spark):
     one, two, none = (r.text for r in pseudonyms.pseudonymise(docs, "key").orderBy("doc_id").collect())
     assert one[2:] == two[:-2] != "97.51.17.173" and none is None
     assert pseudonyms.pseudonymise(docs.limit(0), "key").count() == 0
+
+
+def test_values_next_to_other_numbers_and_words_are_found():
+    # Made-up values; the card and account numbers are the usual examples.
+    card, account = "4111 1111 1111 1111", "GB82 WEST 1234 5698 7654 32"
+    cases = [(card, "card", f"{a}{card}{b}") for a in ("", "17 ", "2023 ") for b in ("", " 12/27", " 123", " 2027 55")]
+    cases += [(account, "iban", f"{account}{b}") for b in (" EUR", " BIC", " PAID")]
+    cases += [("DE89 3704 0044 0532 0130 00", "iban", "DE89 3704 0044 0532 0130 00 EUR"), ("NL91ABNA0417164300", "iban", "NL91ABNA0417164300 EUR")]
+    cases += [("123-45-6789", "ssn", "555 123-45-6789 1235"), ("12/31/1999", "date", "12/31/1999"), ("31/12/1999", "date", "31/12/1999")]
+    for value, kind, text in cases:
+        new, found = pseudonyms.replace_values(text, KEY)
+        assert (kind, value) in [(f["kind"], text[f["start"] : f["end"]]) for f in found], text
+        assert value not in new
+
+
+def test_dates_with_the_month_first_stay_different_from_others():
+    days = [datetime.date(1999, 1, 1) + datetime.timedelta(i) for i in range(730)]
+    texts = {day.strftime(form) for day in days for form in ("%d/%m/%Y", "%m/%d/%Y")}
+    assert len({pseudonyms.date(text, KEY) for text in texts}) == len(texts)
