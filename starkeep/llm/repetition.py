@@ -17,7 +17,7 @@ SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 #: Largest share, in percent, of words inside repeated three-word windows.
 MAX_REPEATED_WORDS = 50
-#: Largest share of a text's word characters inside repeated windows, by words in a window.
+#: Largest share of a text's word characters inside windows that repeat an earlier one, by words in a window.
 MAX_WINDOW_SHARE = {5: 0.15, 6: 0.14, 7: 0.13, 8: 0.12, 9: 0.11, 10: 0.10}
 #: Largest share of a text's characters in lines that repeat an earlier one.
 MAX_LINE_SHARE = 0.20
@@ -45,12 +45,14 @@ class Measures:
     kept: bool
 
 
-def in_repeated_windows(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Which words lie in a window of ``size`` words whose hash occurs more than once."""
+def in_repeated_windows(hashes: np.ndarray, size: int, first_too: bool) -> np.ndarray:
+    """Which words lie in a window of ``size`` words whose hash occurred before, or with ``first_too`` occurs again."""
     order = np.argsort(hashes, kind="stable")
     same = hashes[order[1:]] == hashes[order[:-1]]
     hit = np.zeros(len(hashes), np.int64)
-    hit[order[1:][same]] = hit[order[:-1][same]] = 1
+    hit[order[1:][same]] = 1
+    if first_too:
+        hit[order[:-1][same]] = 1
     opened = np.zeros(len(hashes) + size, np.int64)
     opened[: len(hit)] += hit
     opened[size:] -= hit
@@ -80,7 +82,7 @@ def measure(text: str | None) -> Measures:
         rolling = rolling[:-1] * ROLL + ids[size - 1 :]
         if size != 3 and size not in shares:
             continue
-        covered = in_repeated_windows(rolling, size)
+        covered = in_repeated_windows(rolling, size, first_too=size == 3)
         if not covered.any():
             break  # then no longer window repeats either
         if size == 3:

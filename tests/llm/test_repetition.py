@@ -31,3 +31,11 @@ def test_measures_match_a_plain_count(spark):
     kept = repetition.keep_unrepetitive(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {i for i, r in rows.items() if r.kept}
     assert repetition.measure_repetition(docs.limit(0)).count() == 0
+
+
+def test_only_later_copies_count_as_repeated():
+    heading = "how to keep bees in a small town garden"
+    body = " ".join(f"w{i}" for i in range(120))
+    found = repetition.measure(f"{heading}\n{body}\n{heading}")
+    assert found.dup_window_share == len(heading.replace(" ", "")) / found.word_chars
+    assert found.n_repeat_words == 2 * len(heading.split()) and found.kept
