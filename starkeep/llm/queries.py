@@ -76,7 +76,7 @@ def repetition_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where all documents hold secrets; a document's source stands for its owner."""
     docs = table(spark, source_dir, "documents")
-    found = secrets.find_secrets(docs, owner="source", repository="doc_id")
+    found = secrets.find_secrets(docs, owner="source")
     kind = F.array(*map(F.lit, secrets.KINDS))
     written = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", F.get(kind, s.kind), s.start, s.end)), ","

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starkeep.llm.common import map_rows, save
 
-KINDS = ("assign", "access", "hex", "live")
+KINDS = ("assign", "access", "hex", "live", "github", "slack", "stripe", "google", "jwt")
 ASSIGN = re.compile(
     r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -28,8 +28,9 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 #: Credentials that name their issuer or carry their own structure.
 ISSUED = re.compile(
-    r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{20,}|sk_live_[A-Za-z0-9]{16,}|AIza[A-Za-z0-9_-]{35}"
-    r"|eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,})"
+    r"\b(?:(?P<github>gh[pousr]_[A-Za-z0-9]{36,})|(?P<slack>xox[abprs]-[A-Za-z0-9-]{20,})"
+    r"|(?P<stripe>sk_live_[A-Za-z0-9]{16,})|(?P<google>AIza[A-Za-z0-9_-]{35})"
+    r"|(?P<jwt>eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}))"
 )
 #: A value held by more owners or repositories than this is a copied example.
 MAX_OWNERS, MAX_REPOSITORIES = 2, 20
@@ -60,15 +61,18 @@ def find_spans(text: str | None) -> tuple[list[tuple[int, int, int]], list[tuple
         for m in pattern.finditer(text):
             spans.append((m.start(), kind, m.end()))
             values[m.span()] = m[0]
-    values |= {m.span(): m[0] for m in ISSUED.finditer(text)}
+    for m in ISSUED.finditer(text):
+        spans.append((m.start(), KINDS.index(m.lastgroup), m.end()))
+        values[m.span()] = m[0]
     random = [(*at, hashlib.sha256(v.encode()).hexdigest()[:32]) for at, v in sorted(values.items()) if looks_random(v)]
     return sorted(spans), random
 
 
-def find_secrets(docs: DataFrame, owner: str, repository: str) -> DataFrame:
+def find_secrets(docs: DataFrame, owner: str, repository: str | None = None) -> DataFrame:
     """(doc_id, spans) for each row of ``docs``: spans are (start, kind, end), by start and then kind.
 
     Positions count code points, ``end`` is exclusive, and ``kind`` indexes KINDS.
+    Without a column for the repository, the number of owners alone decides what is live.
     """
 
     def work(rows, ids, owners, repositories, texts):
@@ -80,7 +84,7 @@ def find_secrets(docs: DataFrame, owner: str, repository: str) -> DataFrame:
             [as_structs(("start", "end", "value"), values) for _, values in found],
         ]
 
-    text_of = lambda name: F.col(name).cast("string")
+    text_of = lambda name: (F.col(name) if name else F.lit(None)).cast("string")
     found = save(
         map_rows(
             docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_of(owner).alias("owner"),

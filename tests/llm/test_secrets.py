@@ -1,4 +1,4 @@
-from starkeep.llm import secrets
+from starkeep.llm import queries, secrets
 
 # Made-up credentials.
 COPIED = 'token = "abc123def456ghi789"'
@@ -20,3 +20,16 @@ def test_only_values_of_few_owners_are_marked_live(spark):
     found = [(r.doc_id, [secrets.KINDS[s.kind] for s in r.spans]) for r in secrets.find_secrets(docs, "source", "doc_id").collect()]
     assert sorted(found) == [*((i, ["assign"]) for i in range(5)), (5, ["assign", "live"]), (6, ["assign", "live"]), (7, []), (7, [])]
     assert secrets.find_secrets(docs.limit(0), "source", "doc_id").count() == 0
+
+
+def test_a_credential_stays_live_in_many_copies_of_one_source(spark, scratch):
+    docs = spark.createDataFrame([(i, LIVE, "owner1") for i in range(30)], "doc_id long, text string, source string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    assert all("live:" in r.spans for r in queries.secret_spans(spark, scratch).collect())
+
+
+def test_issued_tokens_are_reported_however_many_hold_them(spark):
+    token = "ghp_" + "a1B2c3D4e5F6" * 3  # made up
+    docs = spark.createDataFrame([(i, f"use {token}", f"owner{i}") for i in range(5)], "doc_id long, text string, source string")
+    found = [[(s.start, secrets.KINDS[s.kind], s.end) for s in r.spans] for r in secrets.find_secrets(docs, "source", "doc_id").collect()]
+    assert found == [[(4, "github", 44)]] * 5
