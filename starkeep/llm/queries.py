@@ -10,7 +10,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkeep.llm import benchmark_leaks, lines, packing, pitman_yor, pseudonyms, repetition, secrets, simhash, substrings, warc
+from starkeep.llm import (
+    benchmark_leaks,
+    lines,
+    packing,
+    periods,
+    pitman_yor,
+    pseudonyms,
+    repetition,
+    secrets,
+    shards,
+    simhash,
+    substrings,
+    warc,
+    whitening,
+)
 
 TOKENIZER = "byte_bpe_50k.tiktoken"
 
@@ -98,3 +112,49 @@ def archived_captures(spark: SparkSession, source_dir: str) -> DataFrame:
     return warc.archive_and_index(pages).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at", "archive", "position"
     )
+
+
+def collapsed_periods(docs: DataFrame) -> DataFrame:
+    """The periodic runs of all texts, digested, and the strongest run of each."""
+    found = periods.collapse_runs(docs)
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    written = F.concat(F.array_join(listed, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    best = F.col("strongest")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        best.start.alias("start"),
+        best.length.alias("length"),
+        best.period.alias("period"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(written, 256).alias("runs_sha256"),
+        F.sha2("kept", 256).alias("collapsed_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first four whitened coordinates of all embeddings, a row for each."""
+    found = whitening.whiten(table(spark, source_dir, "embeddings"), "vec_id", "embedding", components=4)
+    return found.select(
+        "vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")).alias("place", "one")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        F.col("one.whitened").alias("whitened"),
+        F.col("one.explained").alias("explained"),
+        "identity_error",
+    )
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shard of each document among 24, its place in it, and its shard among 25."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, source_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 8).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    return shards.assign_shards(docs, ["doc_id"], shards=24)
