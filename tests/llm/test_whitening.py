@@ -46,7 +46,7 @@ def test_whitened_vectors_are_uncorrelated(spark, monkeypatch):
     assert np.allclose(np.cov(got.T, bias=True), np.eye(3), atol=1e-9)
     assert np.allclose(by_id[0].explained, values[:-4:-1] / values.sum()) and by_id[0].identity_error < 1e-9
     n, sums = len(distinct), distinct.sum(0)
-    assert all(r.deviation == ((n * whole[r.id if r.id < 200 else 0] - sums) ** 2).sum() and r.n == n for r in found)
+    assert all(int(r.deviation) == ((n * whole[r.id if r.id < 200 else 0] - sums) ** 2).sum() and r.n == n for r in found)
     assert by_id[210].whitened == by_id[0].whitened
 
 
