@@ -13,7 +13,10 @@ _SQL_DIR = Path(__file__).with_name("sql")
 
 
 # Jobs that estimate; their SQL states the exact value the estimate approaches.
-ESTIMATES = {"approx_distinct_buyers_per_month": ("buyers_estimate", 0.02)}
+ESTIMATES = {
+    "approx_distinct_buyers_per_month": ("buyers_estimate", 0.02),
+    "distinct_buyers_in_month_spans": ("buyers_estimate", 0.02),
+}
 
 
 def expected_sql() -> dict[str, str]:

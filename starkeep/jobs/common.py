@@ -16,6 +16,7 @@ import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkeep.plans.corrections import correct_sales
 from starkeep.plans.layout import Layout
 from starkeep.plans.loads import (
     Warehouse,
@@ -75,6 +76,14 @@ def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
         return run_warehouse_cycle(spark, sources(spark, source_dir), warehouse_root(spark, source_dir))
 
 
+def corrected_warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse after the full cycle, with corrections appended for orders revised since."""
+    with _BUILD:
+        wh = warehouse(spark, source_dir)
+        correct_sales(spark, sources(spark, source_dir), wh.layout.root)
+        return wh
+
+
 def dimension_after(spark: SparkSession, source_dir: str, spec: DimensionSpec, extract_no: int) -> DataFrame:
     """The dimension snapshot after applying extracts 0..extract_no."""
     with _BUILD:

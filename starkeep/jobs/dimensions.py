@@ -335,3 +335,25 @@ def name_change_kinds(spark: SparkSession, source_dir: str) -> DataFrame:
         out = out.unionByName(p)
     return out.groupBy("dimension", "extract_no", "change_kind").agg(
         F.count(F.lit(1)).cast("long").alias("members"))
+
+
+def product_catalogue_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods in which each product was in the catalogue, one row for each unbroken run of extracts.
+
+    ``gone_by`` is the time of the first extract without the product, null while it is still there.
+    """
+    times = sorted(common.schedule(spark, source_dir).items())
+    extracts = spark.createDataFrame(
+        [(at, no, taken, following) for at, ((no, taken), following) in
+         enumerate(zip(times, [*(t for _, t in times[1:]), None], strict=True))],
+        "place int, extract_no int, taken timestamp_ntz, following timestamp_ntz",
+    )
+    seen = common.sources(spark, source_dir).product.select("extract_no", "product_id").distinct()
+    by_extract = Window.partitionBy("product_id").orderBy("place")
+    runs = seen.join(F.broadcast(extracts), "extract_no").withColumn("run", F.col("place") - F.row_number().over(by_extract))
+    return runs.groupBy("product_id", "run").agg(
+        F.min("extract_no").alias("first_extract"),
+        F.max("extract_no").alias("last_extract"),
+        F.min("taken").alias("seen_from"),
+        F.max_by("following", "place").alias("gone_by"),
+    ).drop("run")

@@ -9,6 +9,7 @@ overwrites what a failed attempt left behind:
 - ``stage_f_sales``: the candidate lines of the latest batch (replaced per batch)
 - ``f_sales/load_no=k``: facts appended by load k
 - ``f_sales_rejects/load_no=k``: candidate lines load k could not key
+- ``f_sales_pending/load_no=k``: lines still waiting to load after load k, kept by loads that retry them
 - ``load_control/load_no=k``: written last; a load without it counts as not done
 """
 
@@ -61,6 +62,9 @@ class Layout:
     def rejects(self, load_no: int) -> str:
         return os.path.join(self.root, "f_sales_rejects", f"load_no={load_no}")
 
+    def pending(self, load_no: int) -> str:
+        return os.path.join(self.root, "f_sales_pending", f"load_no={load_no}")
+
     def control(self, load_no: int) -> str:
         return os.path.join(self.root, "load_control", f"load_no={load_no}")
 
@@ -93,6 +97,30 @@ def write_control_row(
     write_table(row.coalesce(1), layout.control(load_no))
 
 
+def fact_batches(spark: SparkSession, layout: Layout) -> list[str]:
+    """Partitions of the fact table that finished loads and correction runs wrote, in the order of their ids."""
+    batches = []
+    for kind, folder in (("load_no", "load_control"), ("correction_no", "correction_control")):
+        try:
+            control = spark.read.parquet(os.path.join(layout.root, folder))
+        except AnalysisException:
+            continue
+        batches += [(r["max_sales_id"], kind == "correction_no", r[kind], f"{kind}={r[kind]}") for r in control.collect()]
+    return [batch[-1] for batch in sorted(batches)]
+
+
+def last_sales_id(spark: SparkSession, layout: Layout) -> int:
+    """The highest sales id that a finished load or correction run gave out, 0 before the first."""
+    highest = 0
+    for folder in ("load_control", "correction_control"):
+        try:
+            found = spark.read.parquet(os.path.join(layout.root, folder)).agg(F.max("max_sales_id")).first()[0]
+        except AnalysisException:
+            continue
+        highest = max(highest, int(found or 0))
+    return highest
+
+
 def read_partitions(spark: SparkSession, base: str, name: str, numbers: list[int]) -> DataFrame | None:
     """Union of ``base/name=k`` partitions for the given k, with ``name`` as a column."""
     if not numbers:

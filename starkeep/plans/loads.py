@@ -30,7 +30,7 @@ from starkeep.operators.extract import (
 from starkeep.operators.history import apply_changes
 from starkeep.operators.joins import fits_broadcast, join_small
 from starkeep.operators.keys import assign_surrogate_keys, lookup_date_key, lookup_key
-from starkeep.plans.layout import Layout, completed_loads, read_partitions, write_control_row
+from starkeep.plans.layout import Layout, completed_loads, last_sales_id, read_partitions, write_control_row
 from starkeep.sources.storage import (
     append_table,
     conform_schema,
@@ -45,6 +45,7 @@ from starkeep.sources.storage import (
 from starkeep.sources.tables import Sources, extract_rows
 from starkeep.specs import CUSTOMER, FACT_REQUIRED, FACT_SCHEMA, PRODUCT, DimensionSpec
 
+SALES_COLS = ("sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total")
 REJECT_COLS = ("sales_order_detail_id", "customer_id", "product_id", "order_date", "reason")
 
 
@@ -279,6 +280,22 @@ def load_sales(
     return LoadResult(load_no, n_loaded, n_rejected, max_id)
 
 
+def with_pending_sales(spark: SparkSession, layout: Layout, load_no: int, previous_load: int, candidates: DataFrame) -> DataFrame:
+    """The candidates of a load and the lines that earlier loads couldn't key, each line once.
+
+    A waiting line that is a candidate again takes the candidate's values. Lines that are loaded already are left
+    out; they are found by a scan of the facts' line ids.
+    """
+    fresh = materialize(candidates, layout.work(f"candidates-{load_no}"))
+    pending = read_table(spark, layout.pending(previous_load))
+    pending = pending.join(fresh.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
+    due = fresh.unionByName(pending.select(*fresh.columns))
+    loads = [k for k in completed_loads(spark, layout) if k <= previous_load]
+    facts = read_partitions(spark, f"{layout.root}/f_sales", "load_no", loads).select("sales_order_detail_id")
+    loaded = join_small(facts, due.select("sales_order_detail_id"), "sales_order_detail_id", "left_semi")
+    return due.join(loaded, "sales_order_detail_id", "left_anti")
+
+
 # --------------------------------------------------------------------------- the cycle
 
 
@@ -345,6 +362,7 @@ def load_sales_increment(
     calendar_range: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
     on_unresolved: str = "reject",
     on_step: StepHook | None = None,
+    retry_rejected: bool = False,
 ) -> LoadResult:
     """Load ``load_no``: sales after the previous load's mark up to ``as_of``, then its control row.
 
@@ -352,7 +370,8 @@ def load_sales_increment(
     up to ``as_of``, keys by business key); later loads start at the mark of
     ``previous_load`` and key to the open versions of the dimension snapshots
     of the same extract, which must already be written.  A load that already
-    has its control row is not redone.
+    has its control row is not redone.  With ``retry_rejected`` the lines that earlier loads
+    rejected are tried again, and those that still have no keys wait for the next load.
     """
     layout = Layout(root)
     done = completed_loads(spark, layout)
@@ -362,18 +381,24 @@ def load_sales_increment(
     previous = None if previous_load is None else done.get(previous_load)
     if previous_load is not None and previous is None:
         raise RuntimeError(f"load {load_no} needs load {previous_load} to be complete")
+    candidates = sales_candidates(sources, load_no, as_of, previous["mark"] if previous else None)
+    if retry_rejected and previous:
+        candidates = with_pending_sales(spark, layout, load_no, previous_load, candidates)
     result = load_sales(
         spark,
         layout,
         load_no,
-        sales_candidates(sources, load_no, as_of, previous["mark"] if previous else None),
+        candidates,
         read_table(spark, layout.dimension(CUSTOMER, load_no)),
         read_table(spark, layout.dimension(PRODUCT, load_no)),
         ensure_calendar(spark, layout, *calendar_range),
         current_only=previous_load is not None,
-        start_after=int(previous["max_sales_id"]) if previous else 0,
+        start_after=last_sales_id(spark, layout) if previous else 0,
         on_unresolved=on_unresolved,
     )
+    if retry_rejected:
+        waiting = read_table(spark, layout.stage).filter(F.col("reason").isNotNull())
+        write_table(waiting.select(*SALES_COLS), layout.pending(load_no))
     if on_step:
         on_step(load_no, "facts")
     write_control_row(spark, layout, load_no, as_of, result.loaded, result.rejected, result.max_sales_id)
@@ -390,6 +415,7 @@ def run_warehouse_cycle(
     last_load: int | None = None,
     on_step: StepHook | None = None,
     on_unresolved: str = "reject",
+    retry_rejected: bool = False,
 ) -> Warehouse:
     """Initial load at extract 0, then refresh both dimensions and load sales per extract.
 
@@ -413,7 +439,8 @@ def run_warehouse_cycle(
             refresh_customer_dimension(spark, sources, root, k, schedule[k], previous)
         if on_step:
             on_step(k, "customer")
-        load_sales_increment(spark, sources, root, k, schedule[k], previous, calendar_range, on_unresolved, on_step)
+        load_sales_increment(spark, sources, root, k, schedule[k], previous, calendar_range, on_unresolved, on_step,
+                             retry_rejected)
     return open_warehouse(spark, root)
 
 

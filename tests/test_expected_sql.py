@@ -2,13 +2,13 @@
 
 import pytest
 
-from starkeep.jobs import ESTIMATES, dimensions, quality, expected_sql, reports, sales, streams
+from starkeep.jobs import ESTIMATES, dimensions, quality, expected_sql, reports, sales, streams, upkeep
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_dir
 
 JOBS = {
     name: fn
-    for module in (dimensions, quality, reports, sales, streams)
+    for module in (dimensions, quality, reports, sales, streams, upkeep)
     for name, fn in vars(module).items()
     if name in expected_sql() and getattr(fn, "__module__", None) == module.__name__
 }
