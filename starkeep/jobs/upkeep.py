@@ -8,17 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkeep.constants import CALENDAR_END, CALENDAR_START
+from starkeep.functions.columns import ts_lit
 from starkeep.jobs import common
 from starkeep.operators.joins import join_small
 from starkeep.plans import summaries
 from starkeep.plans.corrections import corrections
 from starkeep.plans.loads import run_warehouse_cycle
+from starkeep.plans.order_months import apply_delivery, touched_months
 from starkeep.sources.storage import new_work_folder
 from starkeep.specs import PRODUCT
 
 #: The calendar's end until the last load of ``retry_rejected_sales``.
 SHORT_CALENDAR_END = dt.date(2013, 6, 30)
 
+#: When each delivery of ``store_orders_by_month`` ends; one more brings the rest of the feed.
+DELIVERED_UNTIL = (
+    dt.datetime(2012, 5, 31, 12),
+    dt.datetime(2013, 1, 31, 12),
+    dt.datetime(2013, 9, 30, 12),
+    dt.datetime(2014, 7, 1, 12),
+)
+
 
 def correct_revised_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows that bring loaded sales in line with later order revisions, appended to the fact table.
@@ -64,3 +74,14 @@ def distinct_buyers_in_month_spans(spark: SparkSession, source_dir: str) -> Data
     wh = common.warehouse(spark, source_dir)
     shares = summaries.update_summary(spark, wh.layout, "monthly_buyers", summaries.monthly_buyers, with_corrections=False)
     return summaries.buyers_in_spans(shares, wh.calendar())
+
+
+def store_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The months that each delivery of the order feed changed, and what they held after it."""
+    src, root = common.sources(spark, source_dir), new_work_folder(spark, "orders-by-month")
+    for number, (start, end) in enumerate(zip((None, *DELIVERED_UNTIL), (*DELIVERED_UNTIL, None), strict=True)):
+        part = lambda rows: rows.filter(
+            (F.lit(True) if start is None else F.col("modified_date") > ts_lit(start))
+            & (F.lit(True) if end is None else F.col("modified_date") <= ts_lit(end)))
+        apply_delivery(spark, root, number, part(src.header), part(src.detail))
+    return touched_months(spark, root).select("delivery", "order_month", "lines", "line_total")

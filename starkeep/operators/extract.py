@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkeep.functions.columns import fill_text_defaults, ts_lit
-from starkeep.operators.joins import join_small
+from starkeep.operators.joins import fits_broadcast, join_small
 from starkeep.sources.tables import arrived_by, extract_rows, online, orders_as_of
 
 CUSTOMER_NAME_COLS = ("title", "first_name", "middle_name", "last_name")
@@ -79,15 +79,17 @@ def lines_of_orders(
     bound: DataFrame,
     as_of: dt.datetime | None = None,
     cols: tuple[str, ...] = ("product_id", "order_qty", "line_total"),
+    small_enough: bool | None = None,
 ) -> DataFrame:
     """Lines that had arrived at ``as_of``, with the columns of their order, which is in ``orders``.
 
     Lines of other orders go first, so only the wanted ones are de-duplicated: an
     incremental load shuffles what its window holds, not all lines ever received.
-    ``bound`` has at least as many rows as ``orders`` and is cheap to count.
+    ``bound`` has at least as many rows as ``orders`` and is cheap to count; a caller that
+    already counted it passes ``small_enough``.
     """
     arrived = arrived_by(detail, as_of).select("sales_order_detail_id", "sales_order_id", *cols)
-    return join_small(arrived, orders, "sales_order_id", bound=bound).dropDuplicates(
+    return join_small(arrived, orders, "sales_order_id", bound=bound, small_enough=small_enough).dropDuplicates(
         ["sales_order_id", "sales_order_detail_id"]
     )
 
@@ -105,7 +107,8 @@ def extract_sales(
 
     Lines join their order's latest revision; the order must be online and its
     customer and the line's product must be among the given keys.  With
-    ``after``/``until`` only orders dated in (after, until] are kept.  Repeated
+    ``after``/``until`` only orders dated in (after, until] are kept, and the latest revision is
+    sought only among orders with some revision in that window.  Repeated
     deliveries count once; distinct lines that look alike are all kept.
     """
 
@@ -115,10 +118,14 @@ def extract_sales(
             rows = rows.filter(F.col("order_date") > ts_lit(after))
         return rows if until is None else rows.filter(F.col("order_date") <= ts_lit(until))
 
+    dated = wanted(arrived_by(header, as_of))
+    few = fits_broadcast(dated)
+    if after is not None:
+        header = join_small(header, dated.select("sales_order_id").distinct(), "sales_order_id", "left_semi", small_enough=few)
     orders = wanted(orders_as_of(header, as_of))
     orders = join_small(orders, customer_keys.select("customer_id").distinct(), "customer_id", "left_semi",
                         bound=customer_keys)
-    sales = lines_of_orders(detail, orders, wanted(arrived_by(header, as_of)), as_of)
+    sales = lines_of_orders(detail, orders, dated, as_of, small_enough=few)
     sales = join_small(sales, product_keys.select("product_id").distinct(), "product_id", "left_semi",
                        bound=product_keys)
     return sales.select(

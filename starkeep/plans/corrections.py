@@ -80,6 +80,8 @@ def _stated_sales(spark: SparkSession, layout: Layout, lines: DataFrame, calenda
     if runs := correction_runs(spark, layout):
         later = read_partitions(spark, base, "correction_no", runs).join(F.broadcast(days), "date_id", "left")
         states = F.col("kind") == "replacement"
+        # A reversal has its sale's measures with the sign turned.
+        later = later.withColumns({c: F.when(states, F.col(c)).otherwise(-F.col(c)).cast(later.schema[c].dataType) for c in MEASURES})
         statements = statements.unionByName(
             later.select("sales_order_detail_id", (2 * F.col("correction_no") + states.cast("int")).alias("at"),
                          states.alias("sold"), states.alias("booked"), *keys)
