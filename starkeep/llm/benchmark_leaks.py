@@ -5,7 +5,8 @@ than the edits allowed, it leaves at least one piece untouched, so every match h
 exact piece. All pieces are sought at once with a keyword automaton, and each hit is
 verified with the bit-parallel edit distance of the whole item.
 
-Case and white space don't count. Null and empty items match nothing.
+Case and white space don't count. Items without an id and null or empty ones are left out. Different
+texts that share an item_id are sought one by one, and each that is found is reported.
 """
 
 from __future__ import annotations
@@ -63,11 +64,11 @@ def best_match(item: str, text: str) -> tuple[int, int]:
 
 
 def build(items: Iterable[tuple[int, str]]) -> ahocorasick.Automaton:
-    """An automaton of all pieces; each leads to its items and its positions in them."""
-    owners: dict[str, list[tuple[int, int, str]]] = {}
-    for item_id, item in items:
+    """An automaton of all pieces; each leads to its items, as their number and what they are, and its positions in them."""
+    owners: dict[str, list[tuple[int, int, int, str]]] = {}
+    for number, (item_id, item) in enumerate(items):
         for at, piece in pieces(item):
-            owners.setdefault(piece, []).append((item_id, at, item))
+            owners.setdefault(piece, []).append((number, at, item_id, item))
     automaton = ahocorasick.Automaton()
     for piece, found in owners.items():
         automaton.add_word(piece, (len(piece), found))
@@ -75,26 +76,34 @@ def build(items: Iterable[tuple[int, str]]) -> ahocorasick.Automaton:
     return automaton
 
 
-def find_leaks(text: str | None, automaton: ahocorasick.Automaton) -> list[dict]:
-    """The best match of each item that lies in the text, by item."""
-    folded = fold(text)
-    found: dict[int, tuple[int, int, str]] = {}
-    tried: dict[int, int] = {}
-    for end, (length, owners) in automaton.iter(folded):
-        for item_id, at, item in owners:
+def places_to_verify(text: str, automaton: ahocorasick.Automaton) -> dict[tuple[int, int, str], list[list[int]]]:
+    """Where each item may lie, as stretches of text. Those of neighbouring hits overlap and become one."""
+    stretches: dict[tuple[int, int, str], list[list[int]]] = {}
+    for end, (length, owners) in automaton.iter(text):
+        for number, at, item_id, item in owners:
             allowed, start = int(len(item) * MAX_ERROR), end + 1 - length - at
-            if found.get(item_id, (1,))[0] == 0 or abs(tried.get(item_id, -len(item)) - start) == 0:
-                continue
-            tried[item_id] = start
-            first = max(0, start - allowed)
-            distance, stop = best_match(item, folded[first : start + len(item) + allowed])
-            if distance <= allowed:
-                found[item_id] = min(found.get(item_id, (distance, first + stop, item)), (distance, first + stop, item))
-    out = []
-    for item_id, (distance, stop, item) in sorted(found.items()):
-        first_word = folded.count(" ", 1, max(1, stop - len(item) + 1))
-        out.append({"item_id": item_id, "distance": distance, "first_word": first_word, "n_words": item.count(" ") - 1})
-    return out
+            first, last = max(0, start - allowed), start + len(item) + allowed
+            known = stretches.setdefault((number, item_id, item), [])
+            if known and first <= known[-1][1] and last >= known[-1][0]:
+                known[-1] = [min(first, known[-1][0]), max(last, known[-1][1])]
+            else:
+                known.append([first, last])
+    return stretches
+
+
+def find_leaks(text: str | None, automaton: ahocorasick.Automaton) -> list[dict]:
+    """The best match of each item that lies in the text, by item_id; the first one of equally good ones."""
+    folded, out = fold(text), []
+    for (_, item_id, item), stretches in places_to_verify(folded, automaton).items():
+        matches = []
+        for first, last in stretches:
+            distance, stop = best_match(item, folded[first:last])
+            matches.append((distance, first + stop))
+        distance, stop = min(matches)
+        if distance <= int(len(item) * MAX_ERROR):
+            first_word = folded.count(" ", 1, max(1, stop - len(item) + 1))
+            out.append({"item_id": item_id, "distance": distance, "first_word": first_word, "n_words": item.count(" ") - 1})
+    return sorted(out, key=lambda leak: leak["item_id"])
 
 
 class Search:
@@ -117,7 +126,7 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, name: str) -> DataFrame:
     the text. Large benchmarks are sought in several passes, so that a task never holds more
     than PASS_CHARACTERS of them by much.
     """
-    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text")
+    items = benchmark.where(F.col("item_id").isNotNull() & F.col("text").isNotNull()).select("item_id", "text").distinct()
     characters = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = characters // PASS_CHARACTERS + 1
     out = docs.withColumn(name, F.array().cast(LEAKS))

@@ -9,7 +9,9 @@ whoever holds the key can undo the change.
 
 from __future__ import annotations
 
+import bisect
 import datetime
+import functools
 import hashlib
 import re
 from collections.abc import Iterator
@@ -26,7 +28,8 @@ PATTERN = re.compile(
     r"|(?P<iban>\b[A-Z]{2}\d{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b)"
     r"|(?P<ip>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))"
     r"|(?P<date>(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}([./])\d{2}\5\d{4})(?![./-]?\d))"
-    r"|(?P<phone>\+\d{1,3}[\x20.-]?\(?\d{2,4}\)?(?:[\x20.-]?\d{2,4}){2,4}(?!\d))"
+    r"|(?P<phone>\+\d{1,3}[\x20.-]?\(?\d{2,4}\)?(?:[\x20.-]?\d{2,4}){2,4}(?!\d)"
+    r"|(?<![\w+-])(?:\(\d{3}\)\x20?|\d{3}[.-])\d{3}[.-]\d{4}(?![\d-]))"
     r"|(?P<ssn>(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-]))"
     r"|(?P<card>(?<![\d.-])\d(?:[\x20-]?\d){12,18}(?![\d-]))"
 )
@@ -43,6 +46,13 @@ IBAN_LENGTHS = {
     }.items()
     for country in countries.split()
 }
+#: Country codes of telephone numbers with one and two digits; all others have three.
+SHORT_CODES = set(
+    "1 7 20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66"
+    " 81 82 84 86 90 91 92 93 94 95 98".split()
+)
+#: A number without a country code is read as one of North America, whose form it has.
+HOME_CODE = "1"
 DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 ALPHABET = {c: letters for letters in (DIGITS, LOWER, UPPER) for c in letters}
 
@@ -109,8 +119,21 @@ def iban(text: str, key: bytes) -> str | None:
     return re.sub(r"\S", lambda _: next(new), text)
 
 
+@functools.cache
+def calendar() -> tuple[list[int], list[int]]:
+    """All days up to the 12th of a month, and all later ones, as ordinals."""
+    days: tuple[list[int], list[int]] = [], []
+    for ordinal in range(FIRST_DAY, LAST_DAY + 1):
+        days[datetime.date.fromordinal(ordinal).day > 12].append(ordinal)
+    return days
+
+
 def date(text: str, key: bytes) -> str | None:
-    """With slashes, the month stands first if the date is valid only so; then it does in the new one too."""
+    """A day has the same pseudonym however it is written.
+
+    With slashes, the month stands first if the date is valid only so. Days after the 12th become such days, so
+    that the new date is read in the same way.
+    """
     month_first = text[2] == "/" and int(text[3:5]) > 12
     form = "%Y-%m-%d" if text[4] == "-" else "%m/%d/%Y" if month_first else f"%d{text[2]}%m{text[2]}%Y"
     try:
@@ -119,11 +142,9 @@ def date(text: str, key: bytes) -> str | None:
         return None
     if not FIRST_DAY <= day.toordinal() <= LAST_DAY:
         return None
-    while True:
-        new = permute(day.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-        day = datetime.date.fromordinal(FIRST_DAY + new)
-        if not month_first or day.day > 12:
-            return day.strftime(form)
+    days = calendar()[day.day > 12]
+    new = permute(bisect.bisect_left(days, day.toordinal()), len(days), key, f"date {day.day > 12}")
+    return datetime.date.fromordinal(days[new]).strftime(form)
 
 
 def ip(text: str, key: bytes) -> str | None:
@@ -135,9 +156,15 @@ def ip(text: str, key: bytes) -> str | None:
 
 
 def phone(text: str, key: bytes) -> str | None:
-    country = re.match(r"\+\d{1,3}?(?=[\x20.(-]|\d{7})", text)
-    at = country.end() if country else 1
-    return text[:at] + permute_characters(text[at:], key, "phone")
+    """The country code stays; the digits after it change alike, whatever stands between them."""
+    digits = re.sub(r"\D", "", text)
+    code = HOME_CODE
+    if text[0] == "+":
+        code = next((digits[:n] for n in (1, 2) if digits[:n] in SHORT_CODES), digits[:3])
+        digits = digits[len(code) :]
+    new = permute_characters(digits, key, f"phone {code}")
+    new = iter(code + new if text[0] == "+" else new)
+    return re.sub(r"\d", lambda _: next(new), text)
 
 
 def email(text: str, key: bytes) -> str | None:
@@ -146,7 +173,12 @@ def email(text: str, key: bytes) -> str | None:
 
 
 def ssn(text: str, key: bytes) -> str | None:
-    return permute_characters(text, key, "ssn")
+    """Areas run from 001 to 899 without 666, groups from 01 and serial numbers from 0001."""
+    area, group, serial = map(int, text.split("-"))
+    value = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
+    value, serial = divmod(permute(value, 898 * 99 * 9999, key, "ssn"), 9999)
+    area, group = divmod(value, 99)
+    return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
 
 
 CHANGES = {"email": email, "iban": iban, "ip": ip, "date": date, "phone": phone, "ssn": ssn, "card": card}

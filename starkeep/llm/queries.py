@@ -6,6 +6,7 @@ Each query takes (spark, source_dir) and works on whole tables.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,10 +74,10 @@ def unrepeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def pseudonymised_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents with personal values replaced.
 
-    The key is read from ``spark.starkeep.pseudonymKey``; set it to a secret of your own, as
-    whoever knows the key can undo the change.
+    The key is read from ``spark.starkeep.pseudonymKey``; whoever knows it can undo the change. Without
+    one, a random key is drawn: values then stay linked within this result, but not with those of other runs.
     """
-    key = spark.conf.get("spark.starkeep.pseudonymKey", "not a secret")
+    key = spark.conf.get("spark.starkeep.pseudonymKey", None) or token_hex()
     return pseudonyms.pseudonymise(table(spark, source_dir, "documents"), key)
 
 

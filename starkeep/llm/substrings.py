@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
@@ -105,7 +106,8 @@ class Batch:
     """The documents of one batch in order, with the hashes of their words."""
 
     def __init__(self, table: pa.Table):
-        table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        order = [("doc_id", "ascending"), ("text", "ascending")]
+        table = table.take(pc.sort_indices(table, sort_keys=order, null_placement="at_start"))
         self.number = table["batch"][0].as_py()
         self.ids, self.docs = table["doc_id"], table["text"].to_pylist()
         self.words, self.texts = hash_words(self.docs)

@@ -1,4 +1,5 @@
 import random
+import time
 
 from starkeep.llm import benchmark_leaks
 
@@ -39,3 +40,28 @@ def test_items_are_found_with_few_edits_only(spark, monkeypatch):
     kept = benchmark_leaks.drop_leaks(docs, benchmark)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 5]
     assert benchmark_leaks.find_benchmark_leaks(docs, benchmark.limit(0)).count() == 0
+
+
+def test_search_finds_what_comparing_everything_finds():
+    rng = random.Random(8)
+    some = lambda n, letters="abcdefgh": "".join(rng.choices(f"{letters} ", k=n))
+    # Ids repeat, with texts that begin alike.
+    items = [(i // 2, benchmark_leaks.fold(f"shared start {some(rng.randrange(30, 120))}")) for i in range(12)]
+    automaton, total = benchmark_leaks.build(items), 0
+    for _ in range(60):
+        text = list(some(150) + rng.choice(items)[1] + some(40) + rng.choice(items)[1])
+        for _ in range(rng.randrange(12)):
+            text[rng.randrange(len(text))] = rng.choice("abc")
+        text = "".join(text)
+        folded = benchmark_leaks.fold(text)
+        expected = sorted((i, d) for i, item in items if (d := plain_best(item, folded)) <= int(len(item) * benchmark_leaks.MAX_ERROR))
+        total += len(expected)
+        assert sorted((f["item_id"], f["distance"]) for f in benchmark_leaks.find_leaks(text, automaton)) == expected
+    assert total > 60
+
+
+def test_long_repetitive_text_is_searched_in_one_sweep():
+    item = benchmark_leaks.fold("spam " * 60 + "and then the end of it " * 5)
+    start = time.perf_counter()
+    assert benchmark_leaks.find_leaks("spam " * 200_000, benchmark_leaks.build([(1, item)])) == []
+    assert time.perf_counter() - start < 60

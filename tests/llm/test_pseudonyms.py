@@ -1,4 +1,5 @@
 import datetime
+import random
 import re
 
 from starkeep.llm import pseudonyms
@@ -55,3 +56,28 @@ def test_dates_with_the_month_first_stay_different_from_others():
     days = [datetime.date(1999, 1, 1) + datetime.timedelta(i) for i in range(730)]
     texts = {day.strftime(form) for day in days for form in ("%d/%m/%Y", "%m/%d/%Y")}
     assert len({pseudonyms.date(text, KEY) for text in texts}) == len(texts)
+
+
+def test_every_spelling_of_a_value_gets_the_same_pseudonym():
+    rng = random.Random(4)
+    digits = lambda text: re.sub(r"\D", "", text)
+    for _ in range(300):
+        day = datetime.date(1930, 1, 1) + datetime.timedelta(rng.randrange(40_000))
+        forms = ["%Y-%m-%d", "%d.%m.%Y", "%d/%m/%Y"] + ["%m/%d/%Y"] * (day.day > 12)
+        assert len({datetime.datetime.strptime(pseudonyms.date(day.strftime(f), KEY), f) for f in forms}) == 1
+        # Made-up numbers.
+        a, b, c = rng.randrange(100, 1000), rng.randrange(100, 1000), rng.randrange(1000, 10000)
+        home = [f"({a}) {b}-{c}", f"{a}-{b}-{c}", f"{a}.{b}.{c}", f"+1 {a} {b} {c}", f"+1{a}{b}{c}", f"+1 ({a}) {b}-{c}"]
+        new = [pseudonyms.replace_values(f"call {text} now", KEY) for text in home]
+        assert all([f["kind"] for f in found] == ["phone"] for _, found in new)
+        assert len({digits(text)[-10:] for text, _ in new}) == 1
+        abroad = [pseudonyms.phone(f"+49 30 {b}{c}", KEY), pseudonyms.phone(f"+4930{b}{c}", KEY)]
+        assert digits(abroad[0]) == digits(abroad[1]) and abroad[0].startswith("+49 ")
+
+
+def test_social_security_numbers_stay_valid_and_different():
+    rng = random.Random(6)
+    given = {f"{rng.choice([*range(1, 666), *range(667, 900)]):03}-{rng.randrange(1, 100):02}-{rng.randrange(1, 10_000):04}" for _ in range(2000)}
+    given |= {"001-01-0001", "899-99-9999", "665-01-0001", "667-01-0001"}
+    new = {pseudonyms.ssn(text, KEY) for text in given}
+    assert len(new) == len(given) and all(pseudonyms.PATTERN.fullmatch(text)["ssn"] for text in new)

@@ -48,3 +48,12 @@ def test_same_words_go_as_by_brute_force(spark, monkeypatch, seed, batch_bytes):
 
 def test_empty_table(spark):
     assert substrings.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("batch_bytes", [300, 8 << 20])
+def test_a_text_without_an_id_comes_first(spark, monkeypatch, batch_bytes):
+    monkeypatch.setattr(substrings, "BATCH_BYTES", batch_bytes)
+    shared = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(5, shared), (None, f"a {shared}"), (7, "b")], "doc_id long, text string")
+    found = {r.doc_id: r.n_removed for r in substrings.remove_repeated_passages(docs).collect()}
+    assert found == {None: 0, 5: 60, 7: 0}
