@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from starkeep.functions.columns import end_lit, ts_lit
 from starkeep.functions.text import nfc
 from starkeep.jobs import common
+from starkeep.operators.changes import current_versions as open_versions
+from starkeep.operators.changes import detect_changed, detect_deleted, detect_new
 from starkeep.operators.changes import key_difference as keys_only_in
 from starkeep.operators.changes import row_difference as rows_only_in
 from starkeep.operators.extract import (
@@ -99,7 +101,7 @@ def row_difference(spark: SparkSession, source_dir: str) -> DataFrame:
 def detect_new_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products of the latest extract that no earlier extract had, with their first validity."""
     c = _changes(spark, source_dir, PRODUCT, _last(spark, source_dir))
-    return c.filter(F.col("change_class") == "new").select(
+    return detect_new(c).select(
         "product_id", "name", F.col("new_valid_from").alias("valid_from"), F.col("new_valid_to").alias("valid_to")
     )
 
@@ -107,13 +109,13 @@ def detect_new_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def detect_deleted_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products whose open latest version has no row in the latest extract."""
     c = _changes(spark, source_dir, PRODUCT, _last(spark, source_dir))
-    return c.filter(F.col("change_class") == "deleted").select("product_id", F.col("old_name").alias("name"))
+    return detect_deleted(c).select("product_id", F.col("old_name").alias("name"))
 
 
 def detect_changed_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Known products whose cleansed name differs exactly from their latest version's."""
     c = _changes(spark, source_dir, PRODUCT, _last(spark, source_dir))
-    return c.filter(F.col("change_class") == "changed").select(
+    return detect_changed(c).select(
         "product_id", "old_name", F.col("name").alias("new_name")
     )
 
@@ -121,19 +123,19 @@ def detect_changed_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def detect_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers with a person in the latest extract that the dimension has never seen."""
     c = _changes(spark, source_dir, CUSTOMER, _last(spark, source_dir))
-    return c.filter(F.col("change_class") == "new").select(*CUSTOMER_NAMES)
+    return detect_new(c).select(*CUSTOMER_NAMES)
 
 
 def detect_deleted_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers whose open latest version has no account in the latest extract."""
     c = _changes(spark, source_dir, CUSTOMER, _last(spark, source_dir))
-    return c.filter(F.col("change_class") == "deleted").select("customer_id")
+    return detect_deleted(c).select("customer_id")
 
 
 def detect_changed_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Known customers whose cleansed name parts differ exactly from their latest version's."""
     c = _changes(spark, source_dir, CUSTOMER, _last(spark, source_dir))
-    return c.filter(F.col("change_class") == "changed").select(*CUSTOMER_NAMES)
+    return detect_changed(c).select(*CUSTOMER_NAMES)
 
 
 def classify_dimension_changes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,7 +237,7 @@ def refresh_product_dimension_gap_free(spark: SparkSession, source_dir: str) ->
 def current_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """The open version of every product."""
     dim = refresh_product_dimension(spark, source_dir)
-    return dim.filter(F.col("valid_to") == end_lit()).select("product_id", "name", "valid_from")
+    return open_versions(dim).select("product_id", "name", "valid_from")
 
 
 def customer_history(spark: SparkSession, source_dir: str) -> DataFrame:

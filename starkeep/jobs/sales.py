@@ -22,6 +22,7 @@ from starkeep.operators.extract import filter_online_orders as online_orders
 from starkeep.operators.joins import join_small
 from starkeep.operators.keys import (
     assign_surrogate_keys,
+    lookup_current_key,
     lookup_date_key as date_key_of,
     lookup_key,
     rows_with_keys,
@@ -157,10 +158,10 @@ def lookup_current_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     batch = stage_sales_batch(spark, source_dir)
     customers = common.dimension_after(spark, source_dir, CUSTOMER, last)
     products = common.dimension_after(spark, source_dir, PRODUCT, last)
-    out = lookup_key(batch, customers, ("customer_id", "customer_id"), CUSTOMER.key, "customer_key",
-                     attrs={"last_name": "last_name"}, current_only=True)
-    out = lookup_key(out, products, ("product_id", "product_id"), PRODUCT.key, "product_key",
-                     attrs={"product_name": "name"}, current_only=True)
+    out = lookup_current_key(batch, customers, ("customer_id", "customer_id"), CUSTOMER.key, "customer_key",
+                             attrs={"last_name": "last_name"})
+    out = lookup_current_key(out, products, ("product_id", "product_id"), PRODUCT.key, "product_key",
+                             attrs={"product_name": "name"})
     return out.select("sales_order_detail_id", "customer_key", "product_key", "product_name", "last_name")
 
 

@@ -22,10 +22,11 @@ from starkeep.plans.layout import Layout
 from starkeep.plans.loads import ensure_calendar
 from starkeep.plans.merge import MergedDimensionTable
 from starkeep.sources.storage import new_work_folder, write_table
-from starkeep.sources.tables import extract_rows, stream_source
+from starkeep.sources.tables import SOURCE_SCHEMAS, extract_rows, stream_source
 from starkeep.specs import CUSTOMER, PRODUCT
 from starkeep.streaming.orders import latest_line_versions, line_header_pairs, product_line_deltas
-from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, SnapshotSink, read_batches
+from starkeep.streaming.settlement import end_marker, settled_sales
+from starkeep.streaming.sinks import BatchSink, ExtractMergeSink, FactUpsertSink, SnapshotSink, read_batches
 
 RESTARTS = 2
 
@@ -247,3 +248,28 @@ def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: st
                           F.lit(None).cast("int").alias("date_id"), "quantity", "line_total",
                           F.lit(None).cast("string").alias("released_by"), F.lit("held").alias("status"))
     return loaded.unionByName(waiting)
+
+
+def stream_settled_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line once, decided 30 days after its arrival by the orders that arrived around it.
+
+    When the feed has been read, two markers with later arrival times follow it, each in a run of its own
+    that goes on from the checkpoint; they let the waiting lines' time run out.
+    """
+    root = new_work_folder(spark, "settled-sales")
+    tables, markers = ("order_header", "order_detail"), os.path.join(root, "markers")
+    sink = BatchSink(os.path.join(root, "settled"))
+    for run in range(3):
+        if run:
+            for table in tables:
+                end_marker(spark, f"{markers}/{table}", run, SOURCE_SCHEMAS[table])
+        else:
+            for table in tables:
+                write_table(spark.createDataFrame([], SOURCE_SCHEMAS[table]), f"{markers}/{table}/run=0")
+        feeds = [
+            stream_source(spark, source_dir, table).union(
+                spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True).parquet(f"{markers}/{table}"))
+            for table in tables
+        ]
+        _run(settled_sales(*feeds), sink, os.path.join(root, "checkpoint"))
+    return read_batches(spark, sink.root).drop("batch_id")

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.columns import any_differs, end_lit, ts_lit
+from starkeep.functions.columns import any_differs, end_lit, open_validity, stamp_load_time
 from starkeep.specs import DimensionSpec
 
 CHANGE_CLASSES = ("new", "changed", "returned", "deleted")
@@ -80,7 +80,12 @@ def classify_members(
     bk = spec.business_key
     latest = latest_versions(dim, spec)
     latest = latest.select(bk, F.struct(*[c for c in latest.columns if c != bk]).alias("_l"))
-    src = source.select(bk, F.struct(*[c for c in spec.source_columns if c != bk]).alias("_s"))
+    # A first version is valid as its source row says; without bounds of its own, from the load time on.
+    never = F.lit(None).cast("timestamp_ntz")
+    bounds = {"_from": spec.source_valid_from, "_to": spec.source_valid_to}
+    source = source.withColumns({name: F.col(column) if column else never for name, column in bounds.items()})
+    source = open_validity(source, as_of, *bounds)
+    src = source.select(bk, F.struct(*[c for c in spec.source_columns if c != bk], *bounds).alias("_s"))
     joined = latest.join(src, bk, "full_outer")
     if present_keys is not None:
         present = present_keys.select(bk).distinct().withColumn("_present", F.lit(True))
@@ -101,16 +106,8 @@ def classify_members(
         .when(has_latest & has_src & ~latest_open & may_return, F.lit("returned"))
         .when(has_latest & ~is_present & latest_open, F.lit("deleted"))
     )
-    if spec.source_valid_from:
-        first_from = F.coalesce(F.col(f"_s.{spec.source_valid_from}"), ts_lit(as_of))
-    else:
-        first_from = ts_lit(as_of)
-    if spec.source_valid_to:
-        first_to = F.coalesce(F.col(f"_s.{spec.source_valid_to}"), end_lit())
-    else:
-        first_to = end_lit()
-
     classified = joined.withColumn("change_class", change_class).filter(F.col("change_class").isNotNull())
+    classified = stamp_load_time(classified, "_load_time", as_of)
     is_new = F.col("change_class") == "new"
     closes = F.col("change_class").isin("changed", "deleted") & latest_open
     return classified.select(
@@ -119,8 +116,8 @@ def classify_members(
         F.when(closes, F.col(f"_l.{spec.key}")).alias("close_key"),
         *[F.col(f"_s.{c}").alias(c) for c in spec.tracked],
         *[F.col(f"_l.{c}").alias(f"old_{c}") for c in spec.tracked],
-        F.when(is_new, first_from).when(has_src, ts_lit(as_of)).alias("new_valid_from"),
-        F.when(is_new, first_to).when(has_src, end_lit()).alias("new_valid_to"),
+        F.when(is_new, F.col("_s._from")).when(has_src, F.col("_load_time")).alias("new_valid_from"),
+        F.when(is_new, F.col("_s._to")).when(has_src, end_lit()).alias("new_valid_to"),
     )
 
 

@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.functions.columns import ts_lit, update_where
+from starkeep.functions.columns import shift_days, ts_lit, update_where
 from starkeep.operators.joins import join_small
 from starkeep.operators.keys import assign_surrogate_keys, max_key
 from starkeep.specs import DimensionSpec
@@ -40,7 +40,7 @@ def expire_members(
         .distinct()
         .withColumn("_close", F.lit(True))
     )
-    closed_to = ts_lit(as_of - spec.close_offset)
+    closed_to = shift_days(ts_lit(as_of), -spec.close_offset.days)
     # Closes are one row per changed or deleted member, far fewer than the
     # versions, so they are broadcast when their counted size allows and the
     # dimension is not shuffled.

@@ -19,7 +19,7 @@ class DimensionSpec:
     set, a member's first version takes its validity from those source columns
     (a product's sell period); otherwise it starts at load time.  A closed
     member that comes back unchanged is re-opened unless ``ended_by`` is set in
-    the source row (a discontinued product stays closed).
+    the source row (a discontinued product stays closed).  ``close_offset`` is in whole days.
     """
 
     name: str

@@ -79,6 +79,16 @@ class FactUpsertSink:
         return latest_line_versions(versions, ["revision_number", "batch_id"])
 
 
+class BatchSink:
+    """Keeps the rows of every batch."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        write_table(batch, batch_path(self.root, batch_id))
+
+
 class SnapshotSink:
     """Writes each batch's complete result as a snapshot; the last batch is current."""
 
