@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from starkeep.constants import CALENDAR_END, CALENDAR_START
 from starkeep.functions.columns import ts_lit
 from starkeep.jobs import common
+from starkeep.operators.extract import cleanse_products
 from starkeep.operators.joins import join_small
 from starkeep.plans import summaries
+from starkeep.plans.backdating import restate_product_names, restatements, sales_with_periods
 from starkeep.plans.corrections import corrections
 from starkeep.plans.loads import run_warehouse_cycle
 from starkeep.plans.order_months import apply_delivery, touched_months
@@ -85,3 +88,16 @@ def store_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
             & (F.lit(True) if end is None else F.col("modified_date") <= ts_lit(end)))
         apply_delivery(spark, root, number, part(src.header), part(src.detail))
     return touched_months(spark, root).select("delivery", "order_month", "lines", "line_total")
+
+
+def backdate_product_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods in which each product had one name by the source's dates, with the sales of each period."""
+    wh = common.warehouse(spark, source_dir)
+    product = common.sources(spark, source_dir).product
+    restate_product_names(spark, wh, cleanse_products(product.select("extract_no", "product_id", "name", "modified_date")))
+    last = restatements(spark, wh.layout.root)[-1]
+    periods = spark.read.parquet(os.path.join(wh.layout.root, "product_periods", f"run={last}"))
+    sales = sales_with_periods(wh.facts().select("product_id", "date_id"), periods, wh.calendar())
+    lines = sales.groupBy("product_id", F.col("period_from").alias("valid_from")).agg(F.count(F.lit(1)).alias("lines"))
+    return periods.join(lines, ["product_id", "valid_from"], "left").select(
+        "product_id", "name", "valid_from", "valid_to", F.coalesce("lines", F.lit(0)).cast("long").alias("lines"))
