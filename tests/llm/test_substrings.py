@@ -6,7 +6,7 @@ from starkeep.llm import substrings
 
 
 def by_brute_force(rows):
-    """The contract word by word: windows that start earlier, sought in a plain dictionary."""
+    """Word by word: windows that start earlier, sought in a plain dictionary."""
     rows = sorted(rows, key=lambda r: (r[0], r[1] or ""))
     texts = [(doc_id, (text or "").encode().split()) for doc_id, text in rows]
     first, out = {}, {}
