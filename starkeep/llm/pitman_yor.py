@@ -1,53 +1,58 @@
-"""Score texts with a hierarchical Pitman-Yor language model.
-
-Words sit in one restaurant: a word's chance is its discounted count, and the rest is
-shared out by how words are spelled. What falls to spellings that training texts don't
-have is the chance of a new word, which is one outcome, as in the base model. Each word's
-table sends it to the restaurants of spelling, which serve the next byte after the last two. A
-restaurant without enough customers of its own asks the one that it shares with all
-contexts that end alike, down to a uniform choice. Seating in these is sampled by Gibbs
-sweeps in independent chains, and the chance of a byte is the average over their samples.
-
-All training texts are counted. Documents are dealt out in batches, which send their
-distinct words to buckets by hash and get the words' counts in the whole corpus back. Only
-the spelling model is given to every task: it has 2^24 chances at most, whatever the input.
-
-A null text counts as empty; a text's end is a token. ASCII letters count as lower case.
+"""Score texts with a hierarchical Pitman-Yor language model of word pairs.
+
+Every word is a restaurant, whose customers are the words that follow it in the training
+texts. All these context restaurants share one parent: a word's tables in them are its
+customers there. The parent's own parent chooses evenly among the known words and one new
+word, as the base model does. A Gibbs sweep seats the customers of every restaurant anew,
+given the others, and chances are averaged over the sweeps after the first few.
+
+All training texts count. Documents are dealt out in batches. Each batch sends its distinct
+pairs to buckets, by a hash of the first word; pairs whose first word is so frequent that it
+would fill a bucket go by the second. A bucket seats its contexts against a parent of their
+own. The tables of all buckets then meet by word in the shared parent, which is seated in the
+same way. Each batch gets back the numbers of its own pairs and words.
+
+A null text counts as empty; a text's end is a token, and also stands before its first word.
+ASCII letters count as lower case. Words in pairs are told apart by 40 bits of their hash.
 """
 
 from __future__ import annotations
 
 import math
 import zlib
-from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starkeep.llm.common import by_bucket, in_batches, map_rows, save, words_of
+from starkeep.llm.common import in_batches, record_batch, save
 
 BATCH_BYTES = 8 << 20
 #: One text in so many is kept out of training.
 FOLDS = 10
 ADDED = 0.1
-STRENGTH, SPELLING_DISCOUNT = 1.0, 0.5
-CHAINS, BURN_IN, SAMPLES = 4, 5, 10
-SPACE = 32
+STRENGTH = 1.0
+BURN_IN, SAMPLES = 4, 8
+SHORT_BITS = 40
 
 INT, LONG, DOUBLE, BYTES = pa.int32(), pa.int64(), pa.float64(), pa.binary()
-QUESTIONS = pa.schema({"bucket": INT, "batch": INT, "keys": BYTES, "counts": BYTES, "words": BYTES})
+#: What a bucket is sent. Its kinds of rows: "pairs" and "counts" from each batch, then
+#: "customers" (tables of a word in contexts) and "rest" (what a context leaves to its parent).
+SENT = pa.schema({"bucket": INT, "batch": INT, "kind": pa.string()} | dict.fromkeys(("words", "sizes", "following", "numbers"), BYTES))
 ANSWERS = pa.schema(
-    {"bucket": INT, "batch": INT, "counts": BYTES, "words": BYTES}
-    | dict.fromkeys(("tokens", "types", "once", "twice"), LONG)
+    {"bucket": INT, "batch": INT, "kind": pa.string()}
+    | dict.fromkeys(("numbers", "own", "rest"), BYTES)
+    | dict.fromkeys(("tokens", "types", "customers"), LONG)
+    | {"left": DOUBLE}
 )
-SPELLING = pa.schema({"context": INT, "chances": BYTES})
 RESULT = pa.schema(
     {"doc_id": LONG, "held_out": pa.bool_(), "n_tokens": LONG, "n_known": LONG, "train_tokens": LONG}
-    | dict.fromkeys(("base_score", "score", "perplexity", "spelled_score"), DOUBLE)
+    | dict.fromkeys(("base_score", "score", "perplexity"), DOUBLE)
 )
 
 
@@ -55,202 +60,268 @@ def held_out(doc_id: int | None) -> bool:
     return zlib.crc32(b"" if doc_id is None else str(doc_id).encode()) % FOLDS == 0
 
 
-def tokens_of(text: str | None) -> list[bytes]:
-    """The words in lower case, and an empty one for the end."""
-    return [*(word.lower() for word in words_of(text)), b""]
+def tokens_of(texts: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct tokens in order, all tokens as places among them, and each text's number of tokens."""
+    texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    text, word = pc.list_parent_indices(split), pc.list_flatten(split)
+    real = pc.not_equal(word, "")
+    sizes = np.bincount(text.filter(real).to_numpy(), minlength=len(texts))
+    coded = word.filter(real).dictionary_encode()
+    words = [*coded.dictionary.cast(pa.binary()).to_pylist(), b""]
+    hashes, place = np.unique(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)), return_inverse=True)
+    tokens = np.insert(coded.indices.to_numpy(), np.cumsum(sizes), len(words) - 1)
+    return hashes, place[tokens], sizes + 1
 
 
-def distinct_words(texts: list[list[bytes]], train: list[bool]) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """Hashes in order, the words, and how often each is in the training texts."""
-    counts: Counter = Counter()
-    for words, learnt in zip(texts, train, strict=True):
-        if learnt:
-            counts.update(words)
-    everything = list(set().union(*texts))
-    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, everything)), np.uint64)
-    order = np.argsort(hashes)
-    words = [everything[i] for i in order.tolist()]
-    return hashes[order], words, np.fromiter((counts[w] for w in words), np.int64, len(words))
+def pairs_of(tokens: np.ndarray, types: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and second words of the distinct pairs, in order, and the place of each token's pair among them."""
+    pairs, place = np.unique(np.roll(tokens, 1) * types + tokens, return_inverse=True)
+    return pairs // types, pairs % types, place
 
 
-def spell(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte with the two before it as one number, and where each word begins among them.
+def bucket_of(short: np.ndarray, buckets: int) -> np.ndarray:
+    return (short * np.uint64(buckets) >> np.uint64(SHORT_BITS)).astype(np.int64)
+
+
+def shorten(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - SHORT_BITS)
+
+
+def pack(short: np.ndarray) -> bytes:
+    return short.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : SHORT_BITS // 8].tobytes()
+
+
+def unpack(blobs: list[bytes]) -> np.ndarray:
+    narrow = np.frombuffer(b"".join(blobs), np.uint8).reshape(-1, SHORT_BITS // 8)
+    return np.pad(narrow, ((0, 0), (0, 8 - SHORT_BITS // 8))).view("<u8").ravel()
+
+
+def joined(blobs: list[bytes], kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(blobs), kind)
+
+
+def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each run of equal values and where it is."""
+    cuts = [*np.flatnonzero(np.diff(values, prepend=-1)).tolist(), len(values)]
+    return ((int(values[a]), slice(a, b)) for a, b in zip(cuts, cuts[1:], strict=False))
+
+
+def deal(first: np.ndarray, second: np.ndarray, frequent: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order in which pairs are sent, and their buckets in that order."""
+    bucket = np.where(np.isin(first, frequent), bucket_of(second, buckets), bucket_of(first, buckets))
+    order = np.argsort(bucket, kind="stable")
+    return order, bucket[order]
 
-    A space ends a word, and two stand before it.
-    """
-    text = np.frombuffer(b"  " + b"   ".join(words) + b" ", np.uint8).astype(np.int32)
-    codes = text[:-2] << 16 | text[1:-1] << 8 | text[2:]
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    starts = np.cumsum(np.r_[0, sizes + 2])[:-1]
-    inside = np.repeat(starts - np.r_[0, np.cumsum(sizes)[:-1]], sizes) + np.arange(sizes.sum())
-    return codes[inside], np.r_[0, np.cumsum(sizes)[:-1]]
-
-
-def count_words(table: pa.Table) -> pa.Table:
-    """A bucket's answer to each batch, the total counts of its words, and one row of
-    the bucket's training words and sums over them."""
-    columns = table.to_pydict()
-    keys = [np.frombuffer(k, np.uint64) for k in columns["keys"]]
-    counts = np.concatenate([np.frombuffer(c, np.int64) for c in columns["counts"]])
-    words = [word for blob in columns["words"] for word in blob.split(b" ")]
-    _, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.zeros(len(first), np.int64)
-    np.add.at(totals, number, counts)
-    known = b" ".join([words[i] for i in first[totals > 0].tolist()])
-    rows, at = [], 0
-    for batch, k in zip(columns["batch"], keys, strict=True):
-        rows.append((batch, totals[number[at : at + len(k)]].tobytes(), *[None] * 5))
-        at += len(k)
-    sums = int(totals.sum()), *(int(x.sum()) for x in (totals > 0, totals == 1, totals == 2))
-    rows.append((None, None, known if totals.any() else None, *sums))
-    return to_table(ANSWERS, [(columns["bucket"][0], *row) for row in rows])
-
-
-def to_table(schema: pa.Schema, rows: list[tuple]) -> pa.Table:
-    columns = list(zip(*rows, strict=True)) or [[]] * len(schema)
-    return pa.table([pa.array(c, f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
-
-
-def seat(customers: np.ndarray, weight: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Tables taken by the customers of each dish, who come one after the other.
-
-    ``weight`` is that of a new table; the others weigh as many as sit there, less the
-    discount. Where many sit already, a sixteenth as many choose at once.
-    """
-    at = np.nonzero(customers)
-    coming, weight = customers[at], np.broadcast_to(weight, customers.shape)[at]
-    seated = np.ones(len(coming), np.int64)
-    tables = seated.copy()
-    while (group := np.minimum(coming - seated, np.maximum(1, seated // 16))).any():
-        new = weight / (weight + np.maximum(seated - discount * tables, 1e-9))
-        tables += rng.binomial(group, new)
-        seated += group
-    out = np.zeros(customers.shape, np.int64)
-    out[at] = tables
-    return out
-
-
-def chances(customers: np.ndarray, tables: np.ndarray, parent: np.ndarray) -> np.ndarray:
-    """The chance of each dish in each restaurant; ``parent`` has those of its parent."""
-    rest = STRENGTH + SPELLING_DISCOUNT * tables.sum(axis=-1, keepdims=True)
-    return (customers - SPELLING_DISCOUNT * tables + rest * parent) / (STRENGTH + customers.sum(axis=-1, keepdims=True))
-
-
-def sample_spelling(codes: np.ndarray, times: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts that occur, and the chances of all bytes after each, averaged over one chain.
-
-    In each sweep the customers of every restaurant are seated anew, given all other
-    restaurants; the tables of a context are customers of the one that it shares.
-    """
-    rng = np.random.default_rng(seed)
-    contexts, row = np.unique(codes >> 8, return_inverse=True)
-    by_two = np.zeros((len(contexts), 256), np.int64)
-    by_two[row, codes & 255] = times
-    last, shared = np.unique(contexts & 255, return_inverse=True)
-    uniform = np.full(256, 1 / 256)
-    p_one, t_two = np.tile(uniform, (len(last), 1)), np.minimum(by_two, 1)
-    t_one, p_none = np.zeros((len(last), 256), np.int64), uniform
-    weight = lambda tables, parent: (STRENGTH + SPELLING_DISCOUNT * tables.sum(axis=-1, keepdims=True)) * parent
-    total = np.zeros(by_two.shape)
-    for sweep in range(BURN_IN + SAMPLES):
-        t_two = seat(by_two, weight(t_two, p_one[shared]), SPELLING_DISCOUNT, rng)
-        by_one = np.zeros((len(last), 256), np.int64)
-        np.add.at(by_one, shared, t_two)
-        t_one = seat(by_one, weight(t_one, p_none), SPELLING_DISCOUNT, rng)
-        by_none = t_one.sum(axis=0)
-        p_none = chances(by_none, seat(by_none, weight(np.minimum(by_none, 1), uniform), SPELLING_DISCOUNT, rng), uniform)
-        p_one = chances(by_one, t_one, p_none)
-        if sweep >= BURN_IN:
-            total += chances(by_two, t_two, p_one[shared]) / SAMPLES
-    return contexts, total
 
+def to_table(schema: pa.Schema, rows: list[dict]) -> pa.Table:
+    return pa.Table.from_pylist(rows, schema)
 
-def learn_spelling(spark: SparkSession, codes: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts in order and the chances of all bytes after each, averaged over all chains."""
-    counted = spark.sparkContext.broadcast((codes, times))
 
-    def run(batches):
+def frequent_words(docs: DataFrame, buckets: int) -> np.ndarray:
+    """Every word that makes up a bucket's share of all tokens, or more, and none with less than half of it.
+
+    A word with such a share has at least half of it in the parts where it is that frequent,
+    so rarer ones need not be counted. There are at most twice as many words as buckets. The
+    number of all tokens is counted as a word without a name, which comes first.
+    """
+    schema = pa.schema({"word": LONG, "times": LONG})
+
+    def count(batches):
         for batch in batches:
-            for seed in batch.column(0).to_pylist():
-                contexts, found = sample_spelling(*counted.value, seed)
-                rows = [(int(c), p.astype(np.float32).tobytes()) for c, p in zip(contexts, found, strict=True)]
-                yield from to_table(SPELLING, rows).to_batches()
+            hashes, tokens, _ = tokens_of(batch.column(0))
+            times = np.bincount(tokens, minlength=len(hashes))
+            often = times * 2 * buckets >= len(tokens)
+            yield record_batch(schema, [[None, *shorten(hashes)[often].tolist()], [len(tokens), *times[often].tolist()]])
+
+    counted = docs.select("text").mapInArrow(count, from_arrow_schema(schema)).groupBy("word").agg(F.sum("times").alias("times"))
+    most = counted.orderBy(F.desc("times"), F.asc_nulls_first("word")).limit(2 * buckets + 1).collect()
+    return np.array([r.word for r in most[1:] if r.times * 2 * buckets >= most[0].times], np.uint64)
+
+
+def renumber(names: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The names that ``number`` uses, and their new numbers."""
+    used, number = np.unique(number, return_inverse=True)
+    return names[used], number
+
+
+def discount_of(customers: np.ndarray) -> float:
+    once, twice = int((customers == 1).sum()), int((customers == 2).sum())
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+class Restaurants:
+    """The tables of dishes whose customers come one after the other, seated anew in each sweep."""
 
-    def average(table: pa.Table) -> pa.Table:
-        mean = np.mean([np.frombuffer(p, np.float32) for p in table["chances"].to_pylist()], axis=0)
-        return to_table(SPELLING, [(table["context"][0].as_py(), mean.astype(np.float32).tobytes())])
+    def __init__(self, customers: np.ndarray, rng: np.random.Generator):
+        self.customers, self.rng = customers, rng
+        self.discount, self.tables = discount_of(customers), np.minimum(customers, 1)
+        self.fit = np.full(len(customers), -np.inf)
 
-    chains = spark.range(0, CHAINS, 1, CHAINS).mapInArrow(run, from_arrow_schema(SPELLING))
-    rows = sorted(chains.groupBy("context").applyInArrow(average, from_arrow_schema(SPELLING)).collect())
-    return np.array([r.context for r in rows]), np.stack([np.frombuffer(r.chances, np.float32) for r in rows])
+    def seat(self, weight: np.ndarray) -> None:
+        """``weight`` is that of a new table; the others weigh as many as sit there, less the discount.
 
+        Seating in turn alone would open too many tables. So a dish takes its new seating with the
+        chance that a sampler of whole seatings gives it: ``fit`` is how likely all customers were to
+        choose this dish. Up to a sixteenth as many as sit at a dish already choose at once.
+        """
+        at = np.flatnonzero(self.customers > 1)
+        seated, tables, fit = np.ones(len(at), np.int64), np.ones(len(at), np.int64), np.zeros(len(at))
+        coming, weight, customers = np.arange(len(at)), weight[at], self.customers[at]
+        while len(coming):
+            there, new = seated[coming], weight[coming]
+            group = np.minimum(customers[coming] - there, np.maximum(1, there // 16))
+            total = new + there - self.discount * tables[coming]
+            fit[coming] += group * np.log(total)
+            tables[coming] += self.rng.binomial(group, new / total)
+            seated[coming] += group
+            coming = coming[seated[coming] < customers[coming]]
+        taken = np.log(self.rng.random(len(at))) < fit - self.fit[at]
+        self.tables[at[taken]], self.fit[at[taken]] = tables[taken], fit[taken]
 
-def log_spelling(words: list[bytes], contexts: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The log10 chance that a word is spelled like each of ``words``. Unseen contexts choose evenly."""
-    codes, starts = spell(words)
-    row = np.minimum(np.searchsorted(contexts, codes >> 8), len(contexts) - 1)
-    chance = np.where(contexts[row] == codes >> 8, table[row, codes & 255], 1 / 256)
-    return np.add.reduceat(np.log10(chance), starts)
+
+def seat_parent(words: Restaurants) -> np.ndarray:
+    """Seat the one restaurant whose parent chooses evenly, and return its words' chances then."""
+    even = 1 / (np.count_nonzero(words.customers) + 1)
+    words.seat(np.full(len(words.tables), (STRENGTH + words.discount * words.tables.sum()) * even))
+    rest = STRENGTH + words.discount * words.tables.sum()
+    return (words.customers - words.discount * words.tables + rest * even) / (STRENGTH + words.customers.sum())
+
+
+def seat_contexts(context: np.ndarray, word: np.ndarray, customers: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, float]:
+    """Tables of each pair, on average and in the last sweep, and the discount.
+
+    ``context`` and ``word`` number the pairs' restaurants and dishes from 0.
+    """
+    rng = np.random.default_rng(seed)
+    pairs, mean = Restaurants(customers, rng), np.zeros(len(customers))
+    for sweep in range(BURN_IN + SAMPLES):
+        chance = seat_parent(Restaurants(np.bincount(word, pairs.tables).astype(np.int64), rng))
+        pairs.seat((STRENGTH + pairs.discount * np.bincount(context, pairs.tables))[context] * chance[word])
+        if sweep >= BURN_IN:
+            mean += pairs.tables / SAMPLES
+    return mean, pairs.tables, pairs.discount
+
+
+def answer_pairs(table: pa.Table, buckets: int) -> pa.Table:
+    """Seat a bucket's contexts. Each batch gets what its pairs keep of their customers; words get their tables."""
+    counts, pairs = (table.filter(pc.equal(table["kind"], kind)) for kind in ("counts", "pairs"))
+    bucket, columns = table["bucket"][0].as_py(), pairs.to_pydict()
+    contexts, context = np.unique(unpack(columns["words"]), return_inverse=True)
+    words, word = np.unique(unpack(columns["following"]), return_inverse=True)
+    context = np.repeat(context, joined(columns["sizes"], np.int32))
+    found, place = np.unique(context * len(words) + word, return_inverse=True)
+    customers = np.bincount(place, joined(columns["numbers"], np.int32), len(found)).astype(np.int64)
+    learnt = np.flatnonzero(customers)
+    own, rows = np.zeros(len(found), np.float32), []
+    if len(learnt):
+        context, word = np.divmod(found[learnt], len(words))
+        contexts, context = renumber(contexts, context)
+        words, word = renumber(words, word)
+        mean, tables, discount = seat_contexts(context, word, customers[learnt], bucket)
+        own[learnt] = customers[learnt] - discount * mean
+        for kind, names, numbers in (
+            ("customers", words, np.bincount(word, tables).astype(np.int64)),
+            ("rest", contexts, discount * np.bincount(context, mean)),
+        ):
+            rows += [
+                {"bucket": b, "kind": kind, "words": pack(names[part]), "numbers": numbers[part].tobytes()}
+                for b, part in runs(bucket_of(names, buckets))
+            ]
+    at = 0
+    for batch, blob in zip(columns["batch"], columns["numbers"], strict=True):
+        size = len(blob) // 4
+        rows.append({"bucket": bucket, "batch": batch, "kind": "pairs", "numbers": own[place[at : at + size]].tobytes()})
+        at += size
+    return pa.concat_tables([to_table(SENT, rows), counts.select(SENT.names).cast(SENT)])
+
+
+def answer_words(table: pa.Table) -> pa.Table:
+    """Seat a bucket's words in the shared restaurant. Each batch gets its words' counts, what they
+    keep of their customers there, and what they leave to the parent as contexts; one row has the sums."""
+    rows = {kind: table.filter(pc.equal(table["kind"], kind)).to_pydict() for kind in ("counts", "customers", "rest")}
+    asked = joined(rows["counts"]["words"], np.uint64)
+    words, place = np.unique(asked, return_inverse=True)
+    times = np.zeros(len(words), np.int64)
+    np.add.at(times, place, joined(rows["counts"]["numbers"], np.int64))
+    short, spot = np.unique(shorten(words), return_inverse=True)
+    customers, rest = (
+        np.bincount(np.searchsorted(short, unpack(rows[kind]["words"])), joined(rows[kind]["numbers"], number), len(short))
+        for kind, number in (("customers", np.int64), ("rest", np.float64))
+    )
+    customers = customers.astype(np.int64)
+    bucket, at = table["bucket"][0].as_py(), 0
+    shared, mean = Restaurants(customers, np.random.default_rng(bucket)), np.zeros(len(customers))
+    for sweep in range(BURN_IN + SAMPLES):
+        seat_parent(shared)
+        if sweep >= BURN_IN:
+            mean += shared.tables / SAMPLES
+    own = (customers - shared.discount * mean).astype(np.float32)
+    sums = {"tokens": int(times.sum()), "types": int((times > 0).sum()), "customers": int(customers.sum()), "left": float(shared.discount * mean.sum())}
+    answers = [{"bucket": bucket, "kind": "sums"} | sums]
+    for batch, blob in zip(rows["counts"]["batch"], rows["counts"]["words"], strict=True):
+        mine = place[at : at + len(blob) // 8]
+        numbers = {"numbers": times[mine], "own": own[spot[mine]], "rest": rest[spot[mine]].astype(np.float32)}
+        answers.append({"bucket": bucket, "batch": batch, "kind": "words"} | {k: v.tobytes() for k, v in numbers.items()})
+        at += len(mine)
+    return to_table(ANSWERS, answers)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
     """One row for each row of ``docs`` (doc_id, text) with log10 chances and the perplexity of its tokens.
 
     ``base_score`` is that of a model of single words with a tenth added to each count.
-    ``spelled_score`` is ``score`` with new words spelled out, so that gibberish shows.
     """
-    spark, (batches, n) = docs.sparkSession, in_batches(docs, BATCH_BYTES)
+    batches, n = in_batches(docs, BATCH_BYTES)
+    frequent = frequent_words(docs, n)
 
     def ask(table: pa.Table) -> pa.Table:
-        texts = [tokens_of(text) for text in table["text"].to_pylist()]
-        hashes, words, counts = distinct_words(texts, [not held_out(i) for i in table["doc_id"].to_pylist()])
-        batch = table["batch"][0].as_py()
-        blob = lambda part: b" ".join(words[part])
-        rows = [(b, batch, hashes[part].tobytes(), counts[part].tobytes(), blob(part)) for b, part in by_bucket(hashes, n)]
-        return to_table(QUESTIONS, rows)
-
-    counted = save(batches.applyInArrow(ask, from_arrow_schema(QUESTIONS)).groupBy("bucket").applyInArrow(count_words, from_arrow_schema(ANSWERS)), "words")
-    sums = counted.where("batch is null")
-    tokens, types, once, twice = (x or 0 for x in sums.agg(*map(F.sum, ("tokens", "types", "once", "twice"))).first())
-    vocabulary = sums.where("words is not null").select("words")
-
-    def count_codes(blobs):
-        found = [np.unique(spell(blob.split(b" "))[0], return_counts=True) for blob in blobs]
-        return [np.concatenate(column).tolist() for column in zip(*found, strict=True)] if found else [[], []]
-
-    cells = map_rows(vocabulary, "code int, times long", count_codes).groupBy("code").agg(F.sum("times").alias("times"))
-    found = np.array(sorted(cells.collect()) or [(SPACE << 16 | SPACE << 8 | SPACE, 1)], np.int64)
-    spelling = spark.sparkContext.broadcast(learn_spelling(spark, found[:, 0], found[:, 1]))
-
-    def total_chance(blobs):
-        return [[float((10 ** log_spelling(blob.split(b" "), *spelling.value)).sum()) for blob in blobs]]
-
-    taken = map_rows(vocabulary, "chance double", total_chance).agg(F.sum("chance")).first()[0] or 0.0
-    new = max(1 - taken, 1e-9)
-    discount = (once + 1) / (once + 2 * twice + 2)
-    rest = STRENGTH + discount * types
+        hashes, tokens, sizes = tokens_of(table["text"])
+        learnt = np.repeat([not held_out(i) for i in table["doc_id"].to_pylist()], sizes)
+        first, second, place = pairs_of(tokens, len(hashes))
+        short, batch = shorten(hashes), table["batch"][0].as_py()
+        times = np.bincount(tokens, learnt, len(hashes)).astype(np.int64)
+        rows = [
+            {"bucket": b, "batch": batch, "kind": "counts", "words": hashes[part].tobytes(), "numbers": times[part].tobytes()}
+            for b, part in runs(bucket_of(short, n))
+        ]
+        order, bucket = deal(short[first], short[second], frequent, n)
+        first, second, times = first[order], second[order], np.bincount(place, learnt, len(first)).astype(np.int32)[order]
+        for b, part in runs(bucket):
+            starts = np.flatnonzero(np.diff(first[part], prepend=-1))
+            lengths = np.diff(starts, append=part.stop - part.start).astype(np.int32)
+            pairs = {"words": pack(short[first[part][starts]]), "sizes": lengths.tobytes(), "following": pack(short[second[part]])}
+            rows.append({"bucket": b, "batch": batch, "kind": "pairs", "numbers": times[part].tobytes()} | pairs)
+        return to_table(SENT, rows)
+
+    sent = batches.applyInArrow(ask, from_arrow_schema(SENT))
+    pairs = save(sent.groupBy("bucket").applyInArrow(lambda t: answer_pairs(t, n), from_arrow_schema(SENT)), "pairs")
+    words = save(pairs.where("kind != 'pairs'").groupBy("bucket").applyInArrow(answer_words, from_arrow_schema(ANSWERS)), "words")
+    tokens, types, customers, left = (x or 0 for x in words.agg(*map(F.sum, ("tokens", "types", "customers", "left"))).first())
 
     def score(table: pa.Table, said: pa.Table) -> pa.Table:
         if not table.num_rows:
             return to_table(RESULT, [])
+        hashes, token, sizes = tokens_of(table["text"])
+        first, second, place = pairs_of(token, len(hashes))
+        said = said.sort_by("bucket")
+        about = {kind: said.filter(pc.equal(said["kind"], kind)).to_pydict() for kind in ("pairs", "words")}
+        times = joined(about["words"]["numbers"], np.int64)
+        own, rest = (joined(about["words"][name], np.float32).astype(float) for name in ("own", "rest"))
+        order, _ = deal(shorten(hashes)[first], shorten(hashes)[second], frequent, n)
+        kept = np.zeros(len(order))
+        kept[order] = joined(about["pairs"]["numbers"], np.float32)
+        shared = (own + (STRENGTH + left) / (types + 1)) / (STRENGTH + customers)
+        model = np.log10((kept + (STRENGTH + rest[first]) * shared[second]) / (STRENGTH + times[first]))
+        base = np.log10((times + ADDED) / (tokens + ADDED * (types + 1)))
+        starts = np.cumsum(sizes) - sizes
+        known, base_score, total = (np.add.reduceat(x, starts) for x in ((times > 0).astype(np.int64)[token], base[token], model[place]))
         ids = table["doc_id"].to_pylist()
-        texts = [tokens_of(text) for text in table["text"].to_pylist()]
-        _, words, _ = distinct_words(texts, [False] * len(texts))
-        parts = dict(zip(said["bucket"].to_pylist(), said["counts"].to_pylist(), strict=True))
-        counts = np.frombuffer(b"".join(part for _, part in sorted(parts.items())), np.int64)
-        base = np.log10((counts + ADDED) / (tokens + ADDED * (types + 1)))
-        spelled = log_spelling(words, *spelling.value)
-        model = np.log10(np.where(counts > 0, counts - discount + rest * 10**spelled, rest * new) / (STRENGTH + tokens))
-        extra = np.where(counts > 0, 0, spelled - math.log10(new))
-        number = {word: i for i, word in enumerate(words)}
-        rows = []
-        for doc_id, text in zip(ids, texts, strict=True):
-            at = np.fromiter(map(number.__getitem__, text), np.int64, len(text))
-            total = float(model[at].sum())
-            perplexity = math.exp(min(700, -total / len(text) * math.log(10)))
-            known, base_score = int((counts[at] > 0).sum()), float(base[at].sum())
-            counted = doc_id, held_out(doc_id), len(text), known, tokens
-            rows.append((*counted, base_score, total, perplexity, total + float(extra[at].sum())))
-        return to_table(RESULT, rows)
-
-    return batches.cogroup(counted.where("batch is not null").groupBy("batch")).applyInArrow(score, from_arrow_schema(RESULT))
+        perplexity = np.exp(np.minimum(700, -total / sizes * math.log(10)))
+        columns = ids, list(map(held_out, ids)), sizes, known, np.full(len(ids), tokens), base_score, total, perplexity
+        return pa.table([pa.array(c, f.type) for c, f in zip(columns, RESULT, strict=True)], schema=RESULT)
+
+    answers = pairs.where("kind = 'pairs'").select("bucket", "batch", "kind", "numbers").unionByName(
+        words.where("kind = 'words'").select("bucket", "batch", "kind", "numbers", "own", "rest"), allowMissingColumns=True
+    )
+    return batches.cogroup(answers.groupBy("batch")).applyInArrow(score, from_arrow_schema(RESULT))
