@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -39,6 +40,8 @@ ADDED = 0.1
 STRENGTH = 1.0
 BURN_IN, SAMPLES = 4, 8
 SHORT_BITS = 40
+#: Texts in which frequent words are counted at a time.
+ROWS_AT_ONCE = 2048
 
 INT, LONG, DOUBLE, BYTES = pa.int32(), pa.int64(), pa.float64(), pa.binary()
 #: What a bucket is sent. Its kinds of rows: "pairs" and "counts" from each batch, then
@@ -97,8 +100,13 @@ def unpack(blobs: list[bytes]) -> np.ndarray:
     return np.pad(narrow, ((0, 0), (0, 8 - SHORT_BITS // 8))).view("<u8").ravel()
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Most pairs and words are rare, so their numbers take a few bits each."""
+    return zstandard.compress(numbers.tobytes(), 1)
+
+
 def joined(blobs: list[bytes], kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(blobs), kind)
+    return np.frombuffer(b"".join(map(zstandard.decompress, blobs)), kind)
 
 
 def runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
@@ -128,8 +136,8 @@ def frequent_words(docs: DataFrame, buckets: int) -> np.ndarray:
     schema = pa.schema({"word": LONG, "times": LONG})
 
     def count(batches):
-        for batch in batches:
-            hashes, tokens, _ = tokens_of(batch.column(0))
+        for texts in (batch.column(0)[at : at + ROWS_AT_ONCE] for batch in batches for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
+            hashes, tokens, _ = tokens_of(texts)
             times = np.bincount(tokens, minlength=len(hashes))
             often = times * 2 * buckets >= len(tokens)
             yield record_batch(schema, [[None, *shorten(hashes)[often].tolist()], [len(tokens), *times[often].tolist()]])
@@ -225,13 +233,13 @@ def answer_pairs(table: pa.Table, buckets: int) -> pa.Table:
             ("rest", contexts, discount * np.bincount(context, mean)),
         ):
             rows += [
-                {"bucket": b, "kind": kind, "words": pack(names[part]), "numbers": numbers[part].tobytes()}
+                {"bucket": b, "kind": kind, "words": pack(names[part]), "numbers": squeeze(numbers[part])}
                 for b, part in runs(bucket_of(names, buckets))
             ]
     at = 0
-    for batch, blob in zip(columns["batch"], columns["numbers"], strict=True):
-        size = len(blob) // 4
-        rows.append({"bucket": bucket, "batch": batch, "kind": "pairs", "numbers": own[place[at : at + size]].tobytes()})
+    for batch, blob in zip(columns["batch"], columns["following"], strict=True):
+        size = len(blob) * 8 // SHORT_BITS
+        rows.append({"bucket": bucket, "batch": batch, "kind": "pairs", "numbers": squeeze(own[place[at : at + size]])})
         at += size
     return pa.concat_tables([to_table(SENT, rows), counts.select(SENT.names).cast(SENT)])
 
@@ -240,7 +248,7 @@ def answer_words(table: pa.Table) -> pa.Table:
     """Seat a bucket's words in the shared restaurant. Each batch gets its words' counts, what they
     keep of their customers there, and what they leave to the parent as contexts; one row has the sums."""
     rows = {kind: table.filter(pc.equal(table["kind"], kind)).to_pydict() for kind in ("counts", "customers", "rest")}
-    asked = joined(rows["counts"]["words"], np.uint64)
+    asked = np.frombuffer(b"".join(rows["counts"]["words"]), np.uint64)
     words, place = np.unique(asked, return_inverse=True)
     times = np.zeros(len(words), np.int64)
     np.add.at(times, place, joined(rows["counts"]["numbers"], np.int64))
@@ -262,7 +270,7 @@ def answer_words(table: pa.Table) -> pa.Table:
     for batch, blob in zip(rows["counts"]["batch"], rows["counts"]["words"], strict=True):
         mine = place[at : at + len(blob) // 8]
         numbers = {"numbers": times[mine], "own": own[spot[mine]], "rest": rest[spot[mine]].astype(np.float32)}
-        answers.append({"bucket": bucket, "batch": batch, "kind": "words"} | {k: v.tobytes() for k, v in numbers.items()})
+        answers.append({"bucket": bucket, "batch": batch, "kind": "words"} | {name: squeeze(column) for name, column in numbers.items()})
         at += len(mine)
     return to_table(ANSWERS, answers)
 
@@ -282,7 +290,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         short, batch = shorten(hashes), table["batch"][0].as_py()
         times = np.bincount(tokens, learnt, len(hashes)).astype(np.int64)
         rows = [
-            {"bucket": b, "batch": batch, "kind": "counts", "words": hashes[part].tobytes(), "numbers": times[part].tobytes()}
+            {"bucket": b, "batch": batch, "kind": "counts", "words": hashes[part].tobytes(), "numbers": squeeze(times[part])}
             for b, part in runs(bucket_of(short, n))
         ]
         order, bucket = deal(short[first], short[second], frequent, n)
@@ -290,8 +298,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         for b, part in runs(bucket):
             starts = np.flatnonzero(np.diff(first[part], prepend=-1))
             lengths = np.diff(starts, append=part.stop - part.start).astype(np.int32)
-            pairs = {"words": pack(short[first[part][starts]]), "sizes": lengths.tobytes(), "following": pack(short[second[part]])}
-            rows.append({"bucket": b, "batch": batch, "kind": "pairs", "numbers": times[part].tobytes()} | pairs)
+            pairs = {"words": pack(short[first[part][starts]]), "sizes": squeeze(lengths), "following": pack(short[second[part]])}
+            rows.append({"bucket": b, "batch": batch, "kind": "pairs", "numbers": squeeze(times[part])} | pairs)
         return to_table(SENT, rows)
 
     sent = batches.applyInArrow(ask, from_arrow_schema(SENT))
