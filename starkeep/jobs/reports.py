@@ -16,7 +16,8 @@ from starkeep.jobs.sales import _plain
 from starkeep.operators.extract import lines_of_orders
 from starkeep.operators.joins import join_small
 from starkeep.operators.keys import rows_with_keys
-from starkeep.operators.reports import count_by_group, rank_by_count, top_sellers as rank_versions
+from starkeep.operators.reports import bought_together, count_by_group, rank_by_count, top_sellers as rank_versions
+from starkeep.sources.storage import materialize, new_work_folder
 from starkeep.sources.tables import online, orders_as_of
 from starkeep.specs import PRODUCT
 
@@ -100,6 +101,20 @@ def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return cohorts.select("cohort_month", "months_later", size.alias("cohort_customers"), "customers", "line_total")
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products that customers buy in the same online order, over all loaded sales.
+
+    Facts don't carry their order, so it comes from the order lines; one that was delivered twice
+    adds nothing to its order's set of products.
+    """
+    lines = common.sources(spark, source_dir).detail.select("sales_order_detail_id", "sales_order_id")
+    facts = common.warehouse(spark, source_dir).facts().select("sales_order_detail_id", "product_id")
+    products = F.array_sort(F.collect_set("product_id")).alias("products")
+    baskets = facts.join(lines, "sales_order_detail_id").groupBy("sales_order_id").agg(products).groupBy("products").agg(
+        F.count(F.lit(1)).alias("orders"))
+    return bought_together(materialize(baskets, new_work_folder(spark, "baskets")))
+
+
 def sales_by_current_product_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """All loaded sales restated under each product's current name ('closed' without one)."""
     wh = common.warehouse(spark, source_dir)

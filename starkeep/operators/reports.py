@@ -37,3 +37,22 @@ def rank_by_count(df: DataFrame, count_col: str) -> DataFrame:
     above = Window.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(count_col, (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1).alias("rank"))
     return join_small(df, ranks, count_col, "inner")
+
+
+def bought_together(baskets: DataFrame) -> DataFrame:
+    """Pairs of products that share orders: how many, and how much more often than chance (lift).
+
+    ``baskets`` has one row per distinct set of products: ``products``, a sorted array without
+    repeats, and ``orders``, the number of orders with exactly that set. So pairs are made once
+    for each set, however many orders have it.
+    """
+    total = baskets.agg(F.sum("orders")).first()[0] or 0
+    having = baskets.select(F.explode("products").alias("product"), "orders").groupBy("product").agg(F.sum("orders").alias("having"))
+    first = baskets.select(F.posexplode("products").alias("at", "product_a"), "products", "orders")
+    later = F.slice("products", F.col("at") + 2, F.size("products"))
+    pairs = first.select("product_a", F.explode(later).alias("product_b"), "orders").groupBy("product_a", "product_b").agg(
+        F.sum("orders").alias("orders"))
+    for product in ("product_a", "product_b"):
+        pairs = pairs.join(having.select(F.col("product").alias(product), F.col("having").alias(f"having_{product}")), product)
+    lift = F.col("orders").cast("double") * F.lit(float(total)) / (F.col("having_product_a").cast("double") * F.col("having_product_b"))
+    return pairs.select("product_a", "product_b", "orders", lift.alias("lift"))
