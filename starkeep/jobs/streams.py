@@ -24,9 +24,9 @@ from starkeep.plans.merge import MergedDimensionTable
 from starkeep.sources.storage import new_work_folder, write_table
 from starkeep.sources.tables import SOURCE_SCHEMAS, extract_rows, stream_source
 from starkeep.specs import CUSTOMER, PRODUCT
-from starkeep.streaming.orders import latest_line_versions, line_header_pairs, product_line_deltas
-from starkeep.streaming.settlement import end_marker, settled_sales
-from starkeep.streaming.sinks import BatchSink, ExtractMergeSink, FactUpsertSink, SnapshotSink, read_batches
+from starkeep.streaming.orders import latest_line_versions, line_header_pairs, order_events, product_line_deltas
+from starkeep.streaming.settlement import SettlementSink, end_marker
+from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, SnapshotSink, read_batches
 
 RESTARTS = 2
 
@@ -253,13 +253,13 @@ def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: st
 def stream_settled_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order line once, decided 30 days after its arrival by the orders that arrived around it.
 
-    When the feed has been read, two markers with later arrival times follow it, each in a run of its own
-    that goes on from the checkpoint; they let the waiting lines' time run out.
+    When the feed has been read, a marker with a later arrival time follows it in a run that goes on from
+    the checkpoint; it lets the waiting lines' time run out.
     """
     root = new_work_folder(spark, "settled-sales")
     tables, markers = ("order_header", "order_detail"), os.path.join(root, "markers")
-    sink = BatchSink(os.path.join(root, "settled"))
-    for run in range(3):
+    sink = SettlementSink(spark, root)
+    for run in range(RESTARTS):
         if run:
             for table in tables:
                 end_marker(spark, f"{markers}/{table}", run, SOURCE_SCHEMAS[table])
@@ -271,5 +271,5 @@ def stream_settled_sales(spark: SparkSession, source_dir: str) -> DataFrame:
                 spark.readStream.schema(SOURCE_SCHEMAS[table]).option("recursiveFileLookup", True).parquet(f"{markers}/{table}"))
             for table in tables
         ]
-        _run(settled_sales(*feeds), sink, os.path.join(root, "checkpoint"))
-    return read_batches(spark, sink.root).drop("batch_id")
+        _run(order_events(*feeds), sink, os.path.join(root, "checkpoint"))
+    return read_batches(spark, sink.settled).drop("batch_id")

@@ -31,6 +31,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 # it spares executors from having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+HEADER_COLS = ("sales_order_id", "revision_number", "customer_id", "order_date", "online_order_flag", "modified_date")
+LINE_COLS = ("sales_order_id", "sales_order_detail_id", "product_id", "order_qty", "line_total", "modified_date")
+
 DELTA_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("delta", T.LongType())])
 
 COUNT_STATE_SCHEMA = T.StructType(
@@ -43,7 +46,7 @@ COUNT_STATE_SCHEMA = T.StructType(
 )
 
 
-def order_events(header: DataFrame, detail: DataFrame) -> DataFrame:
+def count_events(header: DataFrame, detail: DataFrame) -> DataFrame:
     """One stream of header revisions and lines, with only the columns the counts need."""
     h = header.select(
         F.lit("h").alias("kind"), "sales_order_id", "revision_number", "online_order_flag",
@@ -93,12 +96,24 @@ def product_line_deltas(header: DataFrame, detail: DataFrame) -> DataFrame:
     the per-order state only counts lines per product.
     """
     lines = detail.dropDuplicates(["sales_order_detail_id"])
-    events = order_events(header, lines)
+    events = count_events(header, lines)
     return events.groupBy("sales_order_id").applyInPandasWithState(
         _product_deltas, DELTA_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 
 
+def order_events(header: DataFrame, detail: DataFrame) -> DataFrame:
+    """Header revisions and lines as one stream, so that one micro-batch and one checkpoint cover both."""
+    h = header.select(F.lit(True).alias("is_header"), *HEADER_COLS)
+    d = detail.select(F.lit(False).alias("is_header"), *LINE_COLS)
+    return h.unionByName(d, allowMissingColumns=True)
+
+
+def headers_and_lines(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The header revisions and the lines among ``order_events``."""
+    return events.filter("is_header").select(*HEADER_COLS), events.filter("NOT is_header").select(*LINE_COLS)
+
+
 def line_header_pairs(header: DataFrame, detail: DataFrame) -> DataFrame:
     """Every (line, header revision) pair of an order, each emitted once, without Python.
 
