@@ -24,9 +24,9 @@ from starkeep.plans.merge import MergedDimensionTable
 from starkeep.sources.storage import new_work_folder, write_table
 from starkeep.sources.tables import SOURCE_SCHEMAS, extract_rows, stream_source
 from starkeep.specs import CUSTOMER, PRODUCT
-from starkeep.streaming.orders import latest_line_versions, line_header_pairs, order_events, product_line_deltas
+from starkeep.streaming.orders import latest_line_versions, order_events
 from starkeep.streaming.settlement import SettlementSink, end_marker
-from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, SnapshotSink, read_batches
+from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, LineCountSink, StoredFeed, read_batches
 
 RESTARTS = 2
 
@@ -45,9 +45,9 @@ LATE_MEMBER_SCHEMA = (
 )
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None:
+def _run(stream: DataFrame, sink, checkpoint: str) -> None:
     query = (
-        stream.writeStream.outputMode(mode)
+        stream.writeStream
         .foreachBatch(sink)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -56,16 +56,9 @@ def _run(stream: DataFrame, sink, checkpoint: str, mode: str = "append") -> None
     query.awaitTermination()
 
 
-def _product_deltas(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Changes of each product's count of online lines (per-order state)."""
-    return product_line_deltas(stream_source(spark, source_dir, "order_header"),
-                               stream_source(spark, source_dir, "order_detail"))
-
-
-def _order_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every (line, header revision) pair, joined in the JVM."""
-    return line_header_pairs(stream_source(spark, source_dir, "order_header"),
-                             stream_source(spark, source_dir, "order_detail"))
+def _order_feed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both order tables as one stream."""
+    return order_events(stream_source(spark, source_dir, "order_header"), stream_source(spark, source_dir, "order_detail"))
 
 
 def stream_order_lines_to_facts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,8 +74,9 @@ def stream_order_lines_to_facts(spark: SparkSession, source_dir: str) -> DataFra
     calendar = ensure_calendar(spark, Layout(root), CALENDAR_START, CALENDAR_END)
     sink = FactUpsertSink(os.path.join(root, "versions"), customers, products, calendar,
                           extract_rows(src.customer, last), extract_rows(src.product, last))
+    feed = StoredFeed(spark, os.path.join(root, "feed"))
     for _ in range(RESTARTS):
-        _run(_order_pairs(spark, source_dir), sink, os.path.join(root, "checkpoint"))
+        _run(_order_feed(spark, source_dir), lambda batch, n: sink(feed.new_pairs(batch, n), n), os.path.join(root, "checkpoint"))
     latest = sink.latest(spark)
     if latest is None:
         return spark.createDataFrame([], STREAM_FACT_SCHEMA)
@@ -98,15 +92,13 @@ def stream_top_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     root = new_work_folder(spark, "stream-top")
     last = common.last_extract(spark, source_dir)
     keys = extract_rows(common.sources(spark, source_dir).product, last).select("product_id").distinct()
-    sink = SnapshotSink(os.path.join(root, "counts"))
+    sink = LineCountSink(spark, root)
     for _ in range(RESTARTS):
-        deltas = _product_deltas(spark, source_dir).join(keys, "product_id", "left_semi")
-        counts = deltas.groupBy("product_id").agg(F.sum("delta").cast("long").alias("lines"))
-        _run(counts, sink, os.path.join(root, "checkpoint"), mode="complete")
-    current = sink.current(spark)
+        _run(_order_feed(spark, source_dir), sink, os.path.join(root, "checkpoint"))
+    current = sink.counts.current(spark)
     if current is None:
         return spark.createDataFrame([], "product_id bigint, lines bigint")
-    return current.filter(F.col("lines") > 0)
+    return current.filter(F.col("lines") > 0).join(keys, "product_id", "left_semi")
 
 
 def stream_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,7 +198,9 @@ def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: st
     calendar = ensure_calendar(spark, Layout(root), CALENDAR_START, CALENDAR_END)
     holding = _HoldingFacts(spark, root, customers, products, calendar)
 
-    _run(_order_pairs(spark, source_dir), holding.lines_sink, os.path.join(root, "checkpoint-lines"))
+    feed = StoredFeed(spark, os.path.join(root, "feed"))
+    _run(_order_feed(spark, source_dir), lambda batch, n: holding.lines_sink(feed.new_pairs(batch, n), n),
+         os.path.join(root, "checkpoint-lines"))
 
     product_sink = ExtractMergeSink(products, os.path.join(root, "landing-products"))
 

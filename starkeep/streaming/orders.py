@@ -1,106 +1,22 @@
 """The order feed as a stream.
 
-Both order tables arrive as streams.  Two operators turn them into facts or
-counts:
-
-- ``line_header_pairs`` joins every de-duplicated line with every header
-  revision of its order in the JVM (stream-stream join).  A sink that keeps
-  the highest revision per line holds each line under its order's latest
-  header; a later revision replaces a fact instead of adding a second one.
-- ``product_line_deltas`` keeps, per order, only the latest revision's online
-  flag and the number of (de-duplicated) lines per product, and emits the
-  change of each product's count of online lines.  Its state is bounded by
-  the products of an order, not its lines, and its input is folded chunk by
-  chunk, so an order with a very large share of all lines stays cheap.
+Both order tables arrive in one stream (``order_events``), whose micro-batches a sink stores:
+
+- ``line_header_pairs`` joins every de-duplicated line with every header revision of its order. A sink
+  that keeps the highest revision per line holds each line under its order's latest header; a later
+  revision replaces a fact instead of adding a second one.
+- ``product_line_deltas`` compares the lines that a batch touched with what they were before it, and
+  gives the change of each product's count of online lines.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# The state function runs in Python workers; shipping this module's code with
-# it spares executors from having the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HEADER_COLS = ("sales_order_id", "revision_number", "customer_id", "order_date", "online_order_flag", "modified_date")
 LINE_COLS = ("sales_order_id", "sales_order_detail_id", "product_id", "order_qty", "line_total", "modified_date")
 
-DELTA_SCHEMA = T.StructType([T.StructField("product_id", T.LongType()), T.StructField("delta", T.LongType())])
-
-COUNT_STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("has_header", T.BooleanType()),
-        T.StructField("revision_number", T.IntegerType()),
-        T.StructField("online", T.BooleanType()),
-        T.StructField("lines_per_product", T.StringType()),
-    ]
-)
-
-
-def count_events(header: DataFrame, detail: DataFrame) -> DataFrame:
-    """One stream of header revisions and lines, with only the columns the counts need."""
-    h = header.select(
-        F.lit("h").alias("kind"), "sales_order_id", "revision_number", "online_order_flag",
-        F.lit(None).cast("long").alias("product_id"),
-    )
-    d = detail.select(
-        F.lit("l").alias("kind"), "sales_order_id", F.lit(None).cast("int").alias("revision_number"),
-        F.lit(None).cast("boolean").alias("online_order_flag"), "product_id",
-    )
-    return h.unionByName(d)
-
-
-def _flag(value) -> bool:
-    return bool(value) if value is not None and not pd.isna(value) else False
-
-
-def _product_deltas(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one order's new header revisions and lines into its counts; emit count changes."""
-    if state.exists:
-        has_header, revision, is_online, counts_json = state.get
-        counts = {int(p): int(n) for p, n in json.loads(counts_json).items()}
-    else:
-        has_header, revision, is_online, counts = False, None, False, {}
-    before = dict(counts) if has_header and is_online else {}
-    for chunk in chunks:
-        headers = chunk[chunk["kind"] == "h"]
-        if len(headers):
-            top = headers.loc[headers["revision_number"].idxmax()]
-            if not has_header or int(top["revision_number"]) > revision:
-                has_header, revision = True, int(top["revision_number"])
-                is_online = _flag(top["online_order_flag"])
-        lines = chunk[(chunk["kind"] == "l") & chunk["product_id"].notna()]
-        for product, n in lines.groupby("product_id").size().items():
-            counts[int(product)] = counts.get(int(product), 0) + int(n)
-    after = counts if has_header and is_online else {}
-    deltas = [(p, after.get(p, 0) - before.get(p, 0)) for p in set(before) | set(after)]
-    state.update((has_header, revision, is_online, json.dumps({str(p): n for p, n in counts.items()})))
-    changed = [(p, d) for p, d in deltas if d]
-    if changed:
-        yield pd.DataFrame(changed, columns=DELTA_SCHEMA.names)
-
-
-def product_line_deltas(header: DataFrame, detail: DataFrame) -> DataFrame:
-    """Stream of (product_id, delta): changes of each product's count of online lines.
-
-    Repeated deliveries of a line are dropped in the JVM state store first, so
-    the per-order state only counts lines per product.
-    """
-    lines = detail.dropDuplicates(["sales_order_detail_id"])
-    events = count_events(header, lines)
-    return events.groupBy("sales_order_id").applyInPandasWithState(
-        _product_deltas, DELTA_SCHEMA, COUNT_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-
 
 def order_events(header: DataFrame, detail: DataFrame) -> DataFrame:
     """Header revisions and lines as one stream, so that one micro-batch and one checkpoint cover both."""
@@ -115,14 +31,7 @@ def headers_and_lines(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def line_header_pairs(header: DataFrame, detail: DataFrame) -> DataFrame:
-    """Every (line, header revision) pair of an order, each emitted once, without Python.
-
-    Repeated deliveries are dropped on both sides by the streaming
-    de-duplication state, and the stream-stream join emits a pair as soon as
-    both of its rows have arrived, so a line waits for its header.  A sink that
-    keeps the highest revision per line gets the line under its order's latest
-    header; a later revision adds a newer version, not a second fact.
-    """
+    """Every (line, header revision) pair of an order, each once; repeated deliveries are dropped first."""
     lines = detail.select(
         "sales_order_id", "sales_order_detail_id", "product_id", F.col("order_qty").alias("quantity"),
         F.col("line_total").cast("decimal(20,6)").alias("line_total"), F.col("modified_date").alias("line_arrival"),
@@ -145,3 +54,19 @@ def latest_line_versions(versions: DataFrame, order: list[str]) -> DataFrame:
     return versions.groupBy("sales_order_detail_id").agg(latest.alias("_v")).select(
         "sales_order_detail_id", *[F.col(f"_v.{c}").alias(c) for c in cols]
     )
+
+
+def product_line_deltas(versions: DataFrame, batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` changed in each product's count (``lines``) of online lines.
+
+    ``versions`` has the lines of all batches up to this one, each with the order's highest revision of its
+    batch. Only lines that this batch touched are looked up in the earlier ones.
+    """
+    new = versions.filter(F.col("batch_id") == batch_id)
+    old = versions.filter(F.col("batch_id") < batch_id).join(new, "sales_order_detail_id", "left_semi")
+    earlier = F.when(F.col("batch_id") < batch_id, F.col("revision_number"))
+    lines = new.unionByName(old).groupBy("sales_order_detail_id").agg(
+        F.first("product_id").alias("product_id"),
+        F.max_by("online", "revision_number").alias("now"), F.max_by("online", earlier).alias("before"))
+    count = lambda flag: F.coalesce(F.col(flag), F.lit(False)).cast("long")
+    return lines.groupBy("product_id").agg(F.sum(count("now") - count("before")).alias("lines"))

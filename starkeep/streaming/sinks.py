@@ -22,7 +22,7 @@ from starkeep.plans.loads import resolve_sales_keys
 from starkeep.plans.merge import MergedDimensionTable
 from starkeep.sources.storage import materialize, write_table
 from starkeep.specs import PRODUCT
-from starkeep.streaming.orders import latest_line_versions
+from starkeep.streaming.orders import headers_and_lines, latest_line_versions, line_header_pairs, product_line_deltas
 
 FACT_COLS = ["sales_order_detail_id", "customer_id", "product_id", "order_date", "quantity", "line_total"]
 
@@ -38,6 +38,30 @@ def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
+class StoredFeed:
+    """The order feed as it arrived, stored by micro-batch.
+
+    Lines and headers of an order may arrive in any order and any time apart, so all rows have to stay
+    within reach. In files they are joined by ordinary shuffles, whatever their number; streaming state would
+    hold them in the executors' memory. Each batch reads the stored columns once.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+
+    def new_pairs(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch of ``order_events``; returns the line and header pairs that it completes."""
+        write_table(batch, batch_path(self.root, batch_id))
+        stored = self.spark.read.parquet(self.root)
+        headers, lines = headers_and_lines(stored.filter(F.col("batch_id") == batch_id))
+        if not batch_id:
+            return line_header_pairs(headers, lines)
+        known, _ = headers_and_lines(stored.filter(F.col("batch_id") <= batch_id))
+        _, earlier = headers_and_lines(stored.filter(F.col("batch_id") < batch_id))
+        return line_header_pairs(known, lines).unionByName(line_header_pairs(headers, earlier))
+
+
 class FactUpsertSink:
     """Turns line versions into facts, rejects or retractions, keyed to open dimension versions.
 
@@ -98,14 +122,36 @@ class SnapshotSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         write_table(batch, batch_path(self.root, batch_id))
 
-    def current(self, spark: SparkSession) -> DataFrame | None:
+    def current(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
+        """The last snapshot, or the last one older than batch ``before``."""
         snapshots = read_batches(spark, self.root)
         if snapshots is None:
             return None
+        if before is not None:
+            snapshots = snapshots.filter(F.col("batch_id") < before)
         last = snapshots.agg(F.max("batch_id")).first()[0]
         return snapshots.filter(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
+class LineCountSink:
+    """Keeps a running count of online lines per product; each batch adds what it changed."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.feed = StoredFeed(spark, os.path.join(root, "feed"))
+        self.versions = os.path.join(root, "versions")
+        self.counts = SnapshotSink(os.path.join(root, "counts"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        pairs = self.feed.new_pairs(batch, batch_id).select("sales_order_detail_id", "product_id", "revision_number", "online")
+        write_table(latest_line_versions(pairs, ["revision_number"]), batch_path(self.versions, batch_id))
+        counts = product_line_deltas(self.spark.read.parquet(self.versions), batch_id)
+        earlier = self.counts.current(self.spark, before=batch_id)
+        if earlier is not None:
+            counts = counts.unionByName(earlier)
+        self.counts(counts.groupBy("product_id").agg(F.sum("lines").alias("lines")), batch_id)
+
+
 class ExtractMergeSink:
     """Applies every whole extract in a micro-batch to a merged type-2 dimension table.
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from starkeep.sources.storage import materialize
 from starkeep.sources.tables import SOURCE_SCHEMAS
 from starkeep.streaming.orders import order_events
 from starkeep.streaming.settlement import SettlementSink, end_marker, settled_sales
@@ -65,7 +66,7 @@ def test_waiting_rows_are_kept_in_files_and_a_repeated_batch_changes_nothing(spa
         assert not query.lastProgress["stateOperators"]
         waiting.append(spark.read.parquet(f"{sink.waiting}/batch_id={month}").count())
     assert max(waiting[2:]) <= 2 * len(headers) + 2 * 4
-    sink(spark.read.parquet(f"{sink.arrived}/batch_id={months}"), months)
+    sink(materialize(spark.read.parquet(f"{sink.arrived}/batch_id={months}"), f"{scratch}/again"), months)
     found = sorted((r["sales_order_detail_id"], r["outcome"]) for r in read_batches(spark, sink.settled).collect())
     outcomes = ("sale", "not_online", "no_order")
     assert found == sorted((10 * (10 * (m + 1) + k), outcome) for m in range(months) for k, outcome in enumerate(outcomes))

@@ -11,8 +11,11 @@ from pyspark.errors import AnalysisException
 
 from starkeep.jobs import expected_sql, streams
 from starkeep.sources.tables import stream_source
+from starkeep.streaming.orders import order_events
+from starkeep.streaming.sinks import LineCountSink
 from tests.compare import assert_same_rows, duck_rows
 from tests.conftest import data_dir
+from tests.made_source import add_rows, header_row, line_row
 
 
 @pytest.fixture(scope="module")
@@ -76,3 +79,21 @@ def test_product_history_streams_from_a_folder_of_part_files(spark, tmp_path):
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException):
         stream_source(spark, str(tmp_path), "order_header")
+
+
+def test_running_counts_follow_late_headers_and_revisions_without_streaming_state(spark, scratch):
+    sink, counts = LineCountSink(spark, f"{scratch}/sink"), []
+    deliveries = [  # made up: a line before its header, then the header, then a revision that turns the order offline
+        ([header_row(1)], [line_row(1), line_row(1), line_row(2, product=2)]),
+        ([header_row(2)], [line_row(1), line_row(1, line=12)]),
+        ([header_row(1, 2, online=False)], [line_row(2, line=22, product=2)]),
+    ]
+    for number, (headers, lines) in enumerate(deliveries):
+        add_rows(spark, scratch, "order_header", headers)
+        add_rows(spark, scratch, "order_detail", lines)
+        feed = order_events(*(stream_source(spark, scratch, t) for t in ("order_header", "order_detail")))
+        query = feed.writeStream.foreachBatch(sink).option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert not query.lastProgress["stateOperators"]
+        counts.append({r["product_id"]: r["lines"] for r in sink.counts.current(spark).collect() if r["lines"]})
+    assert counts == [{1: 1}, {1: 2, 2: 1}, {2: 2}]
