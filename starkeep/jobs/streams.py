@@ -24,7 +24,7 @@ from starkeep.plans.merge import MergedDimensionTable
 from starkeep.sources.storage import new_work_folder, write_table
 from starkeep.sources.tables import SOURCE_SCHEMAS, extract_rows, stream_source
 from starkeep.specs import CUSTOMER, PRODUCT
-from starkeep.streaming.orders import latest_line_versions, order_events
+from starkeep.streaming.orders import latest_line_versions, line_header_pairs, order_events
 from starkeep.streaming.settlement import SettlementSink, end_marker
 from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, LineCountSink, StoredFeed, read_batches
 
@@ -198,9 +198,8 @@ def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: st
     calendar = ensure_calendar(spark, Layout(root), CALENDAR_START, CALENDAR_END)
     holding = _HoldingFacts(spark, root, customers, products, calendar)
 
-    feed = StoredFeed(spark, os.path.join(root, "feed"))
-    _run(_order_feed(spark, source_dir), lambda batch, n: holding.lines_sink(feed.new_pairs(batch, n), n),
-         os.path.join(root, "checkpoint-lines"))
+    pairs = line_header_pairs(*(stream_source(spark, source_dir, table) for table in ("order_header", "order_detail")))
+    _run(pairs, holding.lines_sink, os.path.join(root, "checkpoint-lines"))
 
     product_sink = ExtractMergeSink(products, os.path.join(root, "landing-products"))
 
