@@ -21,8 +21,9 @@ DEFAULT_CLOSE_OFFSET = dt.timedelta(days=1)
 CUSTOMER_TEXT_LIMITS = {"title": 10, "first_name": 50, "middle_name": 50, "last_name": 50}
 PRODUCT_TEXT_LIMITS = {"name": 50}
 
-# Largest side (rows) that a join may broadcast after its size was counted.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest side (rows) that a join may broadcast after its size was counted. Every broadcast passes through
+# Spark's driver and stays in the memory of each task that reads it, so this is some ten megabytes.
+BROADCAST_ROW_LIMIT = 100_000
 
 # A join key is split off as hot when a sample suggests it holds at least this
 # many rows and more than one shuffle partition's share; the sample fraction.

@@ -142,8 +142,8 @@ def sales_of_changed_products(spark: SparkSession, source_dir: str) -> DataFrame
     versions = wh.dimension(PRODUCT).select(
         F.col(PRODUCT.key).alias("product_key"), F.col("product_id").alias("_version_product"),
         F.col("name").alias("product_name"))
+    versions = rows_with_keys(versions, changed.withColumnRenamed("product_id", "_version_product"), "_version_product")
     facts = join_small(wh.facts(), versions, "product_key", "inner")
-    facts = rows_with_keys(facts, changed.withColumnRenamed("product_id", "_version_product"), "_version_product")
     return facts.select("sales_order_detail_id", "load_no",
                         F.col("_version_product").alias("product_id"), "product_name")
 

@@ -107,7 +107,7 @@ def extract_sales(
 
     Lines join their order's latest revision; the order must be online and its
     customer and the line's product must be among the given keys.  With
-    ``after``/``until`` only orders dated in (after, until] are kept, and the latest revision is
+    ``after``/``until`` only orders dated in (after, until] are kept; if they are few, the latest revision is
     sought only among orders with some revision in that window.  Repeated
     deliveries count once; distinct lines that look alike are all kept.
     """
@@ -120,14 +120,14 @@ def extract_sales(
 
     dated = wanted(arrived_by(header, as_of))
     few = fits_broadcast(dated)
-    if after is not None:
+    if after is not None and few:
         header = join_small(header, dated.select("sales_order_id").distinct(), "sales_order_id", "left_semi", small_enough=few)
     orders = wanted(orders_as_of(header, as_of))
     orders = join_small(orders, customer_keys.select("customer_id").distinct(), "customer_id", "left_semi",
-                        bound=customer_keys)
+                        bound=customer_keys, keys_from=dated)
     sales = lines_of_orders(detail, orders, dated, as_of, small_enough=few)
     sales = join_small(sales, product_keys.select("product_id").distinct(), "product_id", "left_semi",
-                       bound=product_keys)
+                       bound=product_keys, keys_from=detail)
     return sales.select(
         "sales_order_detail_id",
         "customer_id",

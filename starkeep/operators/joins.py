@@ -25,6 +25,7 @@ def join_small(
     bound: DataFrame | None = None,
     small_enough: bool | None = None,
     small_key: str | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small``, broadcasting ``small`` when its row count is proven small.
 
@@ -37,13 +38,15 @@ def join_small(
     Past the limit, a join on one column name splits off the hottest keys
     (see ``join_splitting_hot_keys``); ``small`` then holds one row per key.
     ``small_key`` names that column in ``small`` if it has another name there.
+    The search for hot keys runs ``big``. Where that is costly, ``keys_from`` is a stored table
+    in which they are about as frequent, such as the one that the column comes from.
     """
     if small_enough is None:
         small_enough = fits_broadcast(small if bound is None else bound, max_rows)
     if small_enough:
         return big.join(F.broadcast(small), F.col(on) == F.col(small_key) if small_key else on, how)
     if isinstance(on, str):
-        return join_splitting_hot_keys(big, small, on, how, small_key)
+        return join_splitting_hot_keys(big, small, on, how, small_key, keys_from=keys_from)
     return big.join(small, on, how)
 
 
@@ -65,17 +68,17 @@ def hot_keys(df: DataFrame, key: str, sample_fraction: float = HOT_KEY_SAMPLE,
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                             small_key: str | None = None, sample_fraction: float = HOT_KEY_SAMPLE,
-                            min_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+                            min_rows: int = HOT_KEY_MIN_ROWS, keys_from: DataFrame | None = None) -> DataFrame:
     """Shuffle join on ``key``, with the hottest keys of ``big`` split off.
 
     ``small`` must hold at most one row per key (a de-duplicated key set, the
     latest version per member, one header per order).  Rows of ``big`` with a
     hot key are joined to a broadcast of the few matching ``small`` rows, so a
     key holding a large share of ``big`` never lands in one task; all other
-    rows take the ordinary shuffle join.
+    rows take the ordinary shuffle join.  Hot keys are sought in ``keys_from``, by default ``big``.
     """
     small_key = small_key or key
-    hot = hot_keys(big, key, sample_fraction, min_rows)
+    hot = hot_keys(big if keys_from is None else keys_from, key, sample_fraction, min_rows)
     if not hot:
         cond = key if small_key == key else F.col(key) == F.col(small_key)
         return big.join(small, cond, how)

@@ -86,6 +86,7 @@ def lookup_key(
     current_only: bool = False,
     max_rows: int = BROADCAST_ROW_LIMIT,
     small_enough: bool | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Swap a business key for a surrogate key.
 
@@ -95,7 +96,8 @@ def lookup_key(
     With ``current_only`` only open versions (valid_to = END) are candidates,
     that is the version current at load time.  ``attrs`` maps output names to
     dimension columns copied from the matched version.  ``small_enough``
-    passes a size check the caller already made on ``dim``.
+    passes a size check the caller already made on ``dim``, and ``keys_from`` a stored
+    table to seek hot business keys in (see ``join_small``).
     """
     fact_col, dim_col = on
     attrs = dict(attrs or {})
@@ -111,7 +113,7 @@ def lookup_key(
     if small_enough:
         joined = facts.join(F.broadcast(side), F.col(fact_col) == F.col("_lk_bk"), "left")
     else:
-        joined = join_splitting_hot_keys(facts, side, fact_col, "left", small_key="_lk_bk")
+        joined = join_splitting_hot_keys(facts, side, fact_col, "left", small_key="_lk_bk", keys_from=keys_from)
     guard = F.when(
         F.col("_lk_n") > 1,
         F.raise_error(F.concat(F.lit(f"ambiguous {dim_col} "), F.col("_lk_bk").cast("string"))),
@@ -124,20 +126,21 @@ def lookup_key(
 
 
 def lookup_current_key(facts: DataFrame, dim: DataFrame, on: tuple[str, str], key: str, out: str,
-                       attrs: Mapping[str, str] | None = None) -> DataFrame:
+                       attrs: Mapping[str, str] | None = None, keys_from: DataFrame | None = None) -> DataFrame:
     """``lookup_key`` against the open versions only."""
-    return lookup_key(facts, dim, on, key, out, attrs, current_only=True)
+    return lookup_key(facts, dim, on, key, out, attrs, current_only=True, keys_from=keys_from)
 
 
 def lookup_date_key(facts: DataFrame, calendar: DataFrame, date_col: str = "order_date",
                     out: str = "date_id") -> DataFrame:
     """Calendar key of the day of ``date_col``, whatever its time of day.
 
-    The calendar has one row per day of a bounded range, so it is broadcast.
+    The calendar has one row per day of a bounded range, so it is broadcast. Days are compared
+    as numbers, whose hash table takes a fraction of the memory.
     """
-    cal = F.broadcast(calendar.select(F.col("date").alias("_cal_day"),
+    cal = F.broadcast(calendar.select(F.unix_date("date").cast("long").alias("_cal_day"),
                                       F.col("dimension_date_id").alias("_cal_id")))
-    joined = facts.join(cal, F.to_date(F.col(date_col)) == F.col("_cal_day"), "left")
+    joined = facts.join(cal, F.unix_date(F.to_date(F.col(date_col))).cast("long") == F.col("_cal_day"), "left")
     return joined.withColumn(out, F.col("_cal_id").cast("int")).drop("_cal_day", "_cal_id")
 
 
