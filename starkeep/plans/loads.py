@@ -177,13 +177,16 @@ def resolve_sales_keys(
 ) -> DataFrame:
     """Add customer, product and date keys and the first reason a line cannot be keyed.
 
+    ``candidates`` should be stored rows: with large dimensions they are read more than once.
     ``small`` holds size checks already made: dimension name -> fits a broadcast.
     """
     small = small or {}
     keyed = lookup_key(candidates, customers, ("customer_id", "customer_id"), CUSTOMER.key,
-                       "customer_key", current_only=current_only, small_enough=small.get("customer"))
+                       "customer_key", current_only=current_only, small_enough=small.get("customer"),
+                       keys_from=candidates)
     keyed = lookup_key(keyed, products, ("product_id", "product_id"), PRODUCT.key,
-                       "product_key", current_only=current_only, small_enough=small.get("product"))
+                       "product_key", current_only=current_only, small_enough=small.get("product"),
+                       keys_from=candidates)
     keyed = lookup_date_key(keyed, calendar)
     reason = (
         F.when(F.col("customer_key").isNull(), F.lit("customer"))
@@ -194,34 +197,29 @@ def resolve_sales_keys(
 
 
 def fact_violations(facts: DataFrame, customers: DataFrame, products: DataFrame,
-                    calendar: DataFrame, existing_max_id: int = 0,
-                    small: dict[str, bool] | None = None) -> DataFrame:
+                    calendar: DataFrame, existing_max_id: int = 0) -> DataFrame:
     """Batch rows that break the fact table's rules, each once.
 
     Rules: no NULL key or measure, every key names a dimension row, sales_id
-    unique and above the ids already published.  The dimension key sets are
-    joined by counted broadcast where they fit.  Ids are counted alone, and the
-    rows are joined to repeated ids only if there are any.
+    unique and above the ids already published.  Distinct keys are looked up and ids
+    counted alone; the rows are joined to unknown keys and repeated ids only if there are any.
     """
-    small = small or {}
-    flagged = facts
-    for fk, dim, key, name in (
-        ("customer_key", customers, CUSTOMER.key, "customer"),
-        ("product_key", products, PRODUCT.key, "product"),
-        ("date_id", calendar, "dimension_date_id", "date"),
+    flagged, broken = facts, F.lit(False)
+    suspects = {"sales_id": facts.groupBy("sales_id").count().filter("count > 1")}
+    for fk, dim, key in (
+        ("customer_key", customers, CUSTOMER.key),
+        ("product_key", products, PRODUCT.key),
+        ("date_id", calendar, "dimension_date_id"),
     ):
-        present = dim.select(F.col(key).alias(f"_has_{fk}")).distinct()
-        flagged = join_small(flagged, present, fk, "left", bound=dim, small_enough=small.get(name),
-                             small_key=f"_has_{fk}")
-    repeated = facts.groupBy(F.col("sales_id").alias("_id")).agg(F.count(F.lit(1)).alias("_repeats")).filter("_repeats > 1")
-    broken = F.lit(False)
-    if not repeated.isEmpty():
-        flagged = flagged.join(repeated, F.col("sales_id") == F.col("_id"), "left")
-        broken = F.col("_repeats").isNotNull()
+        used = facts.select(fk).filter(F.col(fk).isNotNull()).distinct()
+        suspects[fk] = used.join(dim.select(F.col(key).alias(fk)), fk, "left_anti")
+    for c, found in suspects.items():
+        if not found.isEmpty():
+            found = found.select(F.col(c).alias(f"_bad_{c}"))
+            flagged = join_small(flagged, found, c, "left", small_key=f"_bad_{c}", keys_from=facts)
+            broken = broken | F.col(f"_bad_{c}").isNotNull()
     for c in FACT_REQUIRED:
         broken = broken | F.col(c).isNull()
-    for fk in ("customer_key", "product_key", "date_id"):
-        broken = broken | F.col(f"_has_{fk}").isNull()
     broken = broken | (F.col("sales_id") <= F.lit(existing_max_id))
     return flagged.filter(broken).select(*facts.columns)
 
@@ -255,7 +253,9 @@ def load_sales(
     written to the fact table.
     """
     # The staging table holds the batch with business and surrogate keys side by side.
-    small = {"customer": fits_broadcast(customers), "product": fits_broadcast(products), "date": True}
+    small = {"customer": fits_broadcast(customers), "product": fits_broadcast(products)}
+    if not all(small.values()):
+        candidates = materialize(candidates, layout.work(f"unkeyed-{load_no}"))
     resolved = materialize(
         resolve_sales_keys(candidates, customers, products, calendar, current_only, small), layout.stage
     )
@@ -269,7 +269,7 @@ def load_sales(
     keyed = assign_surrogate_keys(
         good, "sales_id", ["sales_order_detail_id"], layout.work(f"facts-{load_no}"), start_after=start_after
     ).select(*FACT_SCHEMA.names)
-    violations = fact_violations(keyed, customers, products, calendar, start_after, small)
+    violations = fact_violations(keyed, customers, products, calendar, start_after)
     published, failing = publish_rows(conform_schema(keyed, FACT_SCHEMA), layout.facts(load_no), violations)
     if not published:
         raise UnresolvedSalesError(f"load {load_no}: {failing} fact rows break the table rules")
