@@ -43,8 +43,8 @@ def top_sellers_by_business_key(spark: SparkSession, source_dir: str) -> DataFra
     wh = common.warehouse(spark, source_dir)
     dim = wh.dimension(PRODUCT)
     per_key = count_by_group(wh.facts(), ["product_key"], "lines")
-    per_product = join_small(per_key, dim.select(F.col(PRODUCT.key).alias("product_key"), "product_id"),
-                             "product_key").groupBy("product_id").agg(F.sum("lines").alias("lines"))
+    per_product = per_key.join(dim.select(F.col(PRODUCT.key).alias("product_key"), "product_id"),
+                               "product_key").groupBy("product_id").agg(F.sum("lines").alias("lines"))
     newest = dim.groupBy("product_id").agg(F.max_by("name", F.struct("valid_from", PRODUCT.key)).alias("name"))
     ranked = rank_by_count(per_product.join(newest, "product_id"), "lines")
     return ranked.select("product_id", "name", F.col("lines").cast("long"), F.col("rank").cast("int"))

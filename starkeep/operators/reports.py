@@ -23,7 +23,7 @@ def top_sellers(facts: DataFrame, products: DataFrame, key: str = PRODUCT.key) -
     separate rows.
     """
     per_key = count_by_group(facts, ["product_key"], "lines")
-    joined = join_small(per_key, products, per_key["product_key"] == products[key], "inner")
+    joined = per_key.join(products, per_key["product_key"] == products[key], "inner")
     return joined.drop("product_key").orderBy(F.desc("lines"), F.asc(key))
 
 
