@@ -418,8 +418,8 @@ def publish_checked_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     start_after = int(wh.loads[first]["max_sales_id"])
     for k in later:
         customers, products = wh.dimension(CUSTOMER, k), wh.dimension(PRODUCT, k)
-        resolved = resolve_sales_keys(_candidates(spark, source_dir, k), customers, products, calendar,
-                                      current_only=True)
+        lines = stage_rows(_candidates(spark, source_dir, k), new_work_folder(spark, f"publish-lines-{k}"))
+        resolved = resolve_sales_keys(lines, customers, products, calendar, current_only=True)
         batch = assign_surrogate_keys(resolved, "sales_id", ["sales_order_detail_id"],
                                       new_work_folder(spark, f"publish-keys-{k}"), start_after=start_after)
         published, failing = publish_rows(
