@@ -18,13 +18,14 @@ from starkeep.jobs import common
 from starkeep.operators.changes import latest_versions
 from starkeep.operators.extract import cleanse_customers, one_row_per_key
 from starkeep.operators.joins import join_small
+from starkeep.operators.keys import lookup_date_key
 from starkeep.plans.layout import Layout
 from starkeep.plans.loads import ensure_calendar
 from starkeep.plans.merge import MergedDimensionTable
-from starkeep.sources.storage import new_work_folder, write_table
+from starkeep.sources.storage import materialize, new_work_folder, write_table
 from starkeep.sources.tables import SOURCE_SCHEMAS, extract_rows, stream_source
 from starkeep.specs import CUSTOMER, PRODUCT
-from starkeep.streaming.orders import latest_line_versions, line_header_pairs, order_events
+from starkeep.streaming.orders import latest_line_versions, order_events
 from starkeep.streaming.settlement import SettlementSink, end_marker
 from starkeep.streaming.sinks import ExtractMergeSink, FactUpsertSink, LineCountSink, StoredFeed, read_batches
 
@@ -116,7 +117,7 @@ class _HoldingFacts:
 
     Lines whose members are not there yet are held; every later batch of
     lines and every dimension merge re-tries the held lines.  A line resolves
-    to the latest version of each member.
+    to the latest version of each member.  The order feed and the held lines are kept in files.
     """
 
     def __init__(self, spark: SparkSession, root: str, customers: MergedDimensionTable,
@@ -126,6 +127,7 @@ class _HoldingFacts:
         self.customers = customers
         self.products = products
         self.calendar = calendar
+        self.feed = StoredFeed(spark, os.path.join(root, "feed"))
 
     def _last_step(self) -> tuple[DataFrame | None, int | None]:
         """The held lines of all steps, and the last step that loaded or held any line."""
@@ -154,24 +156,23 @@ class _HoldingFacts:
             lines = lines.unionByName(pending)
         if lines is None:
             return
-        lines = latest_line_versions(lines, ["revision_number"])
+        work = os.path.join(self.root, "_work", f"step={step}")
+        lines = materialize(latest_line_versions(lines, ["revision_number"]), os.path.join(work, "lines"))
         cust = latest_versions(self.customers.read(), CUSTOMER).select(
             "customer_id", F.col(CUSTOMER.key).alias("customer_key"))
         prod = latest_versions(self.products.read(), PRODUCT).select(
             "product_id", F.col(PRODUCT.key).alias("product_key"))
-        keyed = lines.join(cust, "customer_id", "left")
-        keyed = join_small(keyed, prod, "product_id", "left")
-        cal = self.calendar.select(F.col("date").alias("_day"), F.col("dimension_date_id").alias("date_id"))
-        keyed = keyed.join(F.broadcast(cal), F.to_date("order_date") == F.col("_day"), "left").drop("_day")
+        keyed = join_small(lines, cust, "customer_id", "left")
+        keyed = join_small(keyed, prod, "product_id", "left", keys_from=lines)
+        keyed = materialize(lookup_date_key(keyed, self.calendar), os.path.join(work, "keyed"))
         ready = F.col("customer_key").isNotNull() & F.col("product_key").isNotNull()
         write_table(keyed.filter(ready).withColumn("released_by", F.lit(trigger)),
                     os.path.join(self.root, "facts", f"step={step}"))
-        write_table(lines.join(keyed.filter(ready).select("sales_order_detail_id"), "sales_order_detail_id",
-                               "left_anti"),
+        write_table(keyed.filter(~ready).select(*lines.columns),
                     os.path.join(self.root, "held", f"step={step}"))
 
     def lines_sink(self, batch: DataFrame, batch_id: int) -> None:
-        latest = latest_line_versions(batch, ["revision_number"])
+        latest = latest_line_versions(self.feed.new_pairs(batch, batch_id), ["revision_number"])
         online = latest.filter(F.col("online")).select(
             "sales_order_detail_id", "revision_number", "customer_id", "product_id", "order_date",
             "quantity", "line_total")
@@ -198,8 +199,7 @@ def stream_facts_with_late_dimension_members(spark: SparkSession, source_dir: st
     calendar = ensure_calendar(spark, Layout(root), CALENDAR_START, CALENDAR_END)
     holding = _HoldingFacts(spark, root, customers, products, calendar)
 
-    pairs = line_header_pairs(*(stream_source(spark, source_dir, table) for table in ("order_header", "order_detail")))
-    _run(pairs, holding.lines_sink, os.path.join(root, "checkpoint-lines"))
+    _run(_order_feed(spark, source_dir), holding.lines_sink, os.path.join(root, "checkpoint-lines"))
 
     product_sink = ExtractMergeSink(products, os.path.join(root, "landing-products"))
 

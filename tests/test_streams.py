@@ -66,6 +66,20 @@ def test_late_members_stream_loads_or_holds_every_online_line_once(spark):
     assert len(ids) == online_lines
 
 
+def test_late_members_wait_in_files_and_not_in_streaming_state(spark, split_feed, monkeypatch):
+    run, plans = streams._run, []
+
+    def noted(stream, sink, checkpoint):
+        plans.append(stream._jdf.queryExecution().analyzed().toString())
+        run(stream, sink, checkpoint)
+
+    monkeypatch.setattr(streams, "_run", noted)
+    split = streams.stream_facts_with_late_dimension_members(spark, split_feed)
+    whole = streams.stream_facts_with_late_dimension_members(spark, data_dir("sf0.01"))
+    assert plans and not any(step in plan for plan in plans for step in ("Join", "Deduplicate", "Aggregate"))
+    assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
+
+
 def test_product_history_streams_from_a_folder_of_part_files(spark, tmp_path):
     source = data_dir("sf0.01")
     for name in ("person_extract", "customer_extract", "order_header", "order_detail"):
