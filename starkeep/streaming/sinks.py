@@ -84,11 +84,13 @@ class FactUpsertSink:
         self.product_keys = product_keys.select("product_id").distinct().withColumn("_pk", F.lit(True))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.join(self.customer_keys, "customer_id", "left")
-        flagged = join_small(flagged, self.product_keys, "product_id", "left")
+        # Stored once, as the joins below read the batch again to find its frequent keys.
+        batch = materialize(batch, batch_path(f"{self.root}-arrived", batch_id))
+        resolved = resolve_sales_keys(batch, self.customers, self.products, self.calendar, current_only=True)
+        resolved = join_small(resolved, self.customer_keys, "customer_id", "left", keys_from=batch)
+        resolved = join_small(resolved, self.product_keys, "product_id", "left", keys_from=batch)
         candidate = F.col("online") & F.col("_ck").isNotNull() & F.col("_pk").isNotNull()
-        flagged = flagged.withColumn("_candidate", F.coalesce(candidate, F.lit(False)))
-        resolved = resolve_sales_keys(flagged, self.customers, self.products, self.calendar, current_only=True)
+        resolved = resolved.withColumn("_candidate", F.coalesce(candidate, F.lit(False)))
         status = F.when(~F.col("_candidate"), "gone").when(F.col("reason").isNull(), "fact").otherwise("reject")
         out = resolved.select(
             *FACT_COLS, "revision_number", "customer_key", "product_key", "date_id",
