@@ -138,7 +138,7 @@ def lookup_product_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product key of each online line in the initial product dimension, ignoring validity."""
     dim = common.dimension_after(spark, source_dir, PRODUCT, 0)
     out = lookup_key(_online_sales(spark, source_dir), dim, ("product_id", "product_id"), PRODUCT.key,
-                     "product_key", attrs={"matched_name": "name"})
+                     "product_key", attrs={"matched_name": "name"}, keys_from=common.sources(spark, source_dir).detail)
     return out.select("sales_order_detail_id", "product_id", "product_key",
                       F.col("product_key").isNotNull().alias("matched"), "matched_name")
 
@@ -147,7 +147,8 @@ def lookup_customer_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer key of each online line in the initial customer dimension, ignoring validity."""
     dim = common.dimension_after(spark, source_dir, CUSTOMER, 0)
     out = lookup_key(_online_sales(spark, source_dir), dim, ("customer_id", "customer_id"), CUSTOMER.key,
-                     "customer_key", attrs={"matched_last_name": "last_name"})
+                     "customer_key", attrs={"matched_last_name": "last_name"},
+                     keys_from=common.sources(spark, source_dir).header)
     return out.select("sales_order_detail_id", "customer_id", "customer_key",
                       F.col("customer_key").isNotNull().alias("matched"), "matched_last_name")
 
