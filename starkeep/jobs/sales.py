@@ -179,7 +179,8 @@ def lookup_key_at_order_time(spark: SparkSession, source_dir: str) -> DataFrame:
         F.collect_list(F.struct("valid_from", "name", "valid_to")).alias("_versions")
     )
     lines = _online_sales(spark, source_dir)
-    joined = join_small(lines, versions, "product_id", "left", small_key="_vp")
+    joined = join_small(lines, versions, "product_id", "left", small_key="_vp", bound=dim,
+                        keys_from=common.sources(spark, source_dir).detail)
     covering = F.filter(
         F.coalesce(F.col("_versions"), F.array()),
         lambda v: (v["valid_from"] <= F.col("order_date")) & (F.col("order_date") <= v["valid_to"]),
