@@ -162,7 +162,7 @@ def lookup_current_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     out = lookup_current_key(batch, customers, ("customer_id", "customer_id"), CUSTOMER.key, "customer_key",
                              attrs={"last_name": "last_name"})
     out = lookup_current_key(out, products, ("product_id", "product_id"), PRODUCT.key, "product_key",
-                             attrs={"product_name": "name"})
+                             attrs={"product_name": "name"}, keys_from=batch)
     return out.select("sales_order_detail_id", "customer_key", "product_key", "product_name", "last_name")
 
 
