@@ -203,7 +203,7 @@ def _facts_view(wh_facts: DataFrame, customers: DataFrame, products: DataFrame,
     d = calendar.select(F.col("dimension_date_id").alias("_dk"), F.col("date").alias("order_day"),
                         "month_name", "day_name")
     out = join_small(wh_facts, p, "product_key", "left", small_key="_pk")
-    out = join_small(out, c, "customer_key", "left", small_key="_ck")
+    out = join_small(out, c, "customer_key", "left", small_key="_ck", keys_from=wh_facts)
     out = out.join(F.broadcast(d), F.col("date_id") == F.col("_dk"), "left")
     return out.select(
         "sales_order_detail_id", "load_no",
@@ -281,7 +281,7 @@ def star_join_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     d = star.calendar.select(F.col("dimension_date_id").alias("_dk"), F.col("date").alias("calendar_date"),
                              "month_name")
     out = join_small(star.facts, p, "product_key", small_key="_pk")
-    out = join_small(out, c, "customer_key", small_key="_ck")
+    out = join_small(out, c, "customer_key", small_key="_ck", keys_from=star.facts)
     out = star_join(out, F.broadcast(d), "date_id", "_dk")
     return out.select("sales_order_detail_id", "first_name", "last_name", "product_name", "calendar_date",
                       "month_name", "quantity", "line_total")
