@@ -79,12 +79,13 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str
     """
     small_key = small_key or key
     hot = hot_keys(big if keys_from is None else keys_from, key, sample_fraction, min_rows)
+    # Without the hint, Spark broadcasts key sets of some 600,000 rows, as it takes them for small.
     if not hot:
         cond = key if small_key == key else F.col(key) == F.col(small_key)
-        return big.join(small, cond, how)
+        return big.join(small.hint("merge"), cond, how)
     is_hot_big = F.coalesce(F.col(key).isin(hot), F.lit(False))
     is_hot_small = F.coalesce(F.col(small_key).isin(hot), F.lit(False))
     cond = key if small_key == key else F.col(key) == F.col(small_key)
-    cold = big.filter(~is_hot_big).join(small.filter(~is_hot_small), cond, how)
+    cold = big.filter(~is_hot_big).join(small.filter(~is_hot_small).hint("merge"), cond, how)
     warm = big.filter(is_hot_big).join(F.broadcast(small.filter(is_hot_small)), cond, how)
     return cold.unionByName(warm)

@@ -17,3 +17,9 @@ def test_hot_keys_are_sought_in_the_stored_table_and_not_in_the_joined_rows(spar
     costly = stored.filter(F.raise_error(F.lit("ran the rows to plan their join")).isNull())
     joined = join_small(costly, spark.range(50), "id", "left", small_enough=False, keys_from=stored)
     assert joined.columns == ["id"]
+
+
+def test_a_key_set_past_the_limit_is_not_broadcast_by_spark_either(spark):
+    joined = join_small(spark.range(10), spark.range(150_000), "id", "left_semi")
+    assert joined.count() == 10
+    assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
