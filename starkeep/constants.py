@@ -29,3 +29,8 @@ BROADCAST_ROW_LIMIT = 100_000
 # many rows and more than one shuffle partition's share; the sample fraction.
 HOT_KEY_MIN_ROWS = 1_000_000
 HOT_KEY_SAMPLE = 0.01
+
+# A shuffle join of at least this many rows gets a partition for each half a million of them. Below, Spark's own
+# number serves: it merges small partitions until each core has one.
+SPREAD_MIN_ROWS = 4_000_000
+ROWS_PER_PARTITION = 500_000

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkeep.constants import BROADCAST_ROW_LIMIT, HOT_KEY_MIN_ROWS, HOT_KEY_SAMPLE
+from starkeep.constants import BROADCAST_ROW_LIMIT, HOT_KEY_MIN_ROWS, HOT_KEY_SAMPLE, ROWS_PER_PARTITION, SPREAD_MIN_ROWS
 
 #: Keys that the search for hot ones counts at a time.
 TRACKED_KEYS = 100_000
@@ -50,6 +52,11 @@ def join_small(
     return big.join(small, on, how)
 
 
+def partitions_for(df: DataFrame, rows: float) -> int:
+    """Shuffle partitions for ``rows`` rows: the session's number, or more so that none holds too many rows."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_PARTITION))
+
+
 def hot_keys(df: DataFrame, key: str, sample_fraction: float = HOT_KEY_SAMPLE,
              min_rows: int = HOT_KEY_MIN_ROWS) -> list:
     """Values of ``key`` that hold more rows than one shuffle partition should.
@@ -59,11 +66,17 @@ def hot_keys(df: DataFrame, key: str, sample_fraction: float = HOT_KEY_SAMPLE,
     average partition's share, so there are fewer hot keys than shuffle
     partitions.  The estimate only picks a join strategy; it never changes a result.
     """
-    partitions = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), TRACKED_KEYS // 10)
+    return hot_keys_and_rows(df, key, sample_fraction, min_rows)[0]
+
+
+def hot_keys_and_rows(df: DataFrame, key: str, sample_fraction: float, min_rows: int) -> tuple[list, float]:
+    """The ``hot_keys`` of ``df`` and, from the same sample, about how many rows it has."""
     sampled = df.select(F.col(key).alias("k")).sample(fraction=sample_fraction, seed=17)
-    found = sampled.agg(F.expr(f"approx_top_k(k, {partitions}, {TRACKED_KEYS})").alias("top"), F.count("k").alias("n")).first()
-    limit = max(min_rows * sample_fraction, found.n / partitions)
-    return [r["item"] for r in found.top if r["item"] is not None and r["count"] > limit]
+    found = sampled.agg(F.expr(f"approx_top_k(k, {TRACKED_KEYS // 10}, {TRACKED_KEYS})").alias("top"),
+                        F.count("k").alias("n"), F.count(F.lit(1)).alias("rows")).first()
+    rows = found.rows / sample_fraction
+    limit = max(min_rows * sample_fraction, found.n / partitions_for(df, rows))
+    return [r["item"] for r in found.top if r["item"] is not None and r["count"] > limit], rows
 
 
 def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
@@ -76,16 +89,26 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str
     hot key are joined to a broadcast of the few matching ``small`` rows, so a
     key holding a large share of ``big`` never lands in one task; all other
     rows take the ordinary shuffle join.  Hot keys are sought in ``keys_from``, by default ``big``.
+    A large ``big`` is dealt to as many partitions as its rows need, so a task's memory doesn't grow with it.
     """
     small_key = small_key or key
-    hot = hot_keys(big if keys_from is None else keys_from, key, sample_fraction, min_rows)
-    # Without the hint, Spark broadcasts key sets of some 600,000 rows, as it takes them for small.
+    hot, rows = hot_keys_and_rows(big if keys_from is None else keys_from, key, sample_fraction, min_rows)
+    cond = key if small_key == key else F.col(key) == F.col(small_key)
+
+    def shuffled(left: DataFrame, right: DataFrame) -> DataFrame:
+        if rows >= SPREAD_MIN_ROWS:
+            # Spark runs a semi or anti join ahead of a repartition of its left side, so there the right one sets the number.
+            if how in ("left_semi", "left_anti"):
+                right = right.repartition(partitions_for(big, rows), small_key)
+            else:
+                left = left.repartition(partitions_for(big, rows), key)
+        # Without the hint, Spark broadcasts key sets of some 600,000 rows, as it takes them for small.
+        return left.join(right.hint("merge"), cond, how)
+
     if not hot:
-        cond = key if small_key == key else F.col(key) == F.col(small_key)
-        return big.join(small.hint("merge"), cond, how)
+        return shuffled(big, small)
     is_hot_big = F.coalesce(F.col(key).isin(hot), F.lit(False))
     is_hot_small = F.coalesce(F.col(small_key).isin(hot), F.lit(False))
-    cond = key if small_key == key else F.col(key) == F.col(small_key)
-    cold = big.filter(~is_hot_big).join(small.filter(~is_hot_small).hint("merge"), cond, how)
+    cold = shuffled(big.filter(~is_hot_big), small.filter(~is_hot_small))
     warm = big.filter(is_hot_big).join(F.broadcast(small.filter(is_hot_small)), cond, how)
     return cold.unionByName(warm)

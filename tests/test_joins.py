@@ -1,5 +1,8 @@
 """Joins with a side that is too large to broadcast (rows made up for the tests)."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from starkeep.operators.joins import join_small
@@ -23,3 +26,12 @@ def test_a_key_set_past_the_limit_is_not_broadcast_by_spark_either(spark):
     joined = join_small(spark.range(10), spark.range(150_000), "id", "left_semi")
     assert joined.count() == 10
     assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("how", ["inner", "left_semi"])
+def test_a_large_join_gets_partitions_for_its_rows(spark, how):
+    big = spark.range(4_750_000)
+    joined = join_small(big, spark.range(150_000), "id", how)
+    dealt = re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", joined._jdf.queryExecution().executedPlan().toString())
+    assert len(dealt) == 2 and min(map(int, dealt)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert joined.count() == 150_000
