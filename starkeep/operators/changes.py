@@ -89,7 +89,8 @@ def classify_members(
     joined = latest.join(src, bk, "full_outer")
     if present_keys is not None:
         present = present_keys.select(bk).distinct().withColumn("_present", F.lit(True))
-        joined = joined.join(present, bk, "left")
+        # Without the hint, Spark takes some million keys for small and sends them through its driver at each refresh.
+        joined = joined.join(present.hint("merge"), bk, "left")
         is_present = F.col("_present").isNotNull() | F.col("_s").isNotNull()
     else:
         is_present = F.col("_s").isNotNull()

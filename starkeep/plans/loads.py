@@ -206,13 +206,14 @@ def fact_violations(facts: DataFrame, customers: DataFrame, products: DataFrame,
     """
     flagged, broken = facts, F.lit(False)
     suspects = {"sales_id": facts.groupBy("sales_id").count().filter("count > 1")}
-    for fk, dim, key in (
-        ("customer_key", customers, CUSTOMER.key),
-        ("product_key", products, PRODUCT.key),
-        ("date_id", calendar, "dimension_date_id"),
+    # Members grow with the tables, so their keys are merged and never broadcast; the calendar's days are few.
+    for fk, dim, key, join in (
+        ("customer_key", customers, CUSTOMER.key, "merge"),
+        ("product_key", products, PRODUCT.key, "merge"),
+        ("date_id", calendar, "dimension_date_id", "broadcast"),
     ):
         used = facts.select(fk).filter(F.col(fk).isNotNull()).distinct()
-        suspects[fk] = used.join(dim.select(F.col(key).alias(fk)), fk, "left_anti")
+        suspects[fk] = used.join(dim.select(F.col(key).alias(fk)).hint(join), fk, "left_anti")
     for c, found in suspects.items():
         if not found.isEmpty():
             found = found.select(F.col(c).alias(f"_bad_{c}"))

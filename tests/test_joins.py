@@ -1,11 +1,15 @@
 """Joins with a side that is too large to broadcast (rows made up for the tests)."""
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from starkeep.operators.changes import classify_members
 from starkeep.operators.joins import join_small
+from starkeep.sources.storage import empty_frame
+from starkeep.specs import CUSTOMER
 
 
 def test_only_a_small_side_passes_through_the_driver(spark):
@@ -35,3 +39,10 @@ def test_a_large_join_gets_partitions_for_its_rows(spark, how):
     dealt = re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", joined._jdf.queryExecution().executedPlan().toString())
     assert len(dealt) == 2 and min(map(int, dealt)) > int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert joined.count() == 150_000
+
+
+def test_a_refresh_does_not_broadcast_the_accounts_of_its_extract(spark):
+    source = empty_frame(spark, CUSTOMER.schema).select(*CUSTOMER.source_columns)
+    accounts = spark.range(150_000).withColumnRenamed("id", "customer_id")
+    found = classify_members(empty_frame(spark, CUSTOMER.schema), source, CUSTOMER, dt.datetime(2013, 1, 31), accounts)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
