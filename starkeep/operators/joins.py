@@ -97,10 +97,10 @@ def join_splitting_hot_keys(big: DataFrame, small: DataFrame, key: str, how: str
 
     def shuffled(left: DataFrame, right: DataFrame) -> DataFrame:
         if rows >= SPREAD_MIN_ROWS:
-            # Spark runs a semi or anti join ahead of a repartition of its left side, so there the right one sets the number.
-            if how in ("left_semi", "left_anti"):
-                right = right.repartition(partitions_for(big, rows), small_key)
-            else:
+            # An aggregate on the right would deal both sides to the session's number, so the right one is dealt too.
+            right = right.repartition(partitions_for(big, rows), small_key)
+            # Spark runs a semi or anti join ahead of a repartition of its left side.
+            if how not in ("left_semi", "left_anti"):
                 left = left.repartition(partitions_for(big, rows), key)
         # Without the hint, Spark broadcasts key sets of some 600,000 rows, as it takes them for small.
         return left.join(right.hint("merge"), cond, how)

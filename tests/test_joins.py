@@ -41,6 +41,14 @@ def test_a_large_join_gets_partitions_for_its_rows(spark, how):
     assert joined.count() == 150_000
 
 
+def test_an_aggregate_does_not_set_the_partitions_of_a_large_join(spark):
+    versions = spark.range(300_000).select((F.col("id") % 150_000).alias("id")).groupBy("id").count()
+    joined = join_small(spark.range(4_750_000), versions, "id", "left")
+    dealt = re.findall(r"hashpartitioning\(id#\d+L, (\d+)\)", joined._jdf.queryExecution().executedPlan().toString())
+    own = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sorted(int(n) > own for n in dealt) == [False, True, True]
+
+
 def test_a_refresh_does_not_broadcast_the_accounts_of_its_extract(spark):
     source = empty_frame(spark, CUSTOMER.schema).select(*CUSTOMER.source_columns)
     accounts = spark.range(150_000).withColumnRenamed("id", "customer_id")
