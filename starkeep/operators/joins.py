@@ -57,6 +57,12 @@ def partitions_for(df: DataFrame, rows: float) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_PARTITION))
 
 
+def partitions_if_large(df: DataFrame) -> int | None:
+    """Partitions for the rows of a stored ``df``, which are counted; None where Spark's own number serves."""
+    rows = df.count()
+    return partitions_for(df, rows) if rows >= SPREAD_MIN_ROWS else None
+
+
 def hot_keys(df: DataFrame, key: str, sample_fraction: float = HOT_KEY_SAMPLE,
              min_rows: int = HOT_KEY_MIN_ROWS) -> list:
     """Values of ``key`` that hold more rows than one shuffle partition should.

@@ -28,7 +28,7 @@ from starkeep.operators.extract import (
     one_row_per_key,
 )
 from starkeep.operators.history import apply_changes
-from starkeep.operators.joins import fits_broadcast, join_small
+from starkeep.operators.joins import fits_broadcast, join_small, partitions_if_large
 from starkeep.operators.keys import assign_surrogate_keys, lookup_date_key, lookup_key
 from starkeep.plans.layout import Layout, completed_loads, last_sales_id, read_partitions, write_control_row
 from starkeep.sources.storage import (
@@ -205,7 +205,10 @@ def fact_violations(facts: DataFrame, customers: DataFrame, products: DataFrame,
     counted alone; the rows are joined to unknown keys and repeated ids only if there are any.
     """
     flagged, broken = facts, F.lit(False)
-    suspects = {"sales_id": facts.groupBy("sales_id").count().filter("count > 1")}
+    ids, partitions = facts.select("sales_id"), partitions_if_large(facts)
+    if partitions:
+        ids = ids.repartition(partitions, "sales_id")
+    suspects = {"sales_id": ids.groupBy("sales_id").count().filter("count > 1")}
     # Members grow with the tables, so their keys are merged and never broadcast; the calendar's days are few.
     for fk, dim, key, join in (
         ("customer_key", customers, CUSTOMER.key, "merge"),
@@ -268,7 +271,8 @@ def load_sales(
     write_table(rejects, layout.rejects(load_no))
 
     keyed = assign_surrogate_keys(
-        good, "sales_id", ["sales_order_detail_id"], layout.work(f"facts-{load_no}"), start_after=start_after
+        good, "sales_id", ["sales_order_detail_id"], layout.work(f"facts-{load_no}"), start_after=start_after,
+        num_partitions=partitions_if_large(good),
     ).select(*FACT_SCHEMA.names)
     violations = fact_violations(keyed, customers, products, calendar, start_after)
     published, failing = publish_rows(conform_schema(keyed, FACT_SCHEMA), layout.facts(load_no), violations)

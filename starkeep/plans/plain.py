@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starkeep.constants import CALENDAR_END, CALENDAR_START
 from starkeep.operators.calendar import date_dimension
 from starkeep.operators.extract import extract_sales
+from starkeep.operators.joins import partitions_if_large
 from starkeep.operators.keys import assign_surrogate_keys
 from starkeep.plans.loads import (
     REJECT_COLS,
@@ -105,9 +106,10 @@ def load_plain_star(
     if on_unresolved == "error" and rejects.limit(1).count():
         raise UnresolvedSalesError("plain star: lines without dimension keys")
     write_table(rejects, os.path.join(root, "f_sales_rejects"))
+    good = resolved.filter(F.col("reason").isNull())
     keyed = assign_surrogate_keys(
-        resolved.filter(F.col("reason").isNull()), "sales_id", ["sales_order_detail_id"],
-        os.path.join(root, "_work", "fact_keys"),
+        good, "sales_id", ["sales_order_detail_id"], os.path.join(root, "_work", "fact_keys"),
+        num_partitions=partitions_if_large(good),
     ).select(*FACT_SCHEMA.names)
     if fact_violations(keyed, star.customers, star.products, star.calendar).limit(1).count():
         raise UnresolvedSalesError("plain star: fact rows break the table rules")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starkeep.operators.changes import classify_members
-from starkeep.operators.joins import join_small
+from starkeep.operators.joins import join_small, partitions_if_large
 from starkeep.sources.storage import empty_frame
 from starkeep.specs import CUSTOMER
 
@@ -54,3 +54,8 @@ def test_a_refresh_does_not_broadcast_the_accounts_of_its_extract(spark):
     accounts = spark.range(150_000).withColumnRenamed("id", "customer_id")
     found = classify_members(empty_frame(spark, CUSTOMER.schema), source, CUSTOMER, dt.datetime(2013, 1, 31), accounts)
     assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_large_loads_are_numbered_in_more_partitions(spark):
+    assert partitions_if_large(spark.range(1_000)) is None
+    assert partitions_if_large(spark.range(6_000_000)) == 12
