@@ -61,7 +61,7 @@ def retry_rejected_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     loaded = join_small(facts, rejected.select("sales_order_detail_id"), "sales_order_detail_id", "left_semi")
     names = wh.dimension(PRODUCT).select(F.col(PRODUCT.key).alias("product_key"), F.col("name").alias("product_name"))
     named = join_small(loaded, names, "product_key", bound=names)
-    return rejected.join(named, "sales_order_detail_id", "left").select(
+    return rejected.join(named.hint("merge"), "sales_order_detail_id", "left").select(
         "sales_order_detail_id", "rejected_in", "loaded_in", "date_id", "product_name")
 
 

@@ -293,12 +293,14 @@ def with_pending_sales(spark: SparkSession, layout: Layout, load_no: int, previo
     """
     fresh = materialize(candidates, layout.work(f"candidates-{load_no}"))
     pending = read_table(spark, layout.pending(previous_load))
-    pending = pending.join(fresh.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
+    pending = join_small(pending, fresh.select("sales_order_detail_id"), "sales_order_detail_id", "left_anti")
     due = fresh.unionByName(pending.select(*fresh.columns))
     loads = [k for k in completed_loads(spark, layout) if k <= previous_load]
     facts = read_partitions(spark, f"{layout.root}/f_sales", "load_no", loads).select("sales_order_detail_id")
-    loaded = join_small(facts, due.select("sales_order_detail_id"), "sales_order_detail_id", "left_semi")
-    return due.join(loaded, "sales_order_detail_id", "left_anti")
+    few = fits_broadcast(due)
+    if few:
+        facts = join_small(facts, due.select("sales_order_detail_id"), "sales_order_detail_id", "left_semi", small_enough=few)
+    return join_small(due, facts, "sales_order_detail_id", "left_anti", small_enough=few, keys_from=fresh)
 
 
 # --------------------------------------------------------------------------- the cycle
